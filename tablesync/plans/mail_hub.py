@@ -200,27 +200,12 @@ def _hub_tables_by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFra
 def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, staleness and schema findings, one row each; nothing when healthy.
 
-    Stored counts are refreshed first for every registered pair whose tables
-    the hub folder holds; the others are judged on their stored counts.
+    Counts are judged as stored in the control rows; run
+    :func:`reconcile_mail_counts` (or ``reconcile.reconcile_counts``) first to
+    refresh them from the tables.
     """
     control, catalog, ignore = _drift_inputs(spark, data_dir)
-    judged = _refreshed_counts(spark, control, _hub_tables_by_name(spark, data_dir)
-                               if _exists(data_dir, "mail_log") else {})
-    return reconcile.alert_report(judged, drift.schema_drift(control, catalog, ignore), REPORT_TIME)
-
-
-def _refreshed_counts(spark, control: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Control rows with counts taken now for pairs whose source and target are both present."""
-    if not tables:
-        return control
-    keys = spark.createDataFrame([(k,) for k in tables], "n string").select(
-        reconcile.name_key(F.col("n")).alias("k"))
-    present = [r["k"] for r in keys.collect()]
-    counted = reconcile.reconcile_counts(control, tables, REPORT_TIME)
-    both = (reconcile.name_key(F.col("source_table")).isin(present)
-            & reconcile.name_key(F.col("target_table")).isin(present))
-    fresh = counted.where(both)
-    return control.join(fresh.select("target_table"), "target_table", "left_anti").unionByName(fresh)
+    return reconcile.alert_report(control, drift.schema_drift(control, catalog, ignore), REPORT_TIME)
 
 
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
