@@ -9,7 +9,7 @@ inside whole-stage code generation, with no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The hub's own database: the default for names without a database part.
@@ -20,15 +20,17 @@ HUB_DATABASE = "replica"
 _PART_PATTERN = r"(?:^|(?<=\.))(\[(?:[^\]]|\]\])*\]|[^.]*)(?=\.|$)"
 
 
-def name_parts(name: Column, default_database: str = HUB_DATABASE) -> Column:
-    """Split an object name into a struct (server, database, schema, table).
+def split_name(name: Column) -> Column:
+    """The raw parts of an object name, left to right, brackets still on."""
+    return F.regexp_extract_all(name, F.lit(_PART_PATTERN), 1)
+
+
+def parts_of(parts: Column, default_database: str = HUB_DATABASE) -> Column:
+    """A struct (server, database, schema, table) from :func:`split_name`'s array.
 
     An absent or empty database defaults to ``default_database``; an absent
-    or empty server or schema is NULL. A NULL name gives NULL parts, except the
-    database, which takes the default too.
+    or empty server or schema is NULL.
     """
-    parts = F.regexp_extract_all(name, F.lit(_PART_PATTERN), 1)
-
     def unquote(idx: int) -> Column:
         raw = F.try_element_at(parts, F.lit(-idx))
         bracketed = raw.startswith("[") & raw.endswith("]") & (F.length(raw) >= 2)
@@ -44,6 +46,26 @@ def name_parts(name: Column, default_database: str = HUB_DATABASE) -> Column:
     )
 
 
+def name_parts(name: Column, default_database: str = HUB_DATABASE) -> Column:
+    """Split an object name into a struct (server, database, schema, table).
+
+    A NULL name gives NULL parts, except the database, which takes the default.
+    """
+    return parts_of(split_name(name), default_database)
+
+
+def with_name_parts(df: DataFrame, name_col: str, prefix: str,
+                    default_database: str = HUB_DATABASE) -> DataFrame:
+    """``df`` with ``<prefix>_server``, ``_database``, ``_schema`` and ``_table`` columns.
+
+    The name is split once per row and the parts are read from that array.
+    """
+    split = df.select("*", split_name(F.col(name_col)).alias(f"_{prefix}_parts"))
+    p = parts_of(F.col(f"_{prefix}_parts"), default_database)
+    return split.select(*[F.col(f"`{c}`") for c in df.columns],
+                        *[p[k].alias(f"{prefix}_{k}") for k in ("server", "database", "schema", "table")])
+
+
 def quote_part(part: Column) -> Column:
     """Bracket one name part, escaping ``]`` as ``]]``."""
     return F.concat(F.lit("["), F.replace(part, F.lit("]"), F.lit("]]")), F.lit("]"))

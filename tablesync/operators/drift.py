@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.names import HUB_DATABASE, database_pair_label, name_parts
+from tablesync.functions.names import HUB_DATABASE, database_pair_label, with_name_parts
 
 DRIFT_COLUMNS = ["database_pair", "source_table", "source_col", "target_table", "target_col"]
 
@@ -31,15 +31,9 @@ def _lower(c: str | Column) -> Column:
 
 
 def control_names(control: DataFrame, default_database: str = HUB_DATABASE) -> DataFrame:
-    """Control rows with both names split into lower-cased parts for matching."""
-    t = name_parts(F.col("target_table"), default_database)
-    s = name_parts(F.col("source_table"), default_database)
-    return control.select(
-        "*",
-        t["server"].alias("t_server"), t["database"].alias("t_database"),
-        t["schema"].alias("t_schema"), t["table"].alias("t_table"),
-        s["server"].alias("s_server"), s["database"].alias("s_database"),
-        s["schema"].alias("s_schema"), s["table"].alias("s_table"))
+    """Control rows with both names split into their parts (``t_*`` and ``s_*``)."""
+    named = with_name_parts(control, "target_table", "t", default_database)
+    return with_name_parts(named, "source_table", "s", default_database)
 
 
 def database_pairs(control: DataFrame, default_database: str = HUB_DATABASE) -> DataFrame:
@@ -59,63 +53,90 @@ def database_pairs(control: DataFrame, default_database: str = HUB_DATABASE) ->
                           .alias("database_pair"))
 
 
-def _side(catalog: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
-    """Catalog rows of one side (``s`` or ``t``) of every pair."""
-    srv, db = ("ss_l", "sd_l") if side == "s" else ("ts_l", "td_l")
-    cond = (_lower(catalog["server"]).eqNullSafe(pairs[srv])) & (_lower(catalog["database"]) == pairs[db])
-    return (catalog.join(pairs.select("database_pair", srv, db), cond, "inner")
-                   .select("database_pair",
-                           F.concat_ws(".", "schema_name", "table_name").alias("table"),
-                           F.lower(F.concat_ws(".", "schema_name", "table_name")).alias("tkey"),
-                           F.col("column_name").alias("col"),
-                           F.lower("column_name").alias("ckey")))
-
+def catalog_sides(control: DataFrame, catalog: DataFrame,
+                  default_database: str = HUB_DATABASE) -> DataFrame:
+    """Catalog columns tagged with the database pair and side they belong to.
 
-def _sides(control: DataFrame, catalog: DataFrame, default_database: str = HUB_DATABASE):
+    ``(database_pair, side, table, tkey, col, ckey)`` with side 's' or 't';
+    names as spelled in the catalog, keys lower-cased. A database on both
+    sides of different pairs appears once per pair and side. One join of the
+    catalog with the (small) list of pair sides.
+    """
     pairs = database_pairs(control, default_database)
-    return _side(catalog, pairs, "s"), _side(catalog, pairs, "t")
+    ends = (pairs.select("database_pair", F.lit("s").alias("side"), F.col("ss_l").alias("srv"),
+                         F.col("sd_l").alias("db"))
+            .unionByName(pairs.select("database_pair", F.lit("t").alias("side"), F.col("ts_l").alias("srv"),
+                                      F.col("td_l").alias("db"))))
+    cat = catalog.select(F.lower("server").alias("c_srv"), F.lower("database").alias("c_db"),
+                         "schema_name", "table_name", "column_name")
+    joined = cat.join(ends, F.col("c_srv").eqNullSafe(F.col("srv")) & (F.col("c_db") == F.col("db")))
+    table = F.concat_ws(".", "schema_name", "table_name")
+    return joined.select("database_pair", "side", table.alias("table"), F.lower(table).alias("tkey"),
+                         F.col("column_name").alias("col"), F.lower("column_name").alias("ckey")).distinct()
+
+
+def _presence(sides: DataFrame) -> DataFrame:
+    """Each side row with flags saying which sides hold its table and its column.
+
+    One shuffle by (pair, table key): the column-level window is partitioned
+    by a superset of the same keys, so it reuses that partitioning.
+    """
+    is_s = (F.col("side") == "s").cast("int")
+    is_t = (F.col("side") == "t").cast("int")
+    by_table = Window.partitionBy("database_pair", "tkey")
+    by_column = Window.partitionBy("database_pair", "tkey", "ckey")
+    return sides.select("*",
+                        F.max(is_s).over(by_table).alias("tbl_s"), F.max(is_t).over(by_table).alias("tbl_t"),
+                        F.max(is_s).over(by_column).alias("col_s"), F.max(is_t).over(by_column).alias("col_t"))
 
 
-def _drift_rows(df: DataFrame, side: str, with_col: bool) -> DataFrame:
+def _as_drift(rows: DataFrame, with_col: bool) -> DataFrame:
     null = F.lit(None).cast("string")
+    on_s = F.col("side") == "s"
     col = F.col("col") if with_col else null
-    if side == "s":
-        return df.select("database_pair", F.col("table").alias("source_table"), col.alias("source_col"),
-                         null.alias("target_table"), null.alias("target_col"))
-    return df.select("database_pair", null.alias("source_table"), null.alias("source_col"),
-                     F.col("table").alias("target_table"), col.alias("target_col"))
+    return rows.select("database_pair",
+                       F.when(on_s, F.col("table")).alias("source_table"),
+                       F.when(on_s, col).alias("source_col"),
+                       F.when(~on_s, F.col("table")).alias("target_table"),
+                       F.when(~on_s, col).alias("target_col"))
+
+
+def _table_drift(present: DataFrame) -> DataFrame:
+    return _as_drift(present.where(F.col("tbl_s") != F.col("tbl_t")), False)
+
+
+def _column_drift(present: DataFrame) -> DataFrame:
+    both = (F.col("tbl_s") == 1) & (F.col("tbl_t") == 1)
+    return _as_drift(present.where(both & (F.col("col_s") != F.col("col_t"))), True)
 
 
 def table_drift(control: DataFrame, catalog: DataFrame,
                 default_database: str = HUB_DATABASE) -> DataFrame:
     """Tables present on only one side of a registered database pair."""
-    src, tgt = _sides(control, catalog, default_database)
-    s_tables = src.select("database_pair", "tkey", "table").distinct()
-    t_tables = tgt.select("database_pair", "tkey", "table").distinct()
-    only_s = s_tables.join(t_tables.select("database_pair", "tkey"), ["database_pair", "tkey"], "left_anti")
-    only_t = t_tables.join(s_tables.select("database_pair", "tkey"), ["database_pair", "tkey"], "left_anti")
-    return _drift_rows(only_s, "s", False).unionByName(_drift_rows(only_t, "t", False)).distinct()
+    return _table_drift(_presence(catalog_sides(control, catalog, default_database))).distinct()
 
 
 def column_drift(control: DataFrame, catalog: DataFrame,
                  default_database: str = HUB_DATABASE) -> DataFrame:
     """Columns present on only one side, for tables present on both sides."""
-    src, tgt = _sides(control, catalog, default_database)
-    on_both = (src.select("database_pair", "tkey").distinct()
-                  .join(tgt.select("database_pair", "tkey").distinct(), ["database_pair", "tkey"]))
-    s_cols = src.join(on_both, ["database_pair", "tkey"], "left_semi").distinct()
-    t_cols = tgt.join(on_both, ["database_pair", "tkey"], "left_semi").distinct()
-    k = ["database_pair", "tkey", "ckey"]
-    only_s = s_cols.join(t_cols.select(*k), k, "left_anti")
-    only_t = t_cols.join(s_cols.select(*k), k, "left_anti")
-    return _drift_rows(only_s, "s", True).unionByName(_drift_rows(only_t, "t", True)).distinct()
+    return _column_drift(_presence(catalog_sides(control, catalog, default_database))).distinct()
 
 
 def current_drift(control: DataFrame, catalog: DataFrame,
                   default_database: str = HUB_DATABASE) -> DataFrame:
     """Distinct union of table and column drift, before any ignore list."""
-    return (table_drift(control, catalog, default_database)
-            .unionByName(column_drift(control, catalog, default_database)).distinct())
+    present = _presence(catalog_sides(control, catalog, default_database))
+    both = (F.col("tbl_s") == 1) & (F.col("tbl_t") == 1)
+    is_table = F.col("tbl_s") != F.col("tbl_t")
+    flagged = present.where(is_table | (both & (F.col("col_s") != F.col("col_t"))))
+    null = F.lit(None).cast("string")
+    on_s = F.col("side") == "s"
+    col = F.when(is_table, null).otherwise(F.col("col"))
+    return flagged.select("database_pair",
+                          F.when(on_s, F.col("table")).alias("source_table"),
+                          F.when(on_s, col).alias("source_col"),
+                          F.when(~on_s, F.col("table")).alias("target_table"),
+                          F.when(~on_s, col).alias("target_col")).distinct()
 
 
 def _drift_match(left: DataFrame, right: DataFrame) -> Column:
@@ -165,17 +186,16 @@ def sync_candidates(control: DataFrame, catalog: DataFrame,
     ``registered`` says whether some control row names that target table.
     """
     pairs = database_pairs(control, default_database)
-    src, tgt = _side(catalog, pairs, "s"), _side(catalog, pairs, "t")
-    t_tables = tgt.select("database_pair", "tkey", "table").distinct()
-    candidates = t_tables.join(src.select("database_pair", "tkey").distinct(), ["database_pair", "tkey"],
-                               "left_semi")
+    present = _presence(catalog_sides(control, catalog, default_database))
+    candidates = (present.where((F.col("side") == "t") & (F.col("tbl_s") == 1))
+                         .select("database_pair", "tkey", "table").distinct())
     named = control_names(control, default_database)
     reg = (named.select(_lower("t_server").alias("r_ts"), _lower("t_database").alias("r_td"),
-                        F.lower(F.concat_ws(".", "t_schema", "t_table")).alias("r_tkey"))
+                        F.lower(F.concat_ws(".", "t_schema", "t_table")).alias("tkey"))
                 .distinct()
                 .join(pairs.select("database_pair", "ts_l", "td_l"),
                       F.col("r_ts").eqNullSafe(F.col("ts_l")) & (F.col("r_td") == F.col("td_l")))
-                .select("database_pair", F.col("r_tkey").alias("tkey"), F.lit(True).alias("registered"))
+                .select("database_pair", "tkey", F.lit(True).alias("registered"))
                 .distinct())
     return (candidates.join(reg, ["database_pair", "tkey"], "left")
                       .select("database_pair", F.col("table").alias("target_table"),

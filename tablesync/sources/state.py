@@ -39,7 +39,13 @@ def utc_now() -> dt.datetime:
 
 
 class SyncState:
-    """Control rows and step log of one hub, kept under ``folder``."""
+    """Control rows and step log of one hub, kept under ``folder``.
+
+    One writer per target is assumed (as for any replica): the latest control
+    row a process wrote for a target is remembered, so a job does not re-read
+    the control table between its own steps. Log steps are buffered and
+    written together with the next control row, or by :meth:`flush`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -48,6 +54,9 @@ class SyncState:
         self.log_path = f"{self.folder}/sync_log"
         self._has_control = False
         self._has_log = False
+        self._latest: dict[str, dict] = {}
+        self._pending: list[tuple] = []
+        self._lock = threading.Lock()
 
     # -- control ---------------------------------------------------------
     def seed(self, copy_control: DataFrame, locations: dict[str, str] | None = None) -> None:
@@ -81,21 +90,31 @@ class SyncState:
 
     def current_row(self, target: str) -> dict | None:
         """The latest control row of one target, or None if it has none."""
+        with self._lock:
+            if target in self._latest:
+                return dict(self._latest[target])
         rows = (self.control().where(F.col("target_table") == target)
                     .orderBy(F.col("seq").desc()).limit(1).collect())
         return rows[0].asDict() if rows else None
 
     def record(self, target: str, **changes) -> dict:
-        """Append a control row for ``target``: the current row with ``changes``."""
+        """Append a control row for ``target``: the current row with ``changes``.
+
+        Buffered log steps are written first, so the log never trails the
+        status it explains.
+        """
         row = self.current_row(target) or {c: None for c in _CONTROL_FIELDS}
         row.update(changes)
         row["target_table"] = target
         row["seq"] = next_seq()
         if row.get("use_incremental") is None:
             row["use_incremental"] = True
+        self.flush()
         self.spark.createDataFrame([tuple(row[c] for c in _CONTROL_FIELDS)], SYNC_CONTROL) \
             .coalesce(1).write.mode("errorifexists").parquet(f"{self.control_path}/append-{row['seq']}")
-        self._has_control = True
+        with self._lock:
+            self._has_control = True
+            self._latest[target] = dict(row)
         return row
 
     # -- log -------------------------------------------------------------
@@ -105,9 +124,16 @@ class SyncState:
         self.log_many([(source, target, operation, rows_affected, message)])
 
     def log_many(self, steps: list[tuple]) -> None:
+        """Buffer steps, each stamped with its own time and sequence number."""
         now = utc_now()
-        rows = [(next_seq(), now, s, t, op, None if n is None else int(n), msg)
-                for s, t, op, n, msg in steps]
+        with self._lock:
+            self._pending.extend((next_seq(), now, s, t, op, None if n is None else int(n), msg)
+                                 for s, t, op, n, msg in steps)
+
+    def flush(self) -> None:
+        """Write the buffered log steps as one append."""
+        with self._lock:
+            rows, self._pending = self._pending, []
         if not rows:
             return
         self.spark.createDataFrame(rows, SYNC_LOG).coalesce(1).write.mode("errorifexists") \
@@ -115,6 +141,7 @@ class SyncState:
         self._has_log = True
 
     def log_table(self) -> DataFrame:
+        self.flush()
         if not self._has_log:
             return self.spark.createDataFrame([], SYNC_LOG)
         return self.spark.read.schema(SYNC_LOG).option("recursiveFileLookup", "true").parquet(self.log_path)

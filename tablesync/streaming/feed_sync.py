@@ -66,12 +66,9 @@ class FeedTarget:
         return T.StructType(self.schema.fields + [T.StructField(self.applied_col, T.LongType(), True)])
 
     def current_location(self, spark: SparkSession) -> str | None:
-        try:
-            rows = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                         .parquet(f"{self.root}/{COMMITS}")
-                         .orderBy(F.col("epoch").desc()).limit(1).collect())
-        except Exception:
-            rows = []
+        rows = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                     .parquet(f"{self.root}/{COMMITS}")
+                     .orderBy(F.col("epoch").desc()).limit(1).collect())
         if rows:
             return rows[0]["location"]
         return self.initial_location
@@ -147,6 +144,7 @@ def run_feed(spark: SparkSession, feed_path: str, feed_schema: T.StructType, tar
     batch; a run with nothing new processes nothing and writes nothing.
     Returns the epochs applied by this run.
     """
+    spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(f"{target.root}/{COMMITS}")
     reader = spark.readStream.schema(feed_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
