@@ -58,6 +58,13 @@ class FeedTarget:
     floor: int | None = None
     initial_location: str | None = None
     batches: list = field(default_factory=list)
+    prepared: bool = field(default=False, repr=False)
+
+    def prepare(self, spark: SparkSession) -> None:
+        """Create the (empty) commit list, once."""
+        if not self.prepared:
+            spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+            self.prepared = True
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -66,6 +73,7 @@ class FeedTarget:
         return T.StructType(self.schema.fields + [T.StructField(self.applied_col, T.LongType(), True)])
 
     def current_location(self, spark: SparkSession) -> str | None:
+        self.prepare(spark)
         rows = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                      .parquet(f"{self.root}/{COMMITS}")
                      .orderBy(F.col("epoch").desc()).limit(1).collect())
@@ -144,7 +152,7 @@ def run_feed(spark: SparkSession, feed_path: str, feed_schema: T.StructType, tar
     batch; a run with nothing new processes nothing and writes nothing.
     Returns the epochs applied by this run.
     """
-    spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(f"{target.root}/{COMMITS}")
+    target.prepare(spark)
     reader = spark.readStream.schema(feed_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
