@@ -15,12 +15,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows per range partition when the number of partitions is not given: a
+# key column of this many rows is tens of megabytes, far below executor memory.
+ROWS_PER_PARTITION = 5_000_000
+
 # monotonically_increasing_id() keeps the partition id in the upper 31 bits
 # and the record number inside the partition in the lower 33 bits.
 _RECORD_BITS = 33
 _RECORD_MASK = (1 << _RECORD_BITS) - 1
 
 
+def range_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """How many range partitions keep each one near ``rows_per_partition`` rows.
+
+    At least the session's default parallelism. The row count of a Parquet
+    scan reads only row-group metadata.
+    """
+    spark = df.sparkSession
+    floor = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    rows = df.count()
+    return max(floor, -(-rows // rows_per_partition))
+
+
 def ranked(df: DataFrame, order_col: str, num_partitions: int | None = None) -> DataFrame:
     """``df`` with a 1-based ``_rank`` by ascending ``order_col``.
 
@@ -28,8 +44,7 @@ def ranked(df: DataFrame, order_col: str, num_partitions: int | None = None) ->
     checkpointed to the shared checkpoint folder, so it is stable when used
     by more than one action.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or range_partitions(df)
     ordered = (df.repartitionByRange(n, F.col(order_col))
                  .sortWithinPartitions(F.col(order_col))
                  .withColumn("_row_id", F.monotonically_increasing_id()))

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tablesync.functions.versions import above, at_most, format_watermark, parse_watermark
 from tablesync.operators.columns import align_columns, plan_columns
 from tablesync.operators.incremental import upsert
-from tablesync.operators.ranking import rank_ranges, version_slices
+from tablesync.operators.ranking import range_partitions, rank_ranges, version_slices
 from tablesync.session import new_run_folder
 from tablesync.sources.state import SyncState, utc_now
 from tablesync.sources.tables import write_snapshot
@@ -115,13 +115,16 @@ def full_refresh(spec: TableSpec, state: SyncState) -> SyncResult:
     return SyncResult(spec.target, SIMPLE, True, rows_affected=rows, new_watermark=mark, location=location)
 
 
-def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000) -> SyncResult:
+def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
+                 rows_per_partition: int = 1_000_000) -> SyncResult:
     """BATCH mode: a full load laid out in ascending key ranges.
 
     The aligned source is range-partitioned and sorted by the key and written
     once; the ranges of ``batch_size`` ranks, with their counts, are computed
     from the written key column by a distributed rank and logged as one
     Insert row each. Status is In Progress until the snapshot is published.
+    The number of range partitions follows the row count
+    (``rows_per_partition`` full rows each), so files stay a bounded size.
     """
     if len(spec.keys) != 1:
         raise ValueError("a batched load needs a single key column")
@@ -130,7 +133,7 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000) -
     state.record(spec.target, source_table=spec.source_name, is_ok=None, message=IN_PROGRESS)
     state.log(spec.source_name, spec.target, "Truncate")
     aligned = _aligned(spec)
-    n = int(aligned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = range_partitions(spec.source, rows_per_partition)
     laid_out = aligned.repartitionByRange(n, F.col(key)).sortWithinPartitions(F.col(key))
     location, rows = write_snapshot(laid_out, spec.target_root)
     written = aligned.sparkSession.read.schema(spec.target_schema).parquet(location)

@@ -58,3 +58,22 @@ def test_incremental_with_deletes_equals_full_refresh(spark, old, new):
     assert got == sorted((k, a, b) for k, (a, b) in new.items())
     again = incremental_merge(merged, source, ["k"], "ver", 2, deletes=True)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in merged.collect())
+
+
+def test_late_arrivals_with_one_hot_key_match_brute_force(spark):
+    import datetime as dt
+    import random
+    from tablesync.operators.compare import feed_late_arrivals
+    rng = random.Random(7)
+    base = dt.datetime(2026, 1, 1)
+    # Key 1 holds most rows and spreads over every partition; arrival times repeat.
+    rows = [(1 if rng.random() < 0.7 else rng.randint(2, 6), rng.randint(1, 50),
+             base + dt.timedelta(minutes=rng.randint(0, 80))) for _ in range(400)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint, at timestamp_ntz")
+    got = {tuple(r) for r in feed_late_arrivals(df, "k", "v", "at", num_partitions=6).collect()}
+    want = set()
+    for k, v, at in set(rows):
+        earlier = [v2 for k2, v2, at2 in rows if k2 == k and at2 < at]
+        if earlier and max(earlier) > v:
+            want.add((k, v, at, max(earlier)))
+    assert got == want
