@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.names import HUB_DATABASE, database_pair_label, with_name_parts
@@ -78,16 +78,17 @@ def catalog_sides(control: DataFrame, catalog: DataFrame,
 def _presence(sides: DataFrame) -> DataFrame:
     """Each side row with flags saying which sides hold its table and its column.
 
-    One shuffle by (pair, table key): the column-level window is partitioned
-    by a superset of the same keys, so it reuses that partitioning.
+    The flags are partial aggregates per table and per column, joined back:
+    a table with a huge number of columns is reduced on every executor, and
+    the per-table flags (one row per table) are small enough to broadcast.
     """
     is_s = (F.col("side") == "s").cast("int")
     is_t = (F.col("side") == "t").cast("int")
-    by_table = Window.partitionBy("database_pair", "tkey")
-    by_column = Window.partitionBy("database_pair", "tkey", "ckey")
-    return sides.select("*",
-                        F.max(is_s).over(by_table).alias("tbl_s"), F.max(is_t).over(by_table).alias("tbl_t"),
-                        F.max(is_s).over(by_column).alias("col_s"), F.max(is_t).over(by_column).alias("col_t"))
+    tables = sides.groupBy("database_pair", "tkey").agg(F.max(is_s).alias("tbl_s"), F.max(is_t).alias("tbl_t"))
+    columns = sides.groupBy("database_pair", "tkey", "ckey").agg(F.max(is_s).alias("col_s"),
+                                                                  F.max(is_t).alias("col_t"))
+    return (sides.join(tables, ["database_pair", "tkey"])
+                 .join(columns, ["database_pair", "tkey", "ckey"]))
 
 
 def _as_drift(rows: DataFrame, with_col: bool) -> DataFrame:
