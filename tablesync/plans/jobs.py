@@ -179,9 +179,13 @@ def key_actions(target: DataFrame, source: DataFrame, keys: list[str], version:
     return per_key.select(*key_cols, action.alias("_action")).where(F.col("_action").isNotNull())
 
 
-def _merge_once(spec: TableSpec, target: DataFrame, low: int | None, high: int | None,
-                deletes: bool, work: str) -> tuple[str, dict[str, int]]:
-    """Compute and write one new snapshot; returns its folder and per-action counts."""
+def _merge_once(spec: TableSpec, target: DataFrame, target_location: str, low: int | None,
+                high: int | None, deletes: bool, work: str) -> tuple[str, dict[str, int]]:
+    """Compute and write one new snapshot; returns its folder and per-action counts.
+
+    When no key needs deleting, inserting or updating, nothing is written and
+    the current snapshot stays published.
+    """
     keys = list(spec.keys)
     actions_path = f"{work}/key_actions-{low}-{high}"
     key_actions(target, spec.source, keys, spec.version, low, high, deletes) \
@@ -190,6 +194,8 @@ def _merge_once(spec: TableSpec, target: DataFrame, low: int | None, high: int |
     actions = spark.read.parquet(actions_path)
     counts = {r["_action"]: int(r["n"]) for r in
               actions.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not counts:
+        return target_location, counts
     plan = plan_columns(spec.source.schema, spec.target_schema, spec.exclude, spec.not_writable)
     changes = align_columns(spec.source.where(above(F.col(spec.version), low)
                                               & at_most(F.col(spec.version), high)),
@@ -247,7 +253,7 @@ def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
             return SyncResult(spec.target, INCREMENTAL, False, merged_total, deleted_total,
                               saved.get("watermark"), saved.get("location"), "stopped")
         target = spark.read.schema(spec.target_schema).parquet(target_location)
-        location, counts = _merge_once(spec, target, s_low, s_high, deletes and i == 0, work)
+        location, counts = _merge_once(spec, target, target_location, s_low, s_high, deletes and i == 0, work)
         deleted = counts.get("delete", 0)
         merged = counts.get("insert", 0) + counts.get("update", 0)
         steps_log = []
