@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.operators.ranking import running_max_before
+
 
 def key_diff(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
     """Keys found on exactly one side: ``(key, side)`` with side source_only / replica_only."""
@@ -51,35 +53,14 @@ def feed_late_arrivals(feed: DataFrame, key: str, version: str, arrival: str,
 
     For each distinct (key, version, arrival), ``newer_version`` is the largest
     version of that key that arrived strictly earlier; the row is late when that
-    is higher than its own.
-
-    A running maximum per key over arrival time, computed so that one key with
-    a huge number of arrivals is spread over many tasks:
-
-    1. reduce to one row per (key, arrival) with its top version (partial
-       aggregate; replays collapse here);
-    2. range-partition by (key, arrival) and checkpoint, so a hot key's
-       arrivals span several partitions, each a contiguous stretch of time;
-    3. inside each (partition, key) stretch, a window gives the maximum over
-       earlier arrivals -- the window is keyed by partition and key, so the
-       stretches of one key run in different tasks;
-    4. the carry-in from earlier stretches of the same key comes from a
-       summary with one row per (partition, key): at most one row per
-       partition for any key, so its per-key window is small.
+    is higher than its own. The feed is first reduced to one row per (key,
+    arrival) with its top version (a partial aggregate, where replays
+    collapse); the maximum over earlier arrivals is then a distributed running
+    maximum that spreads a hot key over several tasks.
     """
-    spark = feed.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_arrival = feed.groupBy(key, arrival).agg(F.max(version).alias("_top"))
-    ranged = (per_arrival.repartitionByRange(n, F.col(key), F.col(arrival))
-                         .select("*", F.spark_partition_id().alias("_part"))
-                         .checkpoint(eager=True))
-    stretch = Window.partitionBy("_part", key).orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.select(key, arrival, "_part", F.max("_top").over(stretch).alias("_local"))
-    summary = ranged.groupBy("_part", key).agg(F.max("_top").alias("_pmax"))
-    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select("_part", key, F.max("_pmax").over(earlier).alias("_carry"))
-    prior = (local.join(carry, ["_part", key], "inner")
-                  .select(key, arrival, F.greatest("_local", "_carry").alias("newer_version")))
+    prior = running_max_before(per_arrival, [arrival], "_top", [key], num_partitions) \
+        .select(key, arrival, F.col("_before").alias("newer_version"))
     rows = feed.select(key, version, arrival).distinct()
     return (rows.join(prior, [key, arrival], "inner")
                 .where(F.col("newer_version") > F.col(version))

@@ -95,3 +95,34 @@ def version_slices(pending: DataFrame, version: str, low: int | None, size: int,
                  .select("slice_no",
                          F.coalesce(F.lag("high").over(w), F.lit(low).cast("bigint")).alias("low"),
                          "high", "row_count"))
+
+
+def running_max_before(df: DataFrame, order_cols: list[str], value: str, keys: list[str] = (),
+                       num_partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_before``: the largest ``value`` among earlier rows of the same keys.
+
+    "Earlier" follows ``order_cols``; (keys, order) must be unique, so earlier
+    means strictly earlier. NULL when there is no earlier row.
+
+    Distributed without a single-partition window and without one task per
+    key: rows are range-partitioned by (keys, order) and checkpointed, so each
+    partition holds a contiguous stretch of the order and a key with a huge
+    number of rows spans several partitions. A window inside each
+    (partition, keys) stretch gives the local maximum before each row; the
+    carry-in from earlier stretches comes from a summary with one row per
+    (partition, keys), which holds at most one row per partition for any key.
+    """
+    keys = list(keys)
+    n = num_partitions or range_partitions(df)
+    ranged = (df.repartitionByRange(n, *[F.col(c) for c in [*keys, *order_cols]])
+                .select("*", F.spark_partition_id().alias("_part"))
+                .checkpoint(eager=True))
+    stretch = (Window.partitionBy("_part", *keys).orderBy(*order_cols)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged.select("*", F.max(value).over(stretch).alias("_local"))
+    summary = ranged.groupBy("_part", *keys).agg(F.max(value).alias("_pmax"))
+    earlier = (Window.partitionBy(*keys) if keys else Window).orderBy("_part") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("_part", *keys, F.max("_pmax").over(earlier).alias("_carry"))
+    return (local.join(carry, ["_part", *keys], "inner")
+                 .select(*df.columns, F.greatest("_local", "_carry").alias("_before")))

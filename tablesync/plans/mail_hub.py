@@ -175,6 +175,16 @@ def sync_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.sync_history_summary(table(spark, data_dir, "copy_log"))
 
 
+def error_rate_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target: steps logged, errors, the failing share and the last error time."""
+    return audit.error_rate_by_target(table(spark, data_dir, "copy_log"))
+
+
+def log_time_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step-log rows whose time runs behind a row inserted before them."""
+    return audit.log_time_regressions(table(spark, data_dir, "copy_log"))
+
+
 def count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered pairs whose stored counts disagree beyond 0.2%."""
     return reconcile.count_drift(table(spark, data_dir, "copy_control"))

@@ -243,6 +243,20 @@ SELECT target_table, operation, count(*) AS steps, CAST(sum(rows_affected) AS BI
 FROM copy_log GROUP BY 1, 2
 """
 
+COPY_LOG_ERROR_RATES = """
+SELECT target_table, count(*) AS steps, count(*) FILTER (WHERE operation = 'Error') AS errors,
+       CAST(count(*) FILTER (WHERE operation = 'Error') AS DOUBLE) / count(*) AS error_share,
+       max(CASE WHEN operation = 'Error' THEN logged_at END) AS last_error_at
+FROM copy_log GROUP BY 1
+"""
+
+COPY_LOG_TIME_REGRESSIONS = """
+SELECT log_id, target_table, operation, logged_at, latest_earlier_at
+FROM (SELECT *, max(logged_at) OVER (ORDER BY log_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                AS latest_earlier_at FROM copy_log)
+WHERE logged_at < latest_earlier_at
+"""
+
 CONTROL_COUNT_DRIFT = """
 SELECT target_table, source_count, target_count,
        coalesce(source_count, 0) - coalesce(target_count, 0) AS difference

@@ -33,3 +33,19 @@ def test_ranges_match_a_brute_force_rank(spark, values, size, partitions):
         chunk = ordered[i:i + size]
         want.append((i // size + 1, chunk[0], chunk[-1], len(chunk)))
     assert got == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-50, 50)), max_size=80), st.integers(1, 5))
+def test_running_max_before_matches_brute_force(spark, pairs, partitions):
+    from tablesync.operators.ranking import running_max_before
+    rows = [(k, i, v) for i, (k, v) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "k bigint, pos bigint, v bigint")
+    keyed = {(r["k"], r["pos"]): r["_before"]
+             for r in running_max_before(df, ["pos"], "v", ["k"], partitions).collect()}
+    plain = {r["pos"]: r["_before"] for r in running_max_before(df, ["pos"], "v", [], partitions).collect()}
+    for k, pos, _ in rows:
+        same = [v for k2, p2, v in rows if k2 == k and p2 < pos]
+        assert keyed[(k, pos)] == (max(same) if same else None)
+        anyk = [v for _, p2, v in rows if p2 < pos]
+        assert plain[pos] == (max(anyk) if anyk else None)
