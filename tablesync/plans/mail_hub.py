@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from tablesync.functions.names import name_parts
 from tablesync.functions.versions import above, format_watermark, parse_watermark, watermark_hex
 from tablesync.operators import audit, compare, drift, integrity, reconcile
+from tablesync.operators.catalog import column_catalog
 from tablesync.operators.columns import align_columns
 from tablesync.operators.incremental import changes_since, deleted_rows, high_water_marks, upsert
 from tablesync.operators.ranking import version_slices as slice_versions
@@ -87,18 +88,11 @@ DECLARED_COMPUTED = {"mail_log": ["row_version"]}
 def build_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per column of the hub's stored tables, with declared flags.
 
-    Describes the tables as read: the types are those of the stored files.
+    Describes the tables as stored: the types are those of the files.
     """
-    rows = []
-    for name in ("mail_log", "mail_log_replica", "mail_feed", "registration", "mail_template"):
-        schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
-        for i, fld in enumerate(schema.fields, start=1):
-            rows.append((name, fld.name, fld.dataType.simpleString(), i,
-                         fld.name in DECLARED_COMPUTED.get(name, []),
-                         fld.name in DECLARED_KEYS.get(name, []),
-                         fld.name in DECLARED_IDENTITY.get(name, [])))
-    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, ordinal int, "
-                                       "is_computed boolean, is_key boolean, is_identity boolean")
+    names = ("mail_log", "mail_log_replica", "mail_feed", "registration", "mail_template")
+    schemas = {n: spark.read.parquet(f"{data_dir}/{n}.parquet").schema for n in names}
+    return column_catalog(spark, schemas, DECLARED_KEYS, DECLARED_IDENTITY, DECLARED_COMPUTED)
 
 
 def _drift_inputs(spark, data_dir):

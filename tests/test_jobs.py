@@ -117,3 +117,28 @@ def test_batched_load_logs_one_insert_per_range(spark, scratch):
     assert sorted(inserts) == [1, 3, 3]
     with pytest.raises(ValueError):
         jobs.batched_load(spec(spark, scratch, src, keys=(), version=None), state)
+
+
+def test_failure_between_write_and_publish_then_rerun(spark, scratch, monkeypatch):
+    state = SyncState(spark, f"{scratch}/state")
+    src0 = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "id bigint, v string, ver bigint")
+    jobs.sync_table(spec(spark, scratch, src0), state)
+    before = state.current_row("[replica].[dbo].[t]")
+    src1 = spark.createDataFrame([(1, "A", 3), (2, "b", 2), (3, "c", 4)], "id bigint, v string, ver bigint")
+    real_record = SyncState.record
+    calls = {"n": 0}
+
+    def failing_record(self, target, **changes):
+        if changes.get("is_ok") is True and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("lost the executor while publishing")
+        return real_record(self, target, **changes)
+
+    monkeypatch.setattr(SyncState, "record", failing_record)
+    with pytest.raises(RuntimeError):
+        jobs.incremental_sync(spec(spark, scratch, src1), state)
+    monkeypatch.setattr(SyncState, "record", real_record)
+    assert state.current_row("[replica].[dbo].[t]")["location"] == before["location"]
+    rerun = jobs.incremental_sync(spec(spark, scratch, src1), state)
+    assert sorted(tuple(r) for r in spark.read.parquet(rerun.location).collect()) == [(1, "A"), (2, "b"), (3, "c")]
+    assert rerun.new_watermark == format_watermark(4)
