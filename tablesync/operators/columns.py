@@ -4,8 +4,9 @@ A copy moves the columns that source and target share by case-insensitive
 name, minus exclusions and minus columns the target cannot be written to
 (computed columns, row versions). Source-only columns are dropped and
 target-only columns are left empty (their default or NULL). Values convert to
-the target's types with ANSI casts, so a value that does not fit fails the
-copy instead of turning into NULL or being truncated.
+the target's types with checked casts, so a value that does not fit fails the
+copy instead of turning into NULL or being truncated, whatever the session's
+ANSI setting.
 """
 
 from __future__ import annotations
@@ -77,17 +78,22 @@ def align_columns(source: DataFrame, target_schema: T.StructType,
                   defaults: dict[str, object] | None = None) -> DataFrame:
     """Source rows with exactly the target's columns, order and types.
 
-    Copied columns carry the source value converted with an ANSI cast;
-    target-only columns take ``defaults[name]`` or NULL. One ``select``, so
-    Catalyst prunes the dropped source columns from the scan.
+    Copied columns carry the source value, converted with a checked cast when
+    the types differ; target-only columns take ``defaults[name]`` or NULL. One
+    ``select``, so Catalyst prunes the dropped source columns from the scan.
     """
     plan = plan_columns(source.schema, target_schema, exclude, not_writable)
     copied = dict(plan.copied)
+    source_types = {f.name: f.dataType for f in source.schema.fields}
     defaults = {k.lower(): v for k, v in (defaults or {}).items()}
     cols = []
     for fld in target_schema.fields:
         if fld.name in copied:
-            cols.append(F.col(f"`{copied[fld.name]}`").cast(fld.dataType).alias(fld.name))
+            src = copied[fld.name]
+            col = F.col(f"`{src}`")
+            if source_types[src] != fld.dataType:
+                col = _convert(col, fld.name, fld.dataType)
+            cols.append(col.alias(fld.name))
         else:
             value = defaults.get(fld.name.lower())
             cols.append(F.lit(value).cast(fld.dataType).alias(fld.name))
@@ -98,7 +104,12 @@ _BOUNDED_TEXT = re.compile(r"^\s*(n?var)?char\s*\(\s*(\d+)\s*\)\s*$", re.IGNOREC
 
 
 def _checked_cast(col: Column, name: str, type_text: str) -> Column:
-    """Cast to a target type; bounded strings fail when too long."""
+    """Cast to a target type, failing on any non-NULL value that does not convert.
+
+    A value that does not fit becomes NULL under ``try_cast`` and is then
+    turned into an error, so the copy fails whether or not the session runs
+    in ANSI mode. Bounded strings fail when longer than their bound.
+    """
     bounded = _BOUNDED_TEXT.match(type_text)
     if bounded:
         limit = int(bounded.group(2))
@@ -107,20 +118,26 @@ def _checked_cast(col: Column, name: str, type_text: str) -> Column:
                       F.raise_error(F.concat(F.lit(f"value of {name} longer than {limit} characters: "),
                                              F.substring(text, 1, 80)))
                       ).otherwise(text)
-    target = T._parse_datatype_string(type_text)
-    if isinstance(target, T.DecimalType):
-        # Round half away from zero at the target scale first; the ANSI cast
-        # then fails when the rounded value has too many integer digits.
-        return F.round(col, target.scale).cast(target)
-    return col.cast(target)
+    return _convert(col, name, T._parse_datatype_string(type_text))
+
+
+def _convert(col: Column, name: str, target: T.DataType) -> Column:
+    """``try_cast`` to ``target``, raising an error where a non-NULL value becomes NULL."""
+    # Round half away from zero at the target scale before converting to a decimal.
+    value = F.round(col, target.scale) if isinstance(target, T.DecimalType) else col
+    converted = value.try_cast(target)
+    return F.when(col.isNotNull() & converted.isNull(),
+                  F.raise_error(F.concat(F.lit(f"value of {name} does not fit {target.simpleString()}: "),
+                                         col.cast("string")))
+                  ).otherwise(converted)
 
 
 def conform_types(df: DataFrame, target_types: dict[str, str]) -> DataFrame:
     """Convert each named column to its target type, failing on any misfit.
 
     ``target_types`` maps column names to type strings such as ``smallint``,
-    ``decimal(12,2)`` or ``varchar(55)``. Numeric overflow fails through ANSI
-    casts; a string longer than its bound fails through ``raise_error``.
+    ``decimal(12,2)`` or ``varchar(55)``. A value that does not convert, and a
+    string longer than its bound, fail the copy through ``raise_error``.
     Other columns pass unchanged. Nothing is truncated silently.
     """
     lowered = {k.lower(): v for k, v in target_types.items()}

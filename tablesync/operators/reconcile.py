@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.names import name_parts
+from tablesync.functions.times import ntz_literal
 
 SECTION_COUNTS, SECTION_STALE, SECTION_SCHEMA = "counts", "stale", "schema"
 OLDEST_COPY, OLDEST_COUNT = "Oldest Copy Date", "Oldest Count Date"
@@ -73,7 +74,7 @@ def reconcile_counts(control: DataFrame, tables: dict[str, DataFrame], now: dt.d
         with_counts = rows.join(sc, "_s_key", "left").join(tc, "_t_key", "left")
     out = [F.col(c) for c in control.columns if c not in ("source_count", "target_count", "last_count_at")]
     return with_counts.select(*out, F.col("_sc").alias("source_count"), F.col("_tc").alias("target_count"),
-                              F.lit(now).cast("timestamp_ntz").alias("last_count_at")) \
+                              ntz_literal(now).alias("last_count_at")) \
                       .select(*control.columns)
 
 
@@ -95,7 +96,7 @@ def stale_dates(control: DataFrame, now: dt.datetime, max_days: int = 2) -> Data
     The oldest copy time looks only at rows with a source count. A minimum
     over no values is NULL and never triggers.
     """
-    limit = F.lit(now - dt.timedelta(days=max_days)).cast("timestamp_ntz")
+    limit = ntz_literal(now - dt.timedelta(days=max_days))
     agg = control.agg(
         F.min(F.when(F.col("source_count").isNotNull(), F.col("last_copy_at"))).alias("_copy"),
         F.min("last_count_at").alias("_count"))
