@@ -66,11 +66,6 @@ def with_name_parts(df: DataFrame, name_col: str, prefix: str,
                         *[p[k].alias(f"{prefix}_{k}") for k in ("server", "database", "schema", "table")])
 
 
-def quote_part(part: Column) -> Column:
-    """Bracket one name part, escaping ``]`` as ``]]``."""
-    return F.concat(F.lit("["), F.replace(part, F.lit("]"), F.lit("]]")), F.lit("]"))
-
-
 def database_pair_label(target_server: Column, target_database: Column,
                         source_server: Column, source_database: Column) -> Column:
     """``tserver.tdb <= sserver.sdb``, with an empty string for a local server."""

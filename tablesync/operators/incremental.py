@@ -51,10 +51,6 @@ def changes_since(source: DataFrame, version: str, low: int | None,
     return source.where(above(_c(version), low) & at_most(_c(version), high))
 
 
-def key_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k] == right[k] for k in keys])
-
-
 def deleted_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Target rows whose key occurs nowhere in the (whole) source."""
     return target.join(source.select(*keys), on=keys, how="left_anti")
@@ -134,16 +130,3 @@ def latest_per_key(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
                 .agg(F.max_by(F.struct(*[_c(c) for c in payload]), _c(version)).alias("_best")))
     return best.select(*[_c(k) for k in keys], *[F.col("_best")[c].alias(c) for c in payload]) \
                .select(*rows.columns)
-
-
-def version_guarded_merge(target: DataFrame, winners: DataFrame, keys: list[str],
-                          version: str) -> DataFrame:
-    """Apply per-key winners to a target that keeps its version column.
-
-    A winner replaces the target row only when its version is higher, so a
-    replayed or late batch never overwrites a newer row. Target and winners
-    must share columns. One shuffle of both sides by key (union, then a
-    grouped ``max_by`` that is computed partially before the shuffle).
-    """
-    both = target.select(*target.columns).unionByName(winners.select(*target.columns))
-    return latest_per_key(both, keys, version)

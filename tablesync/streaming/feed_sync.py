@@ -144,23 +144,36 @@ def guarded_upsert(target: DataFrame, winners: DataFrame, keys: list[str], copie
     return updated.unionByName(inserts.select(*ins_cols))
 
 
+def apply_stream(changes: DataFrame, target: FeedTarget, checkpoint: str,
+                 available_now: bool = True, processing_time: str | None = None):
+    """Apply a streaming DataFrame of changes (files, Kafka, ...) to ``target``.
+
+    With ``available_now`` the query processes what is there and stops, and
+    this call waits for it; otherwise it runs every ``processing_time`` and the
+    started query is returned for the caller to manage.
+    """
+    target.prepare(changes.sparkSession)
+    writer = (changes.writeStream.foreachBatch(target.apply_batch)
+                     .option("checkpointLocation", checkpoint))
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.trigger(processingTime=processing_time or "1 minute").start()
+
+
 def run_feed(spark: SparkSession, feed_path: str, feed_schema: T.StructType, target: FeedTarget,
              checkpoint: str, max_files_per_trigger: int | None = None) -> list[int]:
-    """Process everything the feed holds now (``availableNow``) and stop.
+    """Process every feed file present now (``availableNow``) and stop.
 
-    Restarting with the same checkpoint continues after the last committed
-    batch; a run with nothing new processes nothing and writes nothing.
-    Returns the epochs applied by this run.
+    The feed is a folder (or a glob) of Parquet files read with a declared
+    schema. Restarting with the same checkpoint continues after the last
+    committed batch; a run with nothing new processes nothing and writes
+    nothing. Returns the epochs applied by this run.
     """
-    target.prepare(spark)
     reader = spark.readStream.schema(feed_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     before = len(target.batches)
-    query = (reader.parquet(feed_path).writeStream
-                   .foreachBatch(target.apply_batch)
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True)
-                   .start())
-    query.awaitTermination()
+    apply_stream(reader.parquet(feed_path), target, checkpoint)
     return target.batches[before:]

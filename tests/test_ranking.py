@@ -49,3 +49,18 @@ def test_running_max_before_matches_brute_force(spark, pairs, partitions):
         assert keyed[(k, pos)] == (max(same) if same else None)
         anyk = [v for _, p2, v in rows if p2 < pos]
         assert plain[pos] == (max(anyk) if anyk else None)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(1, 500), unique=True, max_size=40), st.integers(1, 7), st.integers(0, 3))
+def test_version_slices_match_a_brute_force_cut(spark, versions, size, low):
+    pending = sorted(v for v in versions if v > low)
+    df = spark.createDataFrame([(v,) for v in pending], "v bigint")
+    got = sorted(tuple(r) for r in version_slices(df, "v", low, size).collect())
+    want, prev = [], low
+    for i in range(0, len(pending), size):
+        chunk = pending[i:i + size]
+        high = chunk[-1] if len(chunk) == size else None
+        want.append((i // size + 1, prev, high, len(chunk)))
+        prev = high
+    assert got == want
