@@ -31,9 +31,11 @@ def range_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION
     At least the session's default parallelism. The row count of a Parquet
     scan reads only row-group metadata.
     """
-    spark = df.sparkSession
+    return _partitions_for_rows(df.sparkSession, df.count(), rows_per_partition)
+
+
+def _partitions_for_rows(spark, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
     floor = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    rows = df.count()
     return max(floor, -(-rows // rows_per_partition))
 
 
@@ -70,7 +72,17 @@ def rank_ranges(df: DataFrame, order_col: str, size: int,
     """
     if size <= 0:
         raise ValueError("size must be positive")
-    r = ranked(df.select(order_col), order_col, num_partitions)
+    keys = df.select(order_col)
+    rows = keys.count()
+    if rows <= size:
+        # Everything fits in one range: a plain aggregate, no ranking needed.
+        return (keys.agg(F.min(order_col).alias("min_key"), F.max(order_col).alias("max_key"),
+                         F.count(F.lit(1)).alias("row_count"))
+                    .where(F.col("row_count") > 0)
+                    .select(F.lit(1).alias("batch_no"), "min_key", "max_key", "row_count"))
+    if num_partitions is None:
+        num_partitions = _partitions_for_rows(keys.sparkSession, rows)
+    r = ranked(keys, order_col, num_partitions)
     return (r.groupBy(((F.col("_rank") - 1) / F.lit(size)).cast("int").alias("_b"))
              .agg(F.min(order_col).alias("min_key"), F.max(order_col).alias("max_key"),
                   F.count(F.lit(1)).alias("row_count"))

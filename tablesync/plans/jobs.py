@@ -296,7 +296,7 @@ def sync_table(spec: TableSpec, state: SyncState, deletes: bool = False,
 
 
 def sync_tables(specs: list, state: SyncState, deletes: bool = False, only_failed: bool = False,
-                max_parallel: int = 4, **kwargs) -> list[SyncResult]:
+                max_parallel: int = 8, **kwargs) -> list[SyncResult]:
     """Sync many targets; one failure does not stop the others.
 
     ``specs`` holds ``TableSpec`` objects, or callables that build one (so a

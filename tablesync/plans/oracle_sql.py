@@ -467,3 +467,37 @@ SELECT target_table,
        target_table = '{MAIL_TARGET}' AS is_ok
 FROM ({_CONTROL_PARTS}) WHERE lower(source_server) = 'mailsrv01'
 """
+
+# Shared tables copied into replicas: mode by declared key, rows written.
+SHARED_TABLES_SYNC = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{mode}' AS mode, count(*) AS rows_written, true AS is_ok FROM {t}"
+    for t, mode in [("region", "BATCH"), ("nation", "BATCH"), ("customer", "BATCH"), ("supplier", "BATCH"),
+                    ("part", "BATCH"), ("orders", "BATCH"), ("lineitem", "SIMPLE")])
+
+# Declared foreign keys as (name, child table, child columns, parent table, parent columns).
+_FOREIGN_KEYS = [
+    ("FK_orders_customer", "orders", ["o_custkey"], "customer", ["c_custkey"]),
+    ("FK_customer_nation", "customer", ["c_nationkey"], "nation", ["n_nationkey"]),
+    ("FK_nation_region", "nation", ["n_regionkey"], "region", ["r_regionkey"]),
+    ("FK_lineitem_orders", "lineitem", ["l_orderkey"], "orders", ["o_orderkey"]),
+    ("FK_lineitem_part", "lineitem", ["l_partkey"], "part", ["p_partkey"]),
+    ("FK_lineitem_supplier", "lineitem", ["l_suppkey"], "supplier", ["s_suppkey"]),
+    ("FK_mail_log_template", "mail_log", ["template_id"], "mail_template", ["template_id"]),
+    ("FK_mail_log_registration", "mail_log", ["registration_id"], "registration", ["registration_id"]),
+    ("FK_mail_log_reg_country", "mail_log", ["registration_id", "country_code"], "registration",
+     ["registration_id", "country_code"]),
+    ("FK_mail_replica_template", "mail_log_replica", ["template_id"], "mail_template", ["template_id"]),
+    ("fk_Mail_Feed_Log", "mail_feed", ["log_id"], "mail_log", ["log_id"]),
+]
+
+
+def _orphan_count(name: str, child: str, child_cols: list[str], parent: str, parent_cols: list[str]) -> str:
+    present = " AND ".join(f"c.{c} IS NOT NULL" for c in child_cols)
+    match = " AND ".join(f"p.{pc} = c.{cc}" for cc, pc in zip(child_cols, parent_cols))
+    return (f"SELECT '{name}' AS constraint_name, '{child}' AS child_table, '{parent}' AS parent_table, "
+            f"(SELECT count(*) FROM {child} c WHERE {present} "
+            f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE {match})) AS orphan_rows "
+            f"WHERE EXISTS (SELECT 1 FROM fk_decl WHERE constraint_name = '{name}' AND trusted)")
+
+
+FOREIGN_KEY_ORPHAN_COUNTS = "\nUNION ALL\n".join(_orphan_count(*fk) for fk in _FOREIGN_KEYS)

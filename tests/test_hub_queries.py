@@ -54,6 +54,7 @@ CASES = [
     (star_tables.full_refresh_lineitem, sql.LINEITEM_COPY),
     (mail_hub.batched_load_registration, sql.REGISTRATION_KEY_RANGES),
     (mail_hub.stream_sync_mail_feed, sql.MAIL_FEED_LATEST_PER_KEY),
+    (mail_hub.check_foreign_keys, sql.FOREIGN_KEY_ORPHAN_COUNTS),
     (mail_hub.error_rate_by_target, sql.COPY_LOG_ERROR_RATES),
     (mail_hub.log_time_regressions, sql.COPY_LOG_TIME_REGRESSIONS),
 ]
