@@ -29,7 +29,7 @@ from tablesync.operators.ranking import version_slices as slice_versions
 from tablesync.plans import jobs
 from tablesync.session import new_run_folder
 from tablesync.sources import hub_tables as H
-from tablesync.sources.state import SyncState
+from tablesync.sources.state import SyncState, utc_now
 from tablesync.sources.tables import read_table
 from tablesync.streaming.feed_sync import FeedTarget, run_feed
 
@@ -241,9 +241,10 @@ def reconcile_mail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = reconcile.reconcile_counts(control, _hub_tables_by_name(spark, data_dir), REPORT_TIME,
                                          source_server=MAIL_SERVER)
     state = SyncState(spark, f"{new_run_folder(spark, 'reconcile')}/state")
-    state.seed(counted)
-    return state.current().select("target_table", "source_table", "source_count", "target_count",
-                                  "last_count_at")
+    state.seed(control)
+    state.append_rows(counted)
+    return state.current().join(counted.select("target_table"), "target_table", "left_semi") \
+        .select("target_table", "source_table", "source_count", "target_count", "last_count_at")
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -584,23 +585,37 @@ def stream_sync_mail_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sync_then_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream-synced target with keys missing from the source snapshot removed."""
-    synced = stream_sync_mail_feed(spark, data_dir)
-    return synced.join(_mail_source(spark, data_dir).select("log_id"), "log_id", "left_semi")
+    """The stream-synced target, then hard deletes from the source snapshot.
+
+    Deletions never reach the feed, so target keys missing from the source
+    snapshot are removed afterwards and the result is committed as the
+    target's new snapshot.
+    """
+    run = new_run_folder(spark, "feed-deletes")
+    target = _feed_target(f"{run}/target")
+    run_feed(spark, feed_path(data_dir), H.MAIL_FEED, target, f"{run}/checkpoint")
+    target.apply_deletes(spark, _mail_source(spark, data_dir))
+    return target.published(spark)
 
 
 def stream_sync_replica_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the existing replica current from the feed, starting at its stored watermark."""
+    """Keep the existing replica current from the feed, starting at its stored watermark.
+
+    After every written batch the control row publishes the new snapshot and
+    the highest version applied so far (never lowered).
+    """
     run = new_run_folder(spark, "replica-feed")
     w = stored_watermark(spark, data_dir)
     state = _seeded_state(spark, data_dir)
+
+    def publish(epoch: int, location: str, top: int | None) -> None:
+        current = parse_watermark(state.current_row(MAIL_TARGET)["watermark"])
+        mark = current if top is None or (current is not None and current >= top) else top
+        state.record(MAIL_TARGET, watermark=format_watermark(mark), location=location, is_ok=True,
+                     message=None, last_copy_at=utc_now())
+
     target = FeedTarget(root=f"{run}/target", schema=H.MAIL_LOG_REPLICA, keys=("log_id",),
                         version="row_version", copied=COPIED_MAIL_COLUMNS, applied_col="_applied_version",
-                        floor=w, initial_location=f"{data_dir}/mail_log_replica.parquet")
-    applied = run_feed(spark, feed_path(data_dir), H.MAIL_FEED, target, f"{run}/checkpoint")
-    if applied:
-        top = target.current(spark).agg(F.max("_applied_version")).collect()[0][0]
-        if top is not None and (w is None or top > w):
-            state.record(MAIL_TARGET, watermark=format_watermark(int(top)),
-                         location=target.current_location(spark), is_ok=True, message=None)
+                        floor=w, initial_location=f"{data_dir}/mail_log_replica.parquet", on_commit=publish)
+    run_feed(spark, feed_path(data_dir), H.MAIL_FEED, target, f"{run}/checkpoint")
     return target.published(spark)

@@ -73,6 +73,21 @@ class SyncState:
         seeded.write.mode("errorifexists").parquet(f"{self.control_path}/append-{next_seq()}")
         self._has_control = True
 
+    def append_rows(self, rows: DataFrame) -> None:
+        """Append many control rows at once (control columns; ``seq`` and
+        ``location`` are added, the location carried over from the current row)."""
+        self.flush()
+        seq = next_seq()
+        current = self.current().select("target_table", F.col("location").alias("_loc"))
+        out = (rows.select(*[F.col(c) for c in _CONTROL_FIELDS[:-2]])
+                   .join(current, "target_table", "left")
+                   .select(*[F.col(c) for c in _CONTROL_FIELDS[:-2]], F.lit(seq).cast("bigint").alias("seq"),
+                           F.col("_loc").alias("location")))
+        out.write.mode("errorifexists").parquet(f"{self.control_path}/append-{seq}")
+        with self._lock:
+            self._has_control = True
+            self._latest.clear()
+
     def control(self) -> DataFrame:
         """Every control row ever appended."""
         if not self._has_control:

@@ -24,6 +24,7 @@ appear in a feed; apply them from a source snapshot afterwards
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.operators.incremental import latest_per_key
+from tablesync.sources.state import next_seq
 
 COMMITS = "_commits"
 COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()),
-                              T.StructField("location", T.StringType())])
+                              T.StructField("location", T.StringType()),
+                              T.StructField("seq", T.LongType())])
 
 
 @dataclass
@@ -46,7 +49,10 @@ class FeedTarget:
     (added to stored snapshots when it is not part of ``schema``). ``floor``
     ignores feed rows at or below a version already contained in an initial
     snapshot; ``initial_location`` is that snapshot (rows counted as version
-    ``floor``).
+    ``floor``). ``on_commit(epoch, location, top_version)`` runs after each
+    batch's snapshot is written and committed, with the highest version the
+    batch applied (None when it applied nothing) -- the place to advance a
+    stored watermark.
     """
 
     root: str
@@ -59,6 +65,7 @@ class FeedTarget:
     initial_location: str | None = None
     batches: list = field(default_factory=list)
     prepared: bool = field(default=False, repr=False)
+    on_commit: Callable[[int, str, int | None], None] | None = field(default=None, repr=False)
 
     def prepare(self, spark: SparkSession) -> None:
         """Create the (empty) commit list, once."""
@@ -76,7 +83,7 @@ class FeedTarget:
         self.prepare(spark)
         rows = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                      .parquet(f"{self.root}/{COMMITS}")
-                     .orderBy(F.col("epoch").desc()).limit(1).collect())
+                     .orderBy(F.col("seq").desc()).limit(1).collect())
         if rows:
             return rows[0]["location"]
         return self.initial_location
@@ -103,13 +110,29 @@ class FeedTarget:
         if self.floor is not None:
             rows = rows.where(F.col(self.version) > F.lit(self.floor))
         winners = latest_per_key(rows, keys, self.version)
+        top = rows.agg(F.max(self.version)).collect()[0][0] if self.on_commit else None
         current = self.current(spark)
         merged = guarded_upsert(current, winners, keys, self.copied, self.version, self.applied_col)
         location = f"{self.root}/epoch-{epoch_id}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(location)
-        spark.createDataFrame([(int(epoch_id), location)], COMMIT_SCHEMA) \
-             .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{COMMITS}/epoch-{epoch_id}-{uuid.uuid4().hex}")
+        self._commit(spark, int(epoch_id), location)
         self.batches.append(int(epoch_id))
+        if self.on_commit:
+            self.on_commit(int(epoch_id), location, None if top is None else int(top))
+
+
+    def _commit(self, spark: SparkSession, epoch: int, location: str) -> None:
+        spark.createDataFrame([(epoch, location, next_seq())], COMMIT_SCHEMA).coalesce(1).write \
+            .mode("errorifexists").parquet(f"{self.root}/{COMMITS}/commit-{epoch}-{uuid.uuid4().hex}")
+
+    def apply_deletes(self, spark: SparkSession, source: DataFrame) -> str:
+        """Remove target rows whose key no longer occurs in ``source``; commit and return the snapshot."""
+        keys = list(self.keys)
+        kept = self.current(spark).join(source.select(*keys), keys, "left_semi")
+        location = f"{self.root}/deletes-{uuid.uuid4().hex}"
+        kept.write.mode("errorifexists").parquet(location)
+        self._commit(spark, self.batches[-1] if self.batches else -1, location)
+        return location
 
 
 def guarded_upsert(target: DataFrame, winners: DataFrame, keys: list[str], copied: tuple[str, ...],

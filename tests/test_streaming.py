@@ -32,3 +32,18 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     t.apply_batch(spark.createDataFrame([(1, "old", 4)], SCHEMA), 1)
     t.apply_batch(batch, 0)
     assert sorted(tuple(r) for r in t.published(spark).collect()) == first
+
+
+def test_commit_callback_and_deletes(spark, scratch):
+    landing, cp = f"{scratch}/landing", f"{scratch}/cp"
+    seen = []
+    t = target(f"{scratch}/target")
+    t.on_commit = lambda epoch, location, top: seen.append((epoch, top))
+    spark.createDataFrame([(1, "a", 4), (2, "b", 9)], SCHEMA).write.mode("append").parquet(landing)
+    run_feed(spark, landing, SCHEMA, t, cp)
+    assert seen == [(0, 9)]
+    t.apply_deletes(spark, spark.createDataFrame([(2,)], "k bigint"))
+    assert [tuple(r) for r in t.published(spark).collect()] == [(2, "b", 9)]
+    spark.createDataFrame([(3, "c", 1)], SCHEMA).write.mode("append").parquet(landing)
+    run_feed(spark, landing, SCHEMA, t, cp)
+    assert sorted(tuple(r) for r in t.published(spark).collect()) == [(2, "b", 9), (3, "c", 1)]
