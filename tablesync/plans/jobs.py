@@ -69,17 +69,28 @@ class SyncResult:
 
 
 def choose_mode(keys: tuple[str, ...] | list[str], version: str | None, use_incremental: bool | None,
-                watermark: str | None, key_is_text_moved: bool = False) -> str:
+                watermark: str | None, key_is_text_moved: bool = False,
+                source_changed: bool = False) -> str:
     """INCREMENTAL with a single usable key, a version, the switch on and a stored
-    watermark; BATCH with a single usable key; SIMPLE otherwise."""
+    watermark (and the same source as last time); BATCH with a single usable
+    key; SIMPLE otherwise. A watermark belongs to one source, so a target
+    whose source changed is reloaded in full."""
     single_key = len(keys) == 1 and not key_is_text_moved
-    if single_key and version and use_incremental and watermark is not None:
+    if single_key and version and use_incremental and watermark is not None and not source_changed:
         return INCREMENTAL
     if single_key:
         return BATCH
     return SIMPLE
 
 
+def validate(spec: TableSpec) -> None:
+    """Reject specs a keyed copy cannot honour: an excluded key column."""
+    excluded = {e.strip().lower() for e in spec.exclude}
+    clash = [k for k in spec.keys if k.lower() in excluded]
+    if clash:
+        raise ValueError(f"key column(s) {clash} cannot be excluded from a keyed copy of {spec.target}")
+
+
 def _aligned(spec: TableSpec) -> DataFrame:
     return align_columns(spec.source, spec.target_schema, spec.exclude, spec.not_writable)
 
@@ -125,6 +136,7 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
     """
     if len(spec.keys) != 1:
         raise ValueError("a batched load needs a single key column")
+    validate(spec)
     key = spec.keys[0]
     high = _high_mark(spec)
     state.record(spec.target, source_table=spec.source_name, is_ok=None, message=IN_PROGRESS)
@@ -221,6 +233,7 @@ def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
     """
     if len(spec.keys) < 1 or not spec.version:
         raise ValueError("an incremental sync needs a key and a version column")
+    validate(spec)
     spark = spec.source.sparkSession
     row = state.current_row(spec.target)
     if row is None or row.get("location") is None:
@@ -280,9 +293,12 @@ def sync_table(spec: TableSpec, state: SyncState, deletes: bool = False,
     if row is None:
         state.record(spec.target, use_incremental=True, source_table=spec.source_name)
         row = state.current_row(spec.target)
+    changed = row.get("source_table") is not None and \
+        row["source_table"].strip().lower() != spec.source_name.strip().lower()
     mode = choose_mode(spec.keys, spec.version, row.get("use_incremental"), row.get("watermark"),
-                       spec.key_is_text_moved)
+                       spec.key_is_text_moved, source_changed=changed)
     try:
+        validate(spec)
         if mode == INCREMENTAL:
             return incremental_sync(spec, state, deletes=deletes, slice_size=slice_size)
         if mode == BATCH:

@@ -77,3 +77,20 @@ def test_late_arrivals_with_one_hot_key_match_brute_force(spark):
         if earlier and max(earlier) > v:
             want.add((k, v, at, max(earlier)))
     assert got == want
+
+
+def test_composite_key_upsert_and_deletes(spark):
+    target = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "o bigint, l int, v string")
+    source = spark.createDataFrame([(1, 2, "B", 5), (2, 2, "new", 5)], "o bigint, l int, v string, ver bigint")
+    merged = incremental_merge(target, source, ["o", "l"], "ver", 1, deletes=True)
+    assert sorted(tuple(r) for r in merged.collect()) == [(1, 2, "B"), (2, 2, "new")]
+
+
+def test_no_trusted_declarations_give_an_empty_report(spark):
+    from tablesync.operators.integrity import check_foreign_keys
+    tables = {"a": spark.createDataFrame([(1,)], "x int"), "b": spark.createDataFrame([(2,)], "y int")}
+    untrusted = [{"constraint_name": "fk", "child_table": "a", "child_cols": ["x"], "parent_table": "b",
+                  "parent_cols": ["y"], "trusted": False}]
+    assert check_foreign_keys(tables, untrusted).count() == 0
+    trusted = [dict(untrusted[0], trusted=True)]
+    assert [tuple(r) for r in check_foreign_keys(tables, trusted).collect()] == [("fk", "a", "b", 1)]

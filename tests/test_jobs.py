@@ -142,3 +142,35 @@ def test_failure_between_write_and_publish_then_rerun(spark, scratch, monkeypatc
     rerun = jobs.incremental_sync(spec(spark, scratch, src1), state)
     assert sorted(tuple(r) for r in spark.read.parquet(rerun.location).collect()) == [(1, "A"), (2, "b"), (3, "c")]
     assert rerun.new_watermark == format_watermark(4)
+
+
+def test_changed_source_forces_a_full_load(spark, scratch):
+    state = SyncState(spark, f"{scratch}/state")
+    src = spark.createDataFrame([(1, "a", 1)], "id bigint, v string, ver bigint")
+    jobs.sync_table(spec(spark, scratch, src), state)
+    moved = spec(spark, scratch, src)
+    moved.source_name = "[other].[db].[dbo].[t]"
+    assert jobs.sync_table(moved, state).mode == jobs.BATCH
+    assert jobs.sync_table(moved, state).mode == jobs.INCREMENTAL
+
+
+def test_excluding_a_key_is_an_error(spark, scratch):
+    state = SyncState(spark, f"{scratch}/state")
+    src = spark.createDataFrame([(1, "a", 1)], "id bigint, v string, ver bigint")
+    bad = spec(spark, scratch, src)
+    bad.exclude = ("ID",)
+    result = jobs.sync_table(bad, state)
+    assert not result.is_ok and "cannot be excluded" in result.message
+
+
+def test_empty_source_keeps_the_watermark_and_null_keys_are_rejected(spark, scratch):
+    state = SyncState(spark, f"{scratch}/state")
+    src = spark.createDataFrame([(1, "a", 7)], "id bigint, v string, ver bigint")
+    jobs.sync_table(spec(spark, scratch, src), state)
+    empty = spark.createDataFrame([], "id bigint, v string, ver bigint")
+    kept = jobs.incremental_sync(spec(spark, scratch, empty), state, deletes=False)
+    assert kept.new_watermark == format_watermark(7)
+    null_key = spark.createDataFrame([(None, "x", 9)], "id bigint, v string, ver bigint")
+    result = jobs.sync_table(spec(spark, scratch, null_key), state)
+    assert not result.is_ok and "NULL source key" in result.message
+    assert state.current_row("[replica].[dbo].[t]")["watermark"] == format_watermark(7)
