@@ -315,8 +315,9 @@ def sync_tables(specs: list, state: SyncState, deletes: bool = False, only_faile
                 max_parallel: int = 8, **kwargs) -> list[SyncResult]:
     """Sync many targets; one failure does not stop the others.
 
-    ``specs`` holds ``TableSpec`` objects, or callables that build one (so a
-    target whose source or data is missing fails on its own). With
+    ``specs`` holds ``TableSpec`` objects, or callables with a ``target``
+    attribute that build one (so a target whose source or data is missing fails
+    on its own). With
     ``only_failed``, targets whose current status is true, and targets that
     have no control row at all, are skipped. Independent tables run as
     concurrent Spark jobs.
@@ -326,7 +327,9 @@ def sync_tables(specs: list, state: SyncState, deletes: bool = False, only_faile
                    state.current().select("target_table", "is_ok").collect()}
 
     def run(item):
-        target = getattr(item, "target", None) or getattr(item, "target_name", None)
+        target = getattr(item, "target", None)
+        if only_failed and (target not in current or current[target] is True):
+            return None
         try:
             spec = item() if callable(item) and not isinstance(item, TableSpec) else item
         except Exception as exc:
@@ -334,8 +337,6 @@ def sync_tables(specs: list, state: SyncState, deletes: bool = False, only_faile
             state.record(target, is_ok=False, message=message[:4000])
             state.log(getattr(item, "source_name", None), target, "Error", None, message[:4000])
             return SyncResult(target, None, False, message=message)
-        if only_failed and (spec.target not in current or current[spec.target] is True):
-            return None
         return sync_table(spec, state, deletes=deletes, **kwargs)
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
