@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.functions.names import name_parts
+from tablesync.functions.times import ntz_literal
 from tablesync.functions.versions import above, format_watermark, parse_watermark, watermark_hex
 from tablesync.operators import audit, compare, drift, integrity, reconcile
 from tablesync.operators.catalog import column_catalog
@@ -179,6 +180,50 @@ def log_time_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.log_time_regressions(table(spark, data_dir, "copy_log"))
 
 
+def replica_lag_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replication lag per registered target, at the hub's report time.
+
+    ``hours_since_copy`` counts from the last copy; ``pending_rows`` counts
+    source rows above the stored watermark where the hub folder holds the
+    source table and the watermark is set (NULL otherwise). One count per
+    source, as one job.
+    """
+    control = table(spark, data_dir, "copy_control")
+    marks = {r["target_table"]: (r["source_table"], parse_watermark(r["watermark"])) for r in
+             control.where(F.col("watermark").isNotNull() & F.col("source_table").isNotNull())
+                    .select("target_table", "source_table", "watermark").collect()
+             if _local_source(r["source_table"], data_dir)}
+    parts = []
+    for target, (source_name, w) in marks.items():
+        name = _local_source(source_name, data_dir)
+        src = table(spark, data_dir, name)
+        version = _catalog_facts(spark, data_dir, source_name)[1]
+        if version is None:
+            continue
+        col = _match_names((version,), src.schema)[0]
+        parts.append(src.agg(F.count_if(above(F.col(col), w)).cast("bigint").alias("pending_rows"))
+                        .select(F.lit(target).alias("target_table"), "pending_rows"))
+    pending = None
+    for p in parts:
+        pending = p if pending is None else pending.unionByName(p)
+    hours = (F.timestamp_diff("MICROSECOND", F.col("last_copy_at"), ntz_literal(REPORT_TIME))
+             / F.lit(3_600_000_000.0))
+    base = control.select("target_table", "last_copy_at", hours.alias("hours_since_copy"), "watermark")
+    if pending is None:
+        return base.withColumn("pending_rows", F.lit(None).cast("bigint"))
+    return base.join(pending, "target_table", "left")
+
+
+def _local_source(source_name: str | None, data_dir: str) -> str | None:
+    """The hub-folder table holding a source, when the source is one of the hub's own."""
+    if not source_name:
+        return None
+    for name in ("mail_log", "registration", "mail_template"):
+        if source_name.lower() == f"[{MAIL_SERVER}].[mailhub].[dbo].[{name}]".lower() and _exists(data_dir, name):
+            return name
+    return None
+
+
 def count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered pairs whose stored counts disagree beyond 0.2%."""
     return reconcile.count_drift(table(spark, data_dir, "copy_control"))

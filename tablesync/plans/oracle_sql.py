@@ -501,3 +501,13 @@ def _orphan_count(name: str, child: str, child_cols: list[str], parent: str, par
 
 
 FOREIGN_KEY_ORPHAN_COUNTS = "\nUNION ALL\n".join(_orphan_count(*fk) for fk in _FOREIGN_KEYS)
+
+REPLICA_LAG_BY_TARGET = f"""
+SELECT target_table, last_copy_at,
+       (epoch_us(TIMESTAMP '2027-01-01 00:00:00') - epoch_us(last_copy_at)) / 3600000000.0 AS hours_since_copy,
+       watermark,
+       CASE WHEN lower(source_table) = lower('[MAILSRV01].[mailhub].[dbo].[mail_log]') AND watermark IS NOT NULL
+            THEN (SELECT count(*) FROM mail_log WHERE row_version > CAST(copy_control.watermark AS UBIGINT))
+       END AS pending_rows
+FROM copy_control
+"""
