@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.session import default_parallelism
+
 # Rows per range partition when the number of partitions is not given: a
 # key column of this many rows is tens of megabytes, far below executor memory.
 ROWS_PER_PARTITION = 5_000_000
@@ -35,8 +37,7 @@ def range_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION
 
 
 def _partitions_for_rows(spark, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    floor = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(floor, -(-rows // rows_per_partition))
+    return max(default_parallelism(spark), -(-rows // rows_per_partition))
 
 
 def ranked(df: DataFrame, order_col: str, num_partitions: int | None = None) -> DataFrame:

@@ -47,7 +47,10 @@ def shared_work_root(spark: SparkSession) -> str:
     set with ``SparkContext.setCheckpointDir``). Jobs never fall back to a
     machine-local temporary folder: executors on other hosts could not see it.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -60,3 +63,12 @@ def shared_work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared work root for one job run."""
     return f"{shared_work_root(spark)}/tablesync/{purpose}-{uuid.uuid4().hex}"
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """The session's task parallelism (shuffle partitions, or the cluster's cores if larger)."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        return max(shuffle, spark.sparkContext.defaultParallelism)
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return shuffle
