@@ -16,7 +16,7 @@ snapshot is computed:
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ class SyncResult:
     new_watermark: str | None = None
     location: str | None = None
     message: str | None = None
-    batches: list = field(default_factory=list)
+    batches_location: str | None = None
 
 
 def choose_mode(keys: tuple[str, ...] | list[str], version: str | None, use_incremental: bool | None,
@@ -129,8 +129,9 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
 
     The aligned source is range-partitioned and sorted by the key and written
     once; the ranges of ``batch_size`` ranks, with their counts, are computed
-    from the written key column by a distributed rank and logged as one
-    Insert row each. Status is In Progress until the snapshot is published.
+    from the written key column by a distributed rank, written as a table
+    (``batches_location``) and logged as one Insert row each, straight from
+    that table. Status is In Progress until the snapshot is published.
     The number of range partitions follows the row count
     (``rows_per_partition`` full rows each), so files stay a bounded size.
     """
@@ -145,9 +146,15 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
     n = range_partitions(spec.source, rows_per_partition)
     laid_out = aligned.repartitionByRange(n, F.col(key)).sortWithinPartitions(F.col(key))
     location, rows = write_snapshot(laid_out, spec.target_root)
-    written = aligned.sparkSession.read.schema(spec.target_schema).parquet(location)
-    batches = rank_ranges(written.select(key), key, batch_size).orderBy("batch_no").collect()
-    state.log_many([(spec.source_name, spec.target, "Insert", b["row_count"], None) for b in batches])
+    spark = aligned.sparkSession
+    written = spark.read.schema(spec.target_schema).parquet(location)
+    batches_location = f"{new_run_folder(spark, 'batches')}/batches"
+    rank_ranges(written.select(key), key, batch_size).write.mode("errorifexists").parquet(batches_location)
+    batches = spark.read.parquet(batches_location)
+    state.log_frame(batches.select(F.lit(spec.source_name).alias("source_table"),
+                                   F.lit(spec.target).alias("target_table"), F.lit("Insert").alias("operation"),
+                                   F.col("row_count").alias("rows_affected"),
+                                   F.lit(None).cast("string").alias("message"), "batch_no"), "batch_no")
     mark = format_watermark(high) if high is not None else None
     changes = dict(source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True, message=None,
                    location=location)
@@ -155,7 +162,7 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
         changes["watermark"] = mark
     state.record(spec.target, **changes)
     return SyncResult(spec.target, BATCH, True, rows_affected=rows, new_watermark=mark,
-                      location=location, batches=[b.asDict() for b in batches])
+                      location=location, batches_location=batches_location)
 
 
 def key_actions(target: DataFrame, source: DataFrame, keys: list[str], version: str,

@@ -603,9 +603,7 @@ def batched_load_registration(spark: SparkSession, data_dir: str) -> DataFrame:
                           target_schema=H.REGISTRATION, target_root=f"{state.folder}/data/registration",
                           keys=("registration_id",))
     result = jobs.batched_load(spec, state, BATCH_SIZE)
-    return spark.createDataFrame([(b["batch_no"], b["min_key"], b["max_key"], b["row_count"])
-                                  for b in result.batches],
-                                 "batch_no int, min_key bigint, max_key bigint, row_count bigint")
+    return spark.read.parquet(result.batches_location)
 
 
 # -- change feed ------------------------------------------------------------

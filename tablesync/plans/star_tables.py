@@ -78,9 +78,7 @@ def orders_batched_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """BATCH-mode load of orders in key ranges of 200,000 rows; returns the ranges."""
     state = _state(spark, "orders")
     result = jobs.batched_load(_spec(spark, data_dir, state, "orders", ("o_orderkey",)), state, 200_000)
-    return spark.createDataFrame([(b["batch_no"], b["min_key"], b["max_key"], b["row_count"])
-                                  for b in result.batches],
-                                 "batch_no int, min_key bigint, max_key bigint, row_count bigint")
+    return spark.read.parquet(result.batches_location)
 
 
 def sync_shared_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,14 @@ def next_seq() -> int:
         return value
 
 
+def reserve_seq(count: int) -> int:
+    """Reserve ``count`` consecutive sequence numbers; returns the one before the first."""
+    with _seq_lock:
+        base = max(time.time_ns(), _seq_state["last"] + 1)
+        _seq_state["last"] = base + count
+        return base
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -145,6 +153,27 @@ class SyncState:
             self._pending.extend((next_seq(), now, s, t, op, None if n is None else int(n), msg)
                                  for s, t, op, n, msg in steps)
 
+    def log_frame(self, steps: DataFrame, order: str) -> None:
+        """Append one log row per row of ``steps``, in the order of ``order`` (1, 2, ...).
+
+        ``steps`` has source_table, target_table, operation, rows_affected and
+        message columns. The rows go from the executors to the log table; the
+        driver only reserves their sequence numbers.
+        """
+        self.flush()
+        count = steps.count()
+        if count == 0:
+            return
+        base = reserve_seq(count)
+        now = utc_now()
+        out = steps.select((F.lit(base) + F.col(order).cast("bigint")).alias("seq"),
+                           F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("logged_at"),
+                           F.col("source_table").cast("string"), F.col("target_table").cast("string"),
+                           F.col("operation").cast("string"), F.col("rows_affected").cast("bigint"),
+                           F.col("message").cast("string"))
+        out.write.mode("errorifexists").parquet(f"{self.log_path}/append-{base}")
+        self._has_log = True
+
     def flush(self) -> None:
         """Write the buffered log steps as one append."""
         with self._lock:

@@ -112,9 +112,11 @@ def test_batched_load_logs_one_insert_per_range(spark, scratch):
     state = SyncState(spark, f"{scratch}/state")
     src = spark.range(1, 8).select(F.col("id"), F.lit("x").alias("v"))
     result = jobs.batched_load(spec(spark, scratch, src, version=None), state, batch_size=3)
-    assert [(b["min_key"], b["max_key"], b["row_count"]) for b in result.batches] == [(1, 3, 3), (4, 6, 3), (7, 7, 1)]
-    inserts = [r["rows_affected"] for r in state.log_table().where(F.col("operation") == "Insert").collect()]
-    assert sorted(inserts) == [1, 3, 3]
+    batches = spark.read.parquet(result.batches_location).orderBy("batch_no").collect()
+    assert [(b["min_key"], b["max_key"], b["row_count"]) for b in batches] == [(1, 3, 3), (4, 6, 3), (7, 7, 1)]
+    inserts = [r["rows_affected"] for r in state.log_table().where(F.col("operation") == "Insert")
+               .orderBy("seq").collect()]
+    assert inserts == [3, 3, 1]
     with pytest.raises(ValueError):
         jobs.batched_load(spec(spark, scratch, src, keys=(), version=None), state)
 
