@@ -9,6 +9,8 @@ inside whole-stage code generation, with no Python per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,25 @@ HUB_DATABASE = "replica"
 _PART_PATTERN = r"(?:^|(?<=\.))(\[(?:[^\]]|\]\])*\]|[^.]*)(?=\.|$)"
 
 
+def split_name_text(name: str | None, default_database: str = HUB_DATABASE) -> dict[str, str | None]:
+    """The same split for one name held by the Spark driver (orchestration, not data).
+
+    Returns ``{"server", "database", "schema", "table"}`` exactly as
+    :func:`name_parts` computes them on the executors.
+    """
+    parts = [m.group(1) for m in re.finditer(_PART_PATTERN, name)] if name is not None else []
+
+    def unquote(idx: int) -> str | None:
+        if idx > len(parts):
+            return None
+        raw = parts[-idx]
+        value = raw[1:-1].replace("]]", "]") if len(raw) >= 2 and raw[0] == "[" and raw[-1] == "]" else raw
+        return value or None
+
+    return {"server": unquote(4), "database": unquote(3) or default_database,
+            "schema": unquote(2), "table": unquote(1)}
+
+
 def split_name(name: Column) -> Column:
     """The raw parts of an object name, left to right, brackets still on."""
     return F.regexp_extract_all(name, F.lit(_PART_PATTERN), 1)

@@ -333,6 +333,8 @@ def sync_tables(specs: list, state: SyncState, deletes: bool = False, only_faile
         current = {r["target_table"]: r["is_ok"] for r in
                    state.current().select("target_table", "is_ok").collect()}
 
+    not_started = []
+
     def run(item):
         target = getattr(item, "target", None)
         if only_failed and (target not in current or current[target] is True):
@@ -340,14 +342,15 @@ def sync_tables(specs: list, state: SyncState, deletes: bool = False, only_faile
         try:
             spec = item() if callable(item) and not isinstance(item, TableSpec) else item
         except Exception as exc:
-            message = str(exc).strip() or type(exc).__name__
-            state.record(target, is_ok=False, message=message[:4000])
-            state.log(getattr(item, "source_name", None), target, "Error", None, message[:4000])
+            message = (str(exc).strip() or type(exc).__name__)[:4000]
+            not_started.append((target, getattr(item, "source_name", None), message))
             return SyncResult(target, None, False, message=message)
         return sync_table(spec, state, deletes=deletes, **kwargs)
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
         results = list(pool.map(run, specs))
+    # Targets that could not start are recorded together: one control and one log append.
+    state.record_failures(not_started)
     return [r for r in results if r is not None]
 
 

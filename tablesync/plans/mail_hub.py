@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.functions.names import name_parts
+from tablesync.functions.names import name_parts, split_name_text
 from tablesync.functions.times import ntz_literal
 from tablesync.functions.versions import above, format_watermark, parse_watermark, watermark_hex
 from tablesync.operators import audit, compare, drift, integrity, reconcile
@@ -272,8 +272,9 @@ def retry_failed_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
     control = table(spark, data_dir, "copy_control")
     selected = audit.retry_candidates(control)
     state = _seeded_state(spark, data_dir)
-    targets = [r["target_table"] for r in selected.select("target_table").collect()]
-    jobs.sync_tables([_spec_builder(spark, data_dir, state, t, control) for t in targets], state,
+    targets = [(r["target_table"], r["source_table"]) for r in
+               selected.select("target_table", "source_table").collect()]
+    jobs.sync_tables([_spec_builder(spark, data_dir, state, t, s) for t, s in targets], state,
                      only_failed=True)
     return selected
 
@@ -442,8 +443,7 @@ def _seeded_state(spark: SparkSession, data_dir: str) -> SyncState:
 
 def _catalog_facts(spark, data_dir, source_name: str) -> tuple[tuple[str, ...], str | None, bool]:
     """Key columns, row-version column and whether the key is a text-moved type."""
-    p = name_parts(F.lit(source_name))
-    want = spark.range(1).select(p.alias("p")).collect()[0]["p"]
+    want = split_name_text(source_name)
     cat = table(spark, data_dir, "column_catalog")
     cond = (F.lower("database") == (want["database"] or "").lower()) \
         & (F.lower("table_name") == (want["table"] or "").lower())
@@ -492,14 +492,11 @@ class _DeferredSpec:
         return self._build()
 
 
-def _spec_builder(spark, data_dir, state, target: str, control: DataFrame) -> _DeferredSpec:
-    rows = control.where(F.col("target_table") == target).select("source_table").limit(1).collect()
-    source_name = rows[0]["source_table"] if rows else None
-
+def _spec_builder(spark, data_dir, state, target: str, source_name: str | None) -> _DeferredSpec:
     def build():
         if source_name is None:
             raise ValueError(f"target {target} has no source")
-        src_table = spark.range(1).select(name_parts(F.lit(source_name))["table"].alias("t")).collect()[0]["t"]
+        src_table = split_name_text(source_name)["table"]
         return _mail_spec(spark, data_dir, state, target, source_name, src_table)
     return _DeferredSpec(build, target, source_name)
 
@@ -573,11 +570,11 @@ def sync_table_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_all_mail_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync every target of the mail server, past failures; then check foreign keys."""
     control = table(spark, data_dir, "copy_control")
-    targets = [r["target_table"] for r in control.where(
+    targets = [(r["target_table"], r["source_table"]) for r in control.where(
         F.lower(name_parts(F.col("source_table"))["server"]) == MAIL_SERVER.lower())
-        .select("target_table").collect()]
+        .select("target_table", "source_table").collect()]
     state = _seeded_state(spark, data_dir)
-    results = jobs.sync_tables([_spec_builder(spark, data_dir, state, t, control) for t in targets], state)
+    results = jobs.sync_tables([_spec_builder(spark, data_dir, state, t, s) for t, s in targets], state)
     fk_report = f"{state.folder}/foreign_key_check"
     check_foreign_keys(spark, data_dir).write.mode("errorifexists").parquet(fk_report)
     rows = [(r.target, r.mode if r.is_ok else None, r.rows_affected if r.is_ok else None, r.is_ok,

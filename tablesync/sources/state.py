@@ -96,6 +96,22 @@ class SyncState:
             self._has_control = True
             self._latest.clear()
 
+    def record_failures(self, failures: list[tuple[str, str | None, str]]) -> None:
+        """Record many failed targets at once: status false and the message, one
+        control append and one log append, other control values unchanged."""
+        if not failures:
+            return
+        self.log_many([(source, target, "Error", None, message) for target, source, message in failures])
+        updates = self.spark.createDataFrame([(t, s, m) for t, s, m in failures],
+                                             "target_table string, _source string, _message string")
+        current = self.current().select(*_CONTROL_FIELDS[:-2])
+        rows = updates.join(current, "target_table", "left").select(
+            "target_table", F.coalesce("use_incremental", F.lit(True)).alias("use_incremental"),
+            F.coalesce("source_table", "_source").alias("source_table"), "last_copy_at", "watermark",
+            F.lit(False).alias("is_ok"), F.col("_message").alias("message"), "source_count", "target_count",
+            "last_count_at")
+        self.append_rows(rows)
+
     def control(self) -> DataFrame:
         """Every control row ever appended."""
         if not self._has_control:

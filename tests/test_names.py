@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tablesync.functions.names import name_parts
+from tablesync.functions.names import name_parts, split_name_text
 from tablesync.functions.versions import format_watermark, parse_watermark
 
 
@@ -30,3 +30,14 @@ def test_watermark_text_round_trip():
     assert format_watermark(6_166_359) == "0x00000000005E1757"
     assert parse_watermark("0xFFFFFFFFFFFFFFFF") == (1 << 64) - 1
     assert parse_watermark(None) is None
+
+
+def test_driver_side_split_agrees_with_the_column_expression(spark):
+    names = ["S.D.[dbo].[a.b]]c]", "db..t", "dbo.t", "[replica].[dbo].[mail_log]", "t", "a.b.c.d.e", "[x]",
+             "[replica_00_00].[crm].[audit_trail_0000142.v2]]x]", None]
+    by_column = split(spark, [n for n in names if n is not None])
+    for n in names:
+        got = split_name_text(n)
+        if n is not None:
+            assert (got["server"], got["database"], got["schema"], got["table"]) == by_column[n]
+    assert split_name_text(None) == {"server": None, "database": "replica", "schema": None, "table": None}
