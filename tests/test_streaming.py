@@ -1,3 +1,5 @@
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from tablesync.streaming.feed_sync import FeedTarget, run_feed
@@ -47,3 +49,22 @@ def test_commit_callback_and_deletes(spark, scratch):
     spark.createDataFrame([(3, "c", 1)], SCHEMA).write.mode("append").parquet(landing)
     run_feed(spark, landing, SCHEMA, t, cp)
     assert sorted(tuple(r) for r in t.published(spark).collect()) == [(2, "b", 9), (3, "c", 1)]
+
+feed_rows = st.lists(st.tuples(st.integers(0, 6), st.integers(0, 9)), min_size=1, max_size=25)
+
+
+@settings(max_examples=3, deadline=None)
+@given(feed_rows, st.integers(1, 3))
+def test_stream_in_groups_equals_batch_latest(spark, rows, groups):
+    import tempfile
+    from tablesync.operators.incremental import latest_per_key
+    # Equal (key, version) pairs carry equal payloads, as in a real feed.
+    rows = [(k, f"v{k}-{v}", v) for k, v in rows]
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = target(f"{scratch}/target")
+    size = -(-len(rows) // groups)
+    for i in range(0, len(rows), size):
+        spark.createDataFrame(rows[i:i + size], SCHEMA).write.mode("append").parquet(f"{scratch}/landing")
+        run_feed(spark, f"{scratch}/landing", SCHEMA, t, f"{scratch}/cp")
+    want = sorted(tuple(r) for r in latest_per_key(spark.createDataFrame(rows, SCHEMA), ["k"], "ver").collect())
+    assert sorted(tuple(r) for r in t.published(spark).collect()) == want
