@@ -13,6 +13,7 @@ sure the plans run the way they are designed to at scale:
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,15 +45,22 @@ def shared_work_root(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and stream checkpoints.
 
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or the one
-    set with ``SparkContext.setCheckpointDir``). Jobs never fall back to a
-    machine-local temporary folder: executors on other hosts could not see it.
+    set with ``SparkContext.setCheckpointDir``). Only a local session, whose
+    executors all run on this machine, gets a fresh temporary folder when
+    none is set; on a cluster the setting is required, since executors on
+    other hosts could not see a machine-local folder.
     """
     try:
-        root = spark.sparkContext.getCheckpointDir()
+        context = spark.sparkContext
+        root = context.getCheckpointDir()
     except Exception:  # sessions without a local SparkContext (Spark Connect)
-        root = None
+        context, root = None, None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and context is not None and context.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tablesync-")
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
