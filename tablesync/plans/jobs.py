@@ -15,10 +15,11 @@ snapshot is computed:
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,6 +96,25 @@ def _aligned(spec: TableSpec) -> DataFrame:
     return align_columns(spec.source, spec.target_schema, spec.exclude, spec.not_writable)
 
 
+def _observed_source(spec: TableSpec) -> tuple[DataFrame, Observation]:
+    """The source with its row count and highest version observed while it is read.
+
+    A full load takes its high-water mark from the rows it actually copies,
+    in the same pass as the copy, instead of a separate scan.
+    """
+    obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if spec.version:
+        metrics.append(F.max(F.col(spec.version)).alias("high"))
+    return spec.source.observe(obs, *metrics), obs
+
+
+def _observed_mark(obs: Observation) -> tuple[int, int | None]:
+    values = obs.get
+    high = values.get("high")
+    return int(values["rows"]), (None if high is None else int(high))
+
+
 def _high_mark(spec: TableSpec) -> int | None:
     if not spec.version:
         return None
@@ -109,10 +129,12 @@ def full_refresh(spec: TableSpec, state: SyncState) -> SyncResult:
     control row then points at the new one. Logs Truncate (no count) and
     Insert (rows written).
     """
-    high = _high_mark(spec)
     state.record(spec.target, source_table=spec.source_name, is_ok=None, message=IN_PROGRESS)
     state.log(spec.source_name, spec.target, "Truncate")
-    location, rows = write_snapshot(_aligned(spec), spec.target_root)
+    source, obs = _observed_source(spec)
+    aligned = align_columns(source, spec.target_schema, spec.exclude, spec.not_writable)
+    location, _ = write_snapshot(aligned, spec.target_root, count=False)
+    rows, high = _observed_mark(obs)
     state.log(spec.source_name, spec.target, "Insert", rows)
     mark = format_watermark(high) if high is not None else None
     changes = dict(source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True, message=None,
@@ -139,6 +161,9 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
         raise ValueError("a batched load needs a single key column")
     validate(spec)
     key = spec.keys[0]
+    # The range partitioner samples its input in a job of its own, so metrics
+    # observed below the shuffle would count twice: the mark is read first and
+    # the rows are counted above the shuffle, where only the write runs.
     high = _high_mark(spec)
     state.record(spec.target, source_table=spec.source_name, is_ok=None, message=IN_PROGRESS)
     state.log(spec.source_name, spec.target, "Truncate")

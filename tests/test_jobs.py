@@ -112,6 +112,7 @@ def test_batched_load_logs_one_insert_per_range(spark, scratch):
     state = SyncState(spark, f"{scratch}/state")
     src = spark.range(1, 8).select(F.col("id"), F.lit("x").alias("v"))
     result = jobs.batched_load(spec(spark, scratch, src, version=None), state, batch_size=3)
+    assert result.rows_affected == 7
     batches = spark.read.parquet(result.batches_location).orderBy("batch_no").collect()
     assert [(b["min_key"], b["max_key"], b["row_count"]) for b in batches] == [(1, 3, 3), (4, 6, 3), (7, 7, 1)]
     inserts = [r["rows_affected"] for r in state.log_table().where(F.col("operation") == "Insert")
@@ -176,3 +177,12 @@ def test_empty_source_keeps_the_watermark_and_null_keys_are_rejected(spark, scra
     result = jobs.sync_table(spec(spark, scratch, null_key), state)
     assert not result.is_ok and "NULL source key" in result.message
     assert state.current_row("[replica].[dbo].[t]")["watermark"] == format_watermark(7)
+
+
+def test_full_refresh_records_the_copied_high_mark(spark, scratch):
+    state = SyncState(spark, f"{scratch}/state")
+    src = spark.createDataFrame([(1, "a", 40), (2, "b", 7), (3, None, None)], "id bigint, v string, ver bigint")
+    result = jobs.full_refresh(spec(spark, scratch, src), state)
+    assert (result.rows_affected, result.new_watermark) == (3, format_watermark(40))
+    row = state.current_row("[replica].[dbo].[t]")
+    assert row["watermark"] == format_watermark(40) and row["is_ok"] is True and row["message"] is None
