@@ -104,6 +104,7 @@ class FeedTarget:
 
     # -- the micro-batch step --------------------------------------------
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """The ``foreachBatch`` step: merge one micro-batch and publish the new snapshot."""
         spark = batch.sparkSession
         keys = list(self.keys)
         rows = batch.select(*dict.fromkeys([*keys, *self.copied, self.version]))
@@ -120,7 +121,6 @@ class FeedTarget:
         if self.on_commit:
             self.on_commit(int(epoch_id), location, None if top is None else int(top))
 
-
     def _commit(self, spark: SparkSession, epoch: int, location: str) -> None:
         spark.createDataFrame([(epoch, location, next_seq())], COMMIT_SCHEMA).coalesce(1).write \
             .mode("errorifexists").parquet(f"{self.root}/{COMMITS}/commit-{epoch}-{uuid.uuid4().hex}")
