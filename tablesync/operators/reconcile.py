@@ -107,6 +107,20 @@ def stale_dates(control: DataFrame, now: dt.datetime, max_days: int = 2) -> Data
         .select("r.date_name", "r.oldest_at")
 
 
+def stale_targets(control: DataFrame, now: dt.datetime, max_days: int = 2) -> DataFrame:
+    """Registered targets whose last copy is older than ``max_days`` before ``now``, or missing.
+
+    The per-target view behind :func:`stale_dates`: ``days_since_copy`` is
+    NULL for a target never copied.
+    """
+    limit = ntz_literal(now - dt.timedelta(days=max_days))
+    days = F.timestamp_diff("MICROSECOND", F.col("last_copy_at"), ntz_literal(now)) / F.lit(86_400_000_000.0)
+    return (control.where(F.col("source_table").isNotNull()
+                          & (F.col("last_copy_at").isNull() | (F.col("last_copy_at") < limit)))
+                   .select("target_table", "source_table", "last_copy_at", days.alias("days_since_copy"),
+                           "is_ok"))
+
+
 def _text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("NULL"))
 

@@ -234,6 +234,11 @@ def stale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.stale_dates(table(spark, data_dir, "copy_control"), REPORT_TIME)
 
 
+def stale_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered targets not copied in the two days before the report time, or never."""
+    return reconcile.stale_targets(table(spark, data_dir, "copy_control"), REPORT_TIME)
+
+
 def _hub_tables_by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The hub's data tables under their object names, where present."""
     tables = {}

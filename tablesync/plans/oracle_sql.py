@@ -511,3 +511,12 @@ SELECT target_table, last_copy_at,
        END AS pending_rows
 FROM copy_control
 """
+
+CONTROL_STALE_TARGETS = """
+SELECT target_table, source_table, last_copy_at,
+       (epoch_us(TIMESTAMP '2027-01-01 00:00:00') - epoch_us(last_copy_at)) / 86400000000.0 AS days_since_copy,
+       is_ok
+FROM copy_control
+WHERE source_table IS NOT NULL
+  AND (last_copy_at IS NULL OR last_copy_at < TIMESTAMP '2026-12-30 00:00:00')
+"""

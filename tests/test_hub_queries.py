@@ -58,6 +58,7 @@ CASES = [
     (mail_hub.error_rate_by_target, sql.COPY_LOG_ERROR_RATES),
     (mail_hub.log_time_regressions, sql.COPY_LOG_TIME_REGRESSIONS),
     (mail_hub.replica_lag_by_target, sql.REPLICA_LAG_BY_TARGET),
+    (mail_hub.stale_targets, sql.CONTROL_STALE_TARGETS),
 ]
 
 
