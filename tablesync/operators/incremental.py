@@ -130,3 +130,65 @@ def latest_per_key(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
                 .agg(F.max_by(F.struct(*[_c(c) for c in payload]), _c(version)).alias("_best")))
     return best.select(*[_c(k) for k in keys], *[F.col("_best")[c].alias(c) for c in payload]) \
                .select(*rows.columns)
+
+
+# Bytes a broadcast key set may take, estimated per key column and row.
+BROADCAST_KEY_LIMIT = 64 * 1024 * 1024
+_BYTES_PER_KEY = 32
+
+
+def merge_by_key_actions(target: DataFrame, changes: DataFrame, actions: DataFrame, counts: dict[str, int],
+                         keys: list[str], copied: list[str] | tuple[str, ...],
+                         identity: tuple[str, ...] | list[str] = (),
+                         broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Apply a key action table (``keys..., _action``) to a target.
+
+    ``counts`` holds the number of keys per action, so the size of each key
+    set is known before planning. Key sets within ``broadcast_limit`` are
+    broadcast (their size is proven by the count): deleted keys leave the
+    target through a broadcast anti join, rows not being updated pass through
+    untouched, and only the rows being updated meet the changed rows, so the
+    target itself is never shuffled. Larger key sets fall back to shuffle
+    joins on the key.
+    """
+    def key_set(action: str) -> DataFrame:
+        ks = actions.where(F.col("_action") == action).select(*keys)
+        if counts.get(action, 0) * _BYTES_PER_KEY * len(keys) <= broadcast_limit:
+            return F.broadcast(ks)
+        return ks
+
+    kept = target
+    if counts.get("delete"):
+        kept = kept.join(key_set("delete"), keys, "left_anti")
+    inserts = key_set("insert")
+    new_rows = _as_inserts(kept, changes, inserts, keys, copied)
+    if not counts.get("update"):
+        return kept.unionByName(new_rows)
+    if counts["update"] * _BYTES_PER_KEY * len(keys) > broadcast_limit:
+        return upsert(kept, changes, keys, copied, identity, insert_keys=inserts)
+    updates = key_set("update")
+    untouched = kept.join(updates, keys, "left_anti")
+    touched = kept.join(updates, keys, "left_semi")
+    return untouched.unionByName(_updated(touched, changes.join(updates, keys, "left_semi"), keys, copied,
+                                          identity)).unionByName(new_rows)
+
+
+def _updated(touched: DataFrame, changes: DataFrame, keys: list[str], copied: list[str] | tuple[str, ...],
+             identity: tuple[str, ...] | list[str]) -> DataFrame:
+    """Target rows that have a change, with the change's copied values (keys and identity kept)."""
+    copied_set = {c.lower() for c in copied}
+    protected = {c.lower() for c in (*keys, *identity)}
+    renamed = changes.select(*[_c(c).alias(f"_new_{c}") for c in copied])
+    joined = touched.join(renamed, on=[touched[k] == renamed[f"_new_{k}"] for k in keys], how="inner")
+    return joined.select(*[(F.col(f"`_new_{f.name}`").cast(f.dataType)
+                            if f.name.lower() in copied_set and f.name.lower() not in protected
+                            else touched[f"`{f.name}`"]).alias(f.name) for f in touched.schema.fields])
+
+
+def _as_inserts(target: DataFrame, changes: DataFrame, insert_keys: DataFrame, keys: list[str],
+                copied: list[str] | tuple[str, ...]) -> DataFrame:
+    """Changed rows whose key is new, shaped to the target (other columns NULL)."""
+    copied_set = {c.lower() for c in copied}
+    rows = changes.join(insert_keys, keys, "left_semi")
+    return rows.select(*[(_c(f.name).cast(f.dataType) if f.name.lower() in copied_set
+                          else F.lit(None).cast(f.dataType)).alias(f.name) for f in target.schema.fields])

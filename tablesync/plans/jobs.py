@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tablesync.functions.versions import above, at_most, format_watermark, parse_watermark
 from tablesync.operators.columns import align_columns, plan_columns
-from tablesync.operators.incremental import upsert
+from tablesync.operators.incremental import merge_by_key_actions, upsert
 from tablesync.operators.ranking import range_partitions, rank_ranges, version_slices
 from tablesync.session import new_run_folder
 from tablesync.sources.state import SyncState, utc_now
@@ -241,11 +241,9 @@ def _merge_once(spec: TableSpec, target: DataFrame, target_location: str, low: i
     changes = align_columns(spec.source.where(above(F.col(spec.version), low)
                                               & at_most(F.col(spec.version), high)),
                             spec.target_schema, spec.exclude, spec.not_writable)
-    kept = target
-    if deletes and counts.get("delete"):
-        kept = kept.join(actions.where(F.col("_action") == "delete").select(*keys), keys, "left_anti")
-    insert_keys = actions.where(F.col("_action") == "insert").select(*keys)
-    merged = upsert(kept, changes, keys, plan.copied_targets, spec.identity, insert_keys=insert_keys)
+    merged = merge_by_key_actions(target, changes, actions, counts if deletes else
+                                  {k: v for k, v in counts.items() if k != "delete"},
+                                  keys, plan.copied_targets, spec.identity)
     location, _ = write_snapshot(merged, spec.target_root, count=False)
     return location, counts
 

@@ -94,3 +94,23 @@ def test_no_trusted_declarations_give_an_empty_report(spark):
     assert check_foreign_keys(tables, untrusted).count() == 0
     trusted = [dict(untrusted[0], trusted=True)]
     assert [tuple(r) for r in check_foreign_keys(tables, trusted).collect()] == [("fk", "a", "b", 1)]
+
+
+@settings(max_examples=6, deadline=None)
+@given(rows_strategy, rows_strategy, st.booleans())
+def test_merge_by_key_actions_equals_upsert_on_both_paths(spark, old, new, deletes):
+    from tablesync.operators.incremental import merge_by_key_actions
+    from tablesync.plans.jobs import key_actions
+    target = spark.createDataFrame([(k, a, b, "kept") for k, (a, b) in old.items()], TARGET)
+    source = spark.createDataFrame([(k, a, b, 2 if k % 2 else 1) for k, (a, b) in new.items()],
+                                   "k bigint, a string, b int, ver bigint")
+    changes = source.where("ver > 1").drop("ver")
+    # A small key action table, built here from the lazy key pass.
+    actions = spark.createDataFrame(key_actions(target, source, ["k"], "ver", 1, None, deletes).collect(),
+                                    "k bigint, _action string")
+    counts = {r["_action"]: r["n"] for r in actions.groupBy("_action").count().withColumnRenamed("count", "n").collect()}
+    kept = propagate_deletes(target, source, ["k"]) if deletes else target
+    want = sorted(tuple(r) for r in upsert(kept, changes, ["k"], ["k", "a", "b"]).collect())
+    for limit in (0, 1 << 30):
+        got = merge_by_key_actions(target, changes, actions, counts, ["k"], ["k", "a", "b"], broadcast_limit=limit)
+        assert sorted(tuple(r) for r in got.collect()) == want
