@@ -77,10 +77,11 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str],
     as they are. ``changes`` must already have the target's column names and
     types for the copied columns and hold at most one row per key.
 
-    Plan: target LEFT JOIN changes (update in place) UNION ALL changes
-    LEFT ANTI target keys (inserts). The anti join reads only the target's
-    key columns. When the keys to insert are already known (``insert_keys``),
-    a semi join against them replaces the anti join over the target.
+    Plan: target LEFT JOIN changes (update in place) UNION ALL the changes
+    whose key the target lacks (inserts). The keys the target has are found
+    as target keys LEFT SEMI change keys, whose small side can be broadcast,
+    so the target's key column is not shuffled. When the keys to insert are
+    already known (``insert_keys``), a semi join against them is used.
     """
     copied_set = {c.lower() for c in copied}
     protected = {c.lower() for c in (*keys, *identity)}
@@ -103,7 +104,7 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str],
     if insert_keys is not None:
         inserts = changes.join(insert_keys.select(*keys), on=keys, how="left_semi")
     else:
-        inserts = changes.join(target.select(*keys), on=keys, how="left_anti")
+        inserts = changes.join(matched_keys(target, changes, keys), on=keys, how="left_anti")
     insert_cols = []
     for fld in target.schema.fields:
         if fld.name.lower() in copied_set:
@@ -115,6 +116,16 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str],
     return updated.unionByName(inserts.select(*insert_cols))
 
 
+def matched_keys(target: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys of ``changes`` that ``target`` holds.
+
+    Written as target keys LEFT SEMI change keys: the change keys are the
+    side that can be broadcast, so a large target is only scanned, not
+    shuffled, when the change set is small.
+    """
+    return target.select(*keys).join(changes.select(*keys).distinct(), keys, "left_semi")
+
+
 def latest_per_key(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
     """The row with the highest version for every key.
 

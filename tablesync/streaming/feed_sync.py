@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.operators.incremental import latest_per_key
+from tablesync.operators.incremental import latest_per_key, matched_keys
 from tablesync.sources.state import next_seq
 
 COMMITS = "_commits"
@@ -155,7 +155,7 @@ def guarded_upsert(target: DataFrame, winners: DataFrame, keys: list[str], copie
         else:
             cols.append(target[name].alias(name))
     updated = joined.select(*cols)
-    inserts = winners.join(target.select(*keys), keys, "left_anti")
+    inserts = winners.join(matched_keys(target, winners, keys), keys, "left_anti")
     ins_cols = []
     for fld in target.schema.fields:
         if fld.name == applied_col:
