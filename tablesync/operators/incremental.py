@@ -51,18 +51,25 @@ def changes_since(source: DataFrame, version: str, low: int | None,
     return source.where(above(_c(version), low) & at_most(_c(version), high))
 
 
+def deleted_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Target keys that occur nowhere in the (whole) source; only key columns move."""
+    return target.select(*keys).join(source.select(*keys), on=keys, how="left_anti")
+
+
 def deleted_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Target rows whose key occurs nowhere in the (whole) source."""
-    return target.join(source.select(*keys), on=keys, how="left_anti")
+    return target.join(deleted_keys(target, source, keys), on=keys, how="left_semi")
 
 
 def propagate_deletes(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Target rows that survive a delete-propagating sync.
 
-    Only the source's key columns are read. An empty source empties the
-    target.
+    The deleted keys are found first from the key columns of both sides;
+    the target rows then meet only that key set, which adaptive execution
+    broadcasts when it is small, so the target is scanned rather than
+    shuffled. An empty source empties the target.
     """
-    return target.join(source.select(*keys), on=keys, how="left_semi")
+    return target.join(deleted_keys(target, source, keys), on=keys, how="left_anti")
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: list[str],

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tablesync.functions.versions import above, at_most, format_watermark, parse_watermark
 from tablesync.operators.columns import align_columns, plan_columns
-from tablesync.operators.incremental import merge_by_key_actions, upsert
+from tablesync.operators.incremental import merge_by_key_actions, propagate_deletes, upsert
 from tablesync.operators.ranking import range_partitions, rank_ranges, version_slices
 from tablesync.session import new_run_folder
 from tablesync.sources.state import SyncState, utc_now
@@ -392,5 +392,5 @@ def incremental_merge(target: DataFrame, source: DataFrame, keys: list[str], ver
     plan = plan_columns(source.schema, target.schema, exclude, blocked)
     changes = align_columns(source.where(above(F.col(version), low) & at_most(F.col(version), high)),
                             target.schema, exclude, blocked)
-    kept = target.join(source.select(*keys), keys, "left_semi") if deletes else target
+    kept = propagate_deletes(target, source, list(keys)) if deletes else target
     return upsert(kept, changes, list(keys), plan.copied_targets, identity)
