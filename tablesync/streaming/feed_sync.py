@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.operators.incremental import latest_per_key, matched_keys
+from tablesync.operators.incremental import latest_per_key, matched_keys, propagate_deletes
 from tablesync.sources.state import next_seq
 
 COMMITS = "_commits"
@@ -128,7 +128,7 @@ class FeedTarget:
     def apply_deletes(self, spark: SparkSession, source: DataFrame) -> str:
         """Remove target rows whose key no longer occurs in ``source``; commit and return the snapshot."""
         keys = list(self.keys)
-        kept = self.current(spark).join(source.select(*keys), keys, "left_semi")
+        kept = propagate_deletes(self.current(spark), source, keys)
         location = f"{self.root}/deletes-{uuid.uuid4().hex}"
         kept.write.mode("errorifexists").parquet(location)
         self._commit(spark, self.batches[-1] if self.batches else -1, location)
