@@ -28,13 +28,29 @@ def key_diff(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
 def value_diff(source: DataFrame, replica: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """``(key, column_name)`` for every copied column whose values differ.
 
-    Rows are paired by key (inner join); NULL equals NULL and differs from any
-    value. Values compare after casting the source to the replica's type, so
+    Rows are paired by key; NULL equals NULL and differs from any value.
+    Values compare after casting the source to the replica's type, so
     numbers compare by value and strings exactly.
+
+    Two passes keep wide rows (long texts) out of the shuffle: first each
+    side's row is reduced to its key and a SHA-256 fingerprint of the
+    compared values, and only the fingerprints are joined; then the full
+    rows of the keys whose fingerprints differ -- usually a small set that
+    can be broadcast -- are compared column by column.
     """
     rtypes = {f.name.lower(): f.dataType for f in replica.schema.fields}
-    s = source.select(F.col(key), *[F.col(c).cast(rtypes[c.lower()]).alias(f"_s_{c}") for c in columns])
-    r = replica.select(F.col(key), *[F.col(c).alias(f"_r_{c}") for c in columns])
+    s_cols = [F.col(c).cast(rtypes[c.lower()]).alias(c) for c in columns]
+    r_cols = [F.col(c).alias(c) for c in columns]
+
+    def fingerprint(cols):
+        return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+    s_fp = source.select(F.col(key), fingerprint(s_cols).alias("_s_fp"))
+    r_fp = replica.select(F.col(key), fingerprint(r_cols).alias("_r_fp"))
+    differing = s_fp.join(r_fp, key, "inner").where(F.col("_s_fp") != F.col("_r_fp")).select(key)
+    s = source.join(differing, key, "left_semi").select(
+        F.col(key), *[F.col(c).cast(rtypes[c.lower()]).alias(f"_s_{c}") for c in columns])
+    r = replica.join(differing, key, "left_semi").select(F.col(key), *[F.col(c).alias(f"_r_{c}") for c in columns])
     joined = s.join(r, key, "inner")
     diffs = F.array_compact(F.array(*[
         F.when(~F.col(f"_s_{c}").eqNullSafe(F.col(f"_r_{c}")), F.lit(c.lower())) for c in columns]))

@@ -114,3 +114,13 @@ def test_merge_by_key_actions_equals_upsert_on_both_paths(spark, old, new, delet
     for limit in (0, 1 << 30):
         got = merge_by_key_actions(target, changes, actions, counts, ["k"], ["k", "a", "b"], broadcast_limit=limit)
         assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_value_diff_sees_null_positions_and_compares_numbers_by_value(spark):
+    from tablesync.operators.compare import value_diff
+    source = spark.createDataFrame([(1, None, "x", 5), (2, "a", "b", 7), (3, "", None, 1)],
+                                   "k bigint, a string, b string, n int")
+    replica = spark.createDataFrame([(1, "x", None, 5), (2, "a", "b", 7), (3, None, None, 2), (4, "z", "z", 0)],
+                                    "k bigint, a string, b string, n bigint")
+    got = sorted(tuple(r) for r in value_diff(source, replica, "k", ["a", "b", "n"]).collect())
+    assert got == [(1, "a"), (1, "b"), (3, "a"), (3, "n")]
