@@ -174,7 +174,7 @@ class SyncState:
 
         ``steps`` has source_table, target_table, operation, rows_affected and
         message columns. The rows go from the executors to the log table; the
-        driver only reserves their sequence numbers.
+        Spark driver only reserves their sequence numbers.
         """
         self.flush()
         count = steps.count()
