@@ -28,13 +28,15 @@ from tablesync.operators.columns import align_columns, plan_columns
 from tablesync.operators.incremental import merge_by_key_actions, propagate_deletes, upsert
 from tablesync.operators.ranking import range_partitions, rank_ranges, version_slices
 from tablesync.session import new_run_folder
-from tablesync.sources.state import SyncState, utc_now
+from tablesync.sources.state import DEL_INCR, ERROR, INSERT, MERGE, TRUNCATE, SyncState, utc_now
 from tablesync.sources.tables import write_snapshot
 
+# Copy modes, and the status message of a full load under way.
 SIMPLE, BATCH, INCREMENTAL = "SIMPLE", "BATCH", "INCREMENTAL"
 IN_PROGRESS = "In Progress"
 
 
+
 @dataclass
 class TableSpec:
     """One replicated table: where its source and target are and how they are keyed.
@@ -130,12 +132,12 @@ def full_refresh(spec: TableSpec, state: SyncState) -> SyncResult:
     Insert (rows written).
     """
     state.record(spec.target, source_table=spec.source_name, is_ok=None, message=IN_PROGRESS)
-    state.log(spec.source_name, spec.target, "Truncate")
+    state.log(spec.source_name, spec.target, TRUNCATE)
     source, obs = _observed_source(spec)
     aligned = align_columns(source, spec.target_schema, spec.exclude, spec.not_writable)
     location, _ = write_snapshot(aligned, spec.target_root, count=False)
     rows, high = _observed_mark(obs)
-    state.log(spec.source_name, spec.target, "Insert", rows)
+    state.log(spec.source_name, spec.target, INSERT, rows)
     mark = format_watermark(high) if high is not None else None
     changes = dict(source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True, message=None,
                    location=location)
@@ -166,7 +168,7 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
     # the rows are counted above the shuffle, where only the write runs.
     high = _high_mark(spec)
     state.record(spec.target, source_table=spec.source_name, is_ok=None, message=IN_PROGRESS)
-    state.log(spec.source_name, spec.target, "Truncate")
+    state.log(spec.source_name, spec.target, TRUNCATE)
     aligned = _aligned(spec)
     n = range_partitions(spec.source, rows_per_partition)
     laid_out = aligned.repartitionByRange(n, F.col(key)).sortWithinPartitions(F.col(key))
@@ -177,7 +179,7 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
     rank_ranges(written.select(key), key, batch_size).write.mode("errorifexists").parquet(batches_location)
     batches = spark.read.parquet(batches_location)
     state.log_frame(batches.select(F.lit(spec.source_name).alias("source_table"),
-                                   F.lit(spec.target).alias("target_table"), F.lit("Insert").alias("operation"),
+                                   F.lit(spec.target).alias("target_table"), F.lit(INSERT).alias("operation"),
                                    F.col("row_count").alias("rows_affected"),
                                    F.lit(None).cast("string").alias("message"), "batch_no"), "batch_no")
     mark = format_watermark(high) if high is not None else None
@@ -289,7 +291,7 @@ def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
             state.record(spec.target, is_ok=False,
                          message=f"stopped after {i} of {len(steps)} slices; resume from the saved watermark",
                          watermark=saved.get("watermark"))
-            state.log(spec.source_name, spec.target, "Error", None, "stopped before all slices were merged")
+            state.log(spec.source_name, spec.target, ERROR, None, "stopped before all slices were merged")
             return SyncResult(spec.target, INCREMENTAL, False, merged_total, deleted_total,
                               saved.get("watermark"), saved.get("location"), "stopped")
         target = spark.read.schema(spec.target_schema).parquet(target_location)
@@ -298,8 +300,8 @@ def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
         merged = counts.get("insert", 0) + counts.get("update", 0)
         steps_log = []
         if deletes and i == 0:
-            steps_log.append((spec.source_name, spec.target, "Del Incr", deleted, None))
-        steps_log.append((spec.source_name, spec.target, "Merge", merged, None))
+            steps_log.append((spec.source_name, spec.target, DEL_INCR, deleted, None))
+        steps_log.append((spec.source_name, spec.target, MERGE, merged, None))
         state.log_many(steps_log)
         mark = format_watermark(s_high if s_high is not None else low)
         state.record(spec.target, source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True,
@@ -337,7 +339,7 @@ def sync_table(spec: TableSpec, state: SyncState, deletes: bool = False,
     except Exception as exc:  # the failure is recorded, then reported to the caller
         message = str(exc).strip() or type(exc).__name__
         state.record(spec.target, is_ok=False, message=message[:4000])
-        state.log(spec.source_name, spec.target, "Error", None, message[:4000])
+        state.log(spec.source_name, spec.target, ERROR, None, message[:4000])
         return SyncResult(spec.target, mode, False, message=message)
 
 

@@ -30,7 +30,7 @@ from tablesync.operators.ranking import version_slices as slice_versions
 from tablesync.plans import jobs
 from tablesync.session import new_run_folder
 from tablesync.sources import hub_tables as H
-from tablesync.sources.state import SyncState, utc_now
+from tablesync.sources.state import DEL_INCR, MERGE, SyncState, utc_now
 from tablesync.sources.tables import read_table
 from tablesync.streaming.feed_sync import FeedTarget, run_feed
 
@@ -532,7 +532,7 @@ def sync_mail_log_incremental_keep_deletes(spark: SparkSession, data_dir: str) -
 def sync_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step-log rows one incremental sync with deletes appends."""
     state, _ = _run_incremental(spark, data_dir, deletes=True)
-    return state.log_table().where(F.col("operation").isin("Del Incr", "Merge")) \
+    return state.log_table().where(F.col("operation").isin(DEL_INCR, MERGE)) \
         .select("operation", "source_table", "target_table", "rows_affected")
 
 

@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 
 from tablesync.sources.hub_tables import SYNC_CONTROL, SYNC_LOG
 
+# Step-log operation codes: clearing a target, loading rows, merging changes,
+# removing rows deleted at the source, and a failure.
+TRUNCATE, INSERT, MERGE, DEL_INCR, ERROR = "Truncate", "Insert", "Merge", "Del Incr", "Error"
+
 _CONTROL_FIELDS = [f.name for f in SYNC_CONTROL.fields]
 _seq_lock = threading.Lock()
 _seq_state = {"last": 0}
@@ -101,7 +105,7 @@ class SyncState:
         control append and one log append, other control values unchanged."""
         if not failures:
             return
-        self.log_many([(source, target, "Error", None, message) for target, source, message in failures])
+        self.log_many([(source, target, ERROR, None, message) for target, source, message in failures])
         updates = self.spark.createDataFrame([(t, s, m) for t, s, m in failures],
                                              "target_table string, _source string, _message string")
         current = self.current().select(*_CONTROL_FIELDS[:-2])
