@@ -186,3 +186,18 @@ def test_full_refresh_records_the_copied_high_mark(spark, scratch):
     assert (result.rows_affected, result.new_watermark) == (3, format_watermark(40))
     row = state.current_row("[replica].[dbo].[t]")
     assert row["watermark"] == format_watermark(40) and row["is_ok"] is True and row["message"] is None
+
+
+@pytest.mark.parametrize("slice_size", [2, 5])
+def test_slice_size_does_not_change_the_result(spark, scratch, slice_size):
+    base = spark.createDataFrame([(i, f"v{i}", i) for i in range(1, 7)], "id bigint, v string, ver bigint")
+    changed = spark.createDataFrame([(i, f"w{i}", 10 + i) for i in range(1, 5)] + [(5, "v5", 5)] +
+                                    [(30 + i, "n", 20 + i) for i in range(3)], "id bigint, v string, ver bigint")
+    results = []
+    for name, size in (("whole", None), ("sliced", slice_size)):
+        state = SyncState(spark, f"{scratch}/{name}")
+        jobs.sync_table(spec(spark, f"{scratch}/{name}", base), state)
+        done = jobs.incremental_sync(spec(spark, f"{scratch}/{name}", changed), state, deletes=True,
+                                     slice_size=size)
+        results.append((sorted(tuple(r) for r in spark.read.parquet(done.location).collect()), done.new_watermark))
+    assert results[0] == results[1]
