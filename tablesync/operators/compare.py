@@ -33,17 +33,23 @@ def value_diff(source: DataFrame, replica: DataFrame, key: str, columns: list[st
     numbers compare by value and strings exactly.
 
     Two passes keep wide rows (long texts) out of the shuffle: first each
-    side's row is reduced to its key and a SHA-256 fingerprint of the
-    compared values, and only the fingerprints are joined; then the full
-    rows of the keys whose fingerprints differ -- usually a small set that
-    can be broadcast -- are compared column by column.
+    side's row is reduced to its key and a 96-bit fingerprint of the
+    compared values (xxhash64 and murmur3 over the values interleaved with
+    NULL markers, so NULL positions count), and only the fingerprints are
+    joined; then the full rows of the keys whose fingerprints differ --
+    usually a small set that can be broadcast -- are compared column by
+    column. A difference could hide only if both hashes collided at once
+    (about 1 in 2**96 per differing row).
     """
     rtypes = {f.name.lower(): f.dataType for f in replica.schema.fields}
     s_cols = [F.col(c).cast(rtypes[c.lower()]).alias(c) for c in columns]
     r_cols = [F.col(c).alias(c) for c in columns]
 
     def fingerprint(cols):
-        return F.sha2(F.to_json(F.struct(*cols)), 256)
+        parts = []
+        for c in cols:
+            parts += [c.isNull(), c]
+        return F.struct(F.xxhash64(*parts).alias("x"), F.hash(*parts).alias("m"))
 
     s_fp = source.select(F.col(key), fingerprint(s_cols).alias("_s_fp"))
     r_fp = replica.select(F.col(key), fingerprint(r_cols).alias("_r_fp"))
