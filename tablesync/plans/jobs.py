@@ -213,9 +213,9 @@ def key_actions(target: DataFrame, source: DataFrame, keys: list[str], version:
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    action = (F.when(F.col("_s") > 1, F.raise_error(F.concat(F.lit("repeated source key: "),
+    action = (F.when((F.col("_s") > 0) & null_key, F.raise_error(F.lit("NULL source key")))
+               .when(F.col("_s") > 1, F.raise_error(F.concat(F.lit("repeated source key: "),
                                                               F.concat_ws(",", *[F.col(k).cast("string") for k in keys]))))
-               .when((F.col("_s") > 0) & null_key, F.raise_error(F.lit("NULL source key")))
                .when(F.lit(deletes) & (F.col("_t") > 0) & (F.col("_s") == 0), F.lit("delete"))
                .when((F.col("_c") > 0) & (F.col("_t") == 0), F.lit("insert"))
                .when(F.col("_c") > 0, F.lit("update")))

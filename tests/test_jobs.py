@@ -201,3 +201,12 @@ def test_slice_size_does_not_change_the_result(spark, scratch, slice_size):
                                      slice_size=size)
         results.append((sorted(tuple(r) for r in spark.read.parquet(done.location).collect()), done.new_watermark))
     assert results[0] == results[1]
+
+
+def test_several_null_source_keys_are_reported_as_null(spark, scratch):
+    state = SyncState(spark, f"{scratch}/state")
+    jobs.sync_table(spec(spark, scratch, spark.createDataFrame([(1, "a", 1)], "id bigint, v string, ver bigint")),
+                    state)
+    nulls = spark.createDataFrame([(None, "x", 5), (None, "y", 6)], "id bigint, v string, ver bigint")
+    result = jobs.sync_table(spec(spark, scratch, nulls), state)
+    assert not result.is_ok and "NULL source key" in result.message
