@@ -12,6 +12,8 @@ of features, and are applied as one SQL expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,10 +97,10 @@ def _base_spans(text: Column) -> dict[str, Column]:
     }
     spans = "array<struct<start:int,kind:int,end:int>>"
 
-    def of_kind(kind: str):
+    def marked(kind: str) -> Callable[[Column], Column]:
         return lambda s: F.struct(s["start"], F.lit(KINDS.index(kind)), s["end"])
 
-    return {kind: F.when(possible, F.transform(F.filter(_located(searched, pattern), valid), of_kind(kind)).cast(spans))
+    return {kind: F.when(possible, F.transform(F.filter(_located(searched, pattern), valid), marked(kind)).cast(spans))
             .otherwise(F.array().cast(spans))
             for kind, (possible, searched, pattern, valid) in found.items()}
 
@@ -221,6 +223,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return found.withColumn("all_spans", F.array_sort(F.concat("base_spans", free)))
 
 
+def of_kind(kind: str) -> Callable[[Column], Column]:
+    """The test whether a span is of this kind."""
+    return lambda span: span["kind"] == KINDS.index(kind)
+
+
 def spans_text(spans: Column | str) -> Column:
     """Spans as kind:start:end, joined by commas."""
     names = F.array(*map(F.lit, KINDS))

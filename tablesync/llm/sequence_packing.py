@@ -8,7 +8,7 @@ still receive. In the end every sequence shrinks to the smallest permitted lengt
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,18 @@ def pack(lengths: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray, np
     return sequence, offset, fitted[sequence] if len(lengths) else fitted
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [len((text.as_py() or b"").split()) for text in batch.column("text").cast(pa.large_binary())]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())], names=["doc_id", "length"])
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """doc_id and length in words, for packing without a tokenizer; a null text has none."""
+    docs = docs.select("doc_id", "text")
+    return docs.mapInArrow(_count_words, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, length long")
+
+
 def pack_sequences(lengths: DataFrame, capacities: Sequence[int] = (1024, 2048, 4096)) -> DataFrame:
     """Place every document in sequences: one row per piece of at most the largest capacity.
 
