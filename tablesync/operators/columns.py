@@ -92,7 +92,7 @@ def align_columns(source: DataFrame, target_schema: T.StructType,
             src = copied[fld.name]
             col = F.col(f"`{src}`")
             if source_types[src] != fld.dataType:
-                col = _convert(col, fld.name, fld.dataType)
+                col = _convert(col, fld.name, source_types[src], fld.dataType)
             cols.append(col.alias(fld.name))
         else:
             value = defaults.get(fld.name.lower())
@@ -103,7 +103,7 @@ def align_columns(source: DataFrame, target_schema: T.StructType,
 _BOUNDED_TEXT = re.compile(r"^\s*(n?var)?char\s*\(\s*(\d+)\s*\)\s*$", re.IGNORECASE)
 
 
-def _checked_cast(col: Column, name: str, type_text: str) -> Column:
+def _checked_cast(col: Column, name: str, source: T.DataType, type_text: str) -> Column:
     """Cast to a target type, failing on any non-NULL value that does not convert.
 
     A value that does not fit becomes NULL under ``try_cast`` and is then
@@ -118,13 +118,18 @@ def _checked_cast(col: Column, name: str, type_text: str) -> Column:
                       F.raise_error(F.concat(F.lit(f"value of {name} longer than {limit} characters: "),
                                              F.substring(text, 1, 80)))
                       ).otherwise(text)
-    return _convert(col, name, T._parse_datatype_string(type_text))
+    return _convert(col, name, source, T._parse_datatype_string(type_text))
 
 
-def _convert(col: Column, name: str, target: T.DataType) -> Column:
+def _convert(col: Column, name: str, source: T.DataType, target: T.DataType) -> Column:
     """``try_cast`` to ``target``, raising an error where a non-NULL value becomes NULL."""
-    # Round half away from zero at the target scale before converting to a decimal.
-    value = F.round(col, target.scale) if isinstance(target, T.DecimalType) else col
+    value = col
+    if isinstance(target, T.DecimalType):
+        # Text is read with all its digits; rounding it directly would go through a double.
+        if isinstance(source, T.StringType):
+            value = col.try_cast(T.DecimalType(38, 38 - target.precision + target.scale))
+        # Round half away from zero at the target scale before converting to a decimal.
+        value = F.round(value, target.scale)
     converted = value.try_cast(target)
     return F.when(col.isNotNull() & converted.isNull(),
                   F.raise_error(F.concat(F.lit(f"value of {name} does not fit {target.simpleString()}: "),
@@ -147,7 +152,7 @@ def conform_types(df: DataFrame, target_types: dict[str, str]) -> DataFrame:
         if type_text is None:
             cols.append(F.col(f"`{fld.name}`"))
         else:
-            cols.append(_checked_cast(F.col(f"`{fld.name}`"), fld.name, type_text).alias(fld.name))
+            cols.append(_checked_cast(F.col(f"`{fld.name}`"), fld.name, fld.dataType, type_text).alias(fld.name))
     return df.select(*cols)
 
 

@@ -158,7 +158,8 @@ _BYTES_PER_KEY = 32
 def merge_by_key_actions(target: DataFrame, changes: DataFrame, actions: DataFrame, counts: dict[str, int],
                          keys: list[str], copied: list[str] | tuple[str, ...],
                          identity: tuple[str, ...] | list[str] = (),
-                         broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+                         broadcast_limit: int = BROADCAST_KEY_LIMIT,
+                         key_bytes: dict[str, int] | None = None) -> DataFrame:
     """Apply a key action table (``keys..., _action``) to a target.
 
     ``counts`` holds the number of keys per action, so the size of each key
@@ -167,11 +168,16 @@ def merge_by_key_actions(target: DataFrame, changes: DataFrame, actions: DataFra
     target through a broadcast anti join, rows not being updated pass through
     untouched, and only the rows being updated meet the changed rows, so the
     target itself is never shuffled. Larger key sets fall back to shuffle
-    joins on the key.
+    joins on the key. ``key_bytes`` holds the measured size of each key set;
+    without it, a fixed size per key column is assumed.
     """
+    def fits(action: str) -> bool:
+        assumed = counts.get(action, 0) * _BYTES_PER_KEY * len(keys)
+        return (key_bytes.get(action, 0) if key_bytes is not None else assumed) <= broadcast_limit
+
     def key_set(action: str) -> DataFrame:
         ks = actions.where(F.col("_action") == action).select(*keys)
-        if counts.get(action, 0) * _BYTES_PER_KEY * len(keys) <= broadcast_limit:
+        if fits(action):
             return F.broadcast(ks)
         return ks
 
@@ -182,7 +188,7 @@ def merge_by_key_actions(target: DataFrame, changes: DataFrame, actions: DataFra
     new_rows = _as_inserts(kept, changes, inserts, keys, copied)
     if not counts.get("update"):
         return kept.unionByName(new_rows)
-    if counts["update"] * _BYTES_PER_KEY * len(keys) > broadcast_limit:
+    if not fits("update"):
         return upsert(kept, changes, keys, copied, identity, insert_keys=inserts)
     updates = key_set("update")
     untouched = kept.join(updates, keys, "left_anti")
@@ -193,12 +199,13 @@ def merge_by_key_actions(target: DataFrame, changes: DataFrame, actions: DataFra
 
 def _updated(touched: DataFrame, changes: DataFrame, keys: list[str], copied: list[str] | tuple[str, ...],
              identity: tuple[str, ...] | list[str]) -> DataFrame:
-    """Target rows that have a change, with the change's copied values (keys and identity kept)."""
+    """Target rows with their change's copied values (keys and identity kept); rows without a change stay."""
     copied_set = {c.lower() for c in copied}
     protected = {c.lower() for c in (*keys, *identity)}
-    renamed = changes.select(*[_c(c).alias(f"_new_{c}") for c in copied])
-    joined = touched.join(renamed, on=[touched[k] == renamed[f"_new_{k}"] for k in keys], how="inner")
-    return joined.select(*[(F.col(f"`_new_{f.name}`").cast(f.dataType)
+    renamed = changes.select(*[_c(c).alias(f"_new_{c}") for c in copied], F.lit(True).alias(MATCH_FLAG))
+    joined = touched.join(renamed, on=[touched[k] == renamed[f"_new_{k}"] for k in keys], how="left")
+    return joined.select(*[(F.when(F.col(MATCH_FLAG), F.col(f"`_new_{f.name}`").cast(f.dataType))
+                            .otherwise(touched[f"`{f.name}`"])
                             if f.name.lower() in copied_set and f.name.lower() not in protected
                             else touched[f"`{f.name}`"]).alias(f.name) for f in touched.schema.fields])
 

@@ -23,9 +23,12 @@ OLDEST_COPY, OLDEST_COUNT = "Oldest Copy Date", "Oldest Count Date"
 
 
 def name_key(name: Column) -> Column:
-    """A case-insensitive key for an object name: its four parts, lower-cased."""
+    """A case-insensitive key for an object name: its four parts, lower-cased.
+
+    The parts are joined by a character that no name can hold, since names may hold dots.
+    """
     p = name_parts(name)
-    return F.lower(F.concat_ws(".", F.coalesce(p["server"], F.lit("")), p["database"],
+    return F.lower(F.concat_ws("\0", F.coalesce(p["server"], F.lit("")), p["database"],
                                F.coalesce(p["schema"], F.lit("")), p["table"]))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.functions.names import split_name_text
 from tablesync.functions.versions import above, at_most, format_watermark, parse_watermark
 from tablesync.operators.columns import align_columns, plan_columns
 from tablesync.operators.incremental import merge_by_key_actions, propagate_deletes, upsert
@@ -99,22 +100,9 @@ def _aligned(spec: TableSpec) -> DataFrame:
 
 
 def _observed_source(spec: TableSpec) -> tuple[DataFrame, Observation]:
-    """The source with its row count and highest version observed while it is read.
-
-    A full load takes its high-water mark from the rows it actually copies,
-    in the same pass as the copy, instead of a separate scan.
-    """
+    """The source with its row count observed while it is read."""
     obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    if spec.version:
-        metrics.append(F.max(F.col(spec.version)).alias("high"))
-    return spec.source.observe(obs, *metrics), obs
-
-
-def _observed_mark(obs: Observation) -> tuple[int, int | None]:
-    values = obs.get
-    high = values.get("high")
-    return int(values["rows"]), (None if high is None else int(high))
+    return spec.source.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
 def _high_mark(spec: TableSpec) -> int | None:
@@ -124,26 +112,44 @@ def _high_mark(spec: TableSpec) -> int | None:
     return None if value is None else int(value)
 
 
+def same_source(one: str | None, other: str | None) -> bool:
+    """Whether two object names mean the same table; brackets and case do not matter."""
+    def parts(name: str | None) -> list[str]:
+        return [(part or "").strip().lower() for part in split_name_text(name).values()]
+    return parts(one) == parts(other)
+
+
+def _publish_load(spec: TableSpec, state: SyncState, mark: str | None, location: str) -> None:
+    """Point the control row at a completed full load.
+
+    The source's name is stored only now, together with its watermark: after a failed
+    load the row still names the old source, so the next run loads everything again.
+    """
+    row = state.current_row(spec.target) or {}
+    if mark is None and same_source(row.get("source_table"), spec.source_name):
+        mark = row.get("watermark")
+    state.record(spec.target, source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True, message=None,
+                 location=location, watermark=mark)
+
+
 def full_refresh(spec: TableSpec, state: SyncState) -> SyncResult:
     """SIMPLE mode: replace every target row with the aligned source rows.
 
     The old snapshot stays readable until the new one is complete; the
-    control row then points at the new one. Logs Truncate (no count) and
-    Insert (rows written).
+    control row then points at the new one. The high-water mark is read before
+    the rows, so changes committed during the copy are picked up next time. Logs
+    Truncate (no count) and Insert (rows written).
     """
-    state.record(spec.target, source_table=spec.source_name, is_ok=None, message=IN_PROGRESS)
+    high = _high_mark(spec)
+    state.record(spec.target, is_ok=None, message=IN_PROGRESS)
     state.log(spec.source_name, spec.target, TRUNCATE)
     source, obs = _observed_source(spec)
     aligned = align_columns(source, spec.target_schema, spec.exclude, spec.not_writable)
     location, _ = write_snapshot(aligned, spec.target_root, count=False)
-    rows, high = _observed_mark(obs)
+    rows = int(obs.get["rows"])
     state.log(spec.source_name, spec.target, INSERT, rows)
     mark = format_watermark(high) if high is not None else None
-    changes = dict(source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True, message=None,
-                   location=location)
-    if mark is not None:
-        changes["watermark"] = mark
-    state.record(spec.target, **changes)
+    _publish_load(spec, state, mark, location)
     return SyncResult(spec.target, SIMPLE, True, rows_affected=rows, new_watermark=mark, location=location)
 
 
@@ -167,7 +173,7 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
     # observed below the shuffle would count twice: the mark is read first and
     # the rows are counted above the shuffle, where only the write runs.
     high = _high_mark(spec)
-    state.record(spec.target, source_table=spec.source_name, is_ok=None, message=IN_PROGRESS)
+    state.record(spec.target, is_ok=None, message=IN_PROGRESS)
     state.log(spec.source_name, spec.target, TRUNCATE)
     aligned = _aligned(spec)
     n = range_partitions(spec.source, rows_per_partition)
@@ -183,17 +189,14 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
                                    F.col("row_count").alias("rows_affected"),
                                    F.lit(None).cast("string").alias("message"), "batch_no"), "batch_no")
     mark = format_watermark(high) if high is not None else None
-    changes = dict(source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True, message=None,
-                   location=location)
-    if mark is not None:
-        changes["watermark"] = mark
-    state.record(spec.target, **changes)
+    _publish_load(spec, state, mark, location)
     return SyncResult(spec.target, BATCH, True, rows_affected=rows, new_watermark=mark,
                       location=location, batches_location=batches_location)
 
 
 def key_actions(target: DataFrame, source: DataFrame, keys: list[str], version: str,
-                low: int | None, high: int | None, deletes: bool) -> DataFrame:
+                low: int | None, high: int | None, deletes: bool,
+                changes: DataFrame | None = None) -> DataFrame:
     """One pass over the keys of both sides: what a merge must do per key.
 
     Returns ``(keys..., _action)`` with action 'delete' (in the target, not in
@@ -201,13 +204,16 @@ def key_actions(target: DataFrame, source: DataFrame, keys: list[str], version:
     the target) or 'update' (changed in the source and in the target). The
     same pass validates the source: a NULL or repeated source key fails the
     job. Only key and version columns are read, and the per-key sums are
-    computed partially before the single shuffle.
+    computed partially before the single shuffle. With ``changes``, exactly its
+    rows are the changed ones, whatever the source holds by now.
     """
     key_cols = [F.col(k) for k in keys]
     changed = above(F.col(version), low) & at_most(F.col(version), high)
     t = target.select(*key_cols, F.lit(1).alias("_t"), F.lit(0).alias("_s"), F.lit(0).alias("_c"))
     s = source.select(*key_cols, F.lit(0).alias("_t"), F.lit(1).alias("_s"),
-                      F.when(changed, 1).otherwise(0).alias("_c"))
+                      (F.when(changed, 1).otherwise(0) if changes is None else F.lit(0)).alias("_c"))
+    if changes is not None:
+        s = s.unionByName(changes.select(*key_cols, F.lit(0).alias("_t"), F.lit(0).alias("_s"), F.lit(1).alias("_c")))
     per_key = (t.unionByName(s).groupBy(*key_cols)
                 .agg(F.sum("_t").alias("_t"), F.sum("_s").alias("_s"), F.sum("_c").alias("_c")))
     null_key = F.lit(False)
@@ -216,7 +222,7 @@ def key_actions(target: DataFrame, source: DataFrame, keys: list[str], version:
     action = (F.when((F.col("_s") > 0) & null_key, F.raise_error(F.lit("NULL source key")))
                .when(F.col("_s") > 1, F.raise_error(F.concat(F.lit("repeated source key: "),
                                                               F.concat_ws(",", *[F.col(k).cast("string") for k in keys]))))
-               .when(F.lit(deletes) & (F.col("_t") > 0) & (F.col("_s") == 0), F.lit("delete"))
+               .when(F.lit(deletes) & (F.col("_t") > 0) & (F.col("_s") == 0) & (F.col("_c") == 0), F.lit("delete"))
                .when((F.col("_c") > 0) & (F.col("_t") == 0), F.lit("insert"))
                .when(F.col("_c") > 0, F.lit("update")))
     return per_key.select(*key_cols, action.alias("_action")).where(F.col("_action").isNotNull())
@@ -226,26 +232,30 @@ def _merge_once(spec: TableSpec, target: DataFrame, target_location: str, low: i
                 high: int | None, deletes: bool, work: str) -> tuple[str, dict[str, int]]:
     """Compute and write one new snapshot; returns its folder and per-action counts.
 
-    When no key needs deleting, inserting or updating, nothing is written and
-    the current snapshot stays published.
+    The changed rows are written first, and both the key actions and the merge
+    use that copy, so a source that changes meanwhile cannot part them. When no
+    key needs deleting, inserting or updating, the current snapshot stays published.
     """
     keys = list(spec.keys)
+    spark = target.sparkSession
+    plan = plan_columns(spec.source.schema, spec.target_schema, spec.exclude, spec.not_writable)
+    changes_path = f"{work}/changes-{low}-{high}"
+    align_columns(spec.source.where(above(F.col(spec.version), low) & at_most(F.col(spec.version), high)),
+                  spec.target_schema, spec.exclude, spec.not_writable).write.mode("errorifexists").parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
     actions_path = f"{work}/key_actions-{low}-{high}"
-    key_actions(target, spec.source, keys, spec.version, low, high, deletes) \
+    key_actions(target, spec.source, keys, spec.version, low, high, deletes, changes) \
         .write.mode("errorifexists").parquet(actions_path)
-    spark = target.sparkSession
     actions = spark.read.parquet(actions_path)
-    counts = {r["_action"]: int(r["n"]) for r in
-              actions.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()}
+    size = sum((F.octet_length(F.col(k).cast("string")) + 16 for k in keys), F.lit(0))
+    sets = actions.groupBy("_action").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).collect()
+    counts = {r["_action"]: int(r["n"]) for r in sets}
     if not counts:
         return target_location, counts
-    plan = plan_columns(spec.source.schema, spec.target_schema, spec.exclude, spec.not_writable)
-    changes = align_columns(spec.source.where(above(F.col(spec.version), low)
-                                              & at_most(F.col(spec.version), high)),
-                            spec.target_schema, spec.exclude, spec.not_writable)
     merged = merge_by_key_actions(target, changes, actions, counts if deletes else
                                   {k: v for k, v in counts.items() if k != "delete"},
-                                  keys, plan.copied_targets, spec.identity)
+                                  keys, plan.copied_targets, spec.identity,
+                                  key_bytes={r["_action"]: int(r["bytes"]) for r in sets})
     location, _ = write_snapshot(merged, spec.target_root, count=False)
     return location, counts
 
@@ -325,8 +335,7 @@ def sync_table(spec: TableSpec, state: SyncState, deletes: bool = False,
     if row is None:
         state.record(spec.target, use_incremental=True, source_table=spec.source_name)
         row = state.current_row(spec.target)
-    changed = row.get("source_table") is not None and \
-        row["source_table"].strip().lower() != spec.source_name.strip().lower()
+    changed = row.get("source_table") is not None and not same_source(row["source_table"], spec.source_name)
     mode = choose_mode(spec.keys, spec.version, row.get("use_incremental"), row.get("watermark"),
                        spec.key_is_text_moved, source_changed=changed)
     try:

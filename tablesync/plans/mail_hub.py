@@ -13,7 +13,6 @@ back from it; the hub folder itself is only read.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from tablesync.plans import jobs
 from tablesync.session import new_run_folder
 from tablesync.sources import hub_tables as H
 from tablesync.sources.state import DEL_INCR, MERGE, SyncState, utc_now
-from tablesync.sources.tables import read_table
+from tablesync.sources.tables import read_if_present, read_table
 from tablesync.streaming.feed_sync import FeedTarget, run_feed
 
 MAIL_TARGET = "[replica].[dbo].[mail_log]"
@@ -52,8 +51,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet", H.HUB_SCHEMAS.get(name))
 
 
-def _exists(data_dir: str, name: str) -> bool:
-    return os.path.exists(f"{data_dir}/{name}.parquet")
+def _exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return read_if_present(spark, f"{data_dir}/{name}.parquet", H.HUB_SCHEMAS.get(name)) is not None
 
 
 def stored_watermark(spark: SparkSession, data_dir: str, target: str = MAIL_TARGET) -> int | None:
@@ -192,10 +191,10 @@ def replica_lag_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = {r["target_table"]: (r["source_table"], parse_watermark(r["watermark"])) for r in
              control.where(F.col("watermark").isNotNull() & F.col("source_table").isNotNull())
                     .select("target_table", "source_table", "watermark").collect()
-             if _local_source(r["source_table"], data_dir)}
+             if _local_source(spark, r["source_table"], data_dir)}
     parts = []
     for target, (source_name, w) in marks.items():
-        name = _local_source(source_name, data_dir)
+        name = _local_source(spark, source_name, data_dir)
         src = table(spark, data_dir, name)
         version = _catalog_facts(spark, data_dir, source_name)[1]
         if version is None:
@@ -214,12 +213,12 @@ def replica_lag_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.join(pending, "target_table", "left")
 
 
-def _local_source(source_name: str | None, data_dir: str) -> str | None:
+def _local_source(spark: SparkSession, source_name: str | None, data_dir: str) -> str | None:
     """The hub-folder table holding a source, when the source is one of the hub's own."""
     if not source_name:
         return None
     for name in ("mail_log", "registration", "mail_template"):
-        if source_name.lower() == f"[{MAIL_SERVER}].[mailhub].[dbo].[{name}]".lower() and _exists(data_dir, name):
+        if source_name.lower() == f"[{MAIL_SERVER}].[mailhub].[dbo].[{name}]".lower() and _exists(spark, data_dir, name):
             return name
     return None
 
@@ -243,10 +242,10 @@ def _hub_tables_by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFra
     """The hub's data tables under their object names, where present."""
     tables = {}
     for name in ("mail_log", "registration", "mail_template"):
-        if _exists(data_dir, name):
+        if _exists(spark, data_dir, name):
             tables[f"[{MAIL_SERVER}].[mailhub].[dbo].[{name}]"] = table(spark, data_dir, name)
     for source, replica in REPLICA_TABLES.items():
-        if _exists(data_dir, replica):
+        if _exists(spark, data_dir, replica):
             tables[f"[replica].[dbo].[{source}]"] = table(spark, data_dir, replica)
     return tables
 
@@ -294,8 +293,8 @@ def reconcile_mail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     state = SyncState(spark, f"{new_run_folder(spark, 'reconcile')}/state")
     state.seed(control)
     state.append_rows(counted)
-    return state.current().join(counted.select("target_table"), "target_table", "left_semi") \
-        .select("target_table", "source_table", "source_count", "target_count", "last_count_at")
+    return state.current().where("seq > 0").select(  # the rows just stored; the first ones have 0
+        "target_table", "source_table", "source_count", "target_count", "last_count_at")
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,13 +355,16 @@ def orphan_mail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan counts for every trusted declared foreign key whose tables are present."""
-    names = ("mail_log", "mail_log_replica", "mail_feed", "registration", "mail_template", "orders",
-             "customer", "nation", "region", "lineitem", "part", "supplier")
-    tables = {n: (table(spark, data_dir, n) if n in H.HUB_SCHEMAS else
-                  spark.read.parquet(f"{data_dir}/{n}.parquet"))
-              for n in names if _exists(data_dir, n)}
+    return _orphan_counts(spark, data_dir, {})
+
+
+def _orphan_counts(spark: SparkSession, data_dir: str, replicas: dict[str, DataFrame]) -> DataFrame:
+    """Orphan counts per declared key, with replicas in place of the folder's tables of their names."""
     decls = [r.asDict() for r in table(spark, data_dir, "fk_decl").collect()]
-    return integrity.check_foreign_keys(tables, decls)
+    names = {d[side] for d in decls for side in ("child_table", "parent_table") if d["trusted"]}
+    found = {n: replicas[n] if n in replicas else read_if_present(spark, f"{data_dir}/{n}.parquet", H.HUB_SCHEMAS.get(n))
+             for n in sorted(names)}
+    return integrity.check_foreign_keys({n: t for n, t in found.items() if t is not None}, decls)
 
 
 # -- change capture ---------------------------------------------------------------
@@ -470,14 +472,15 @@ def _match_names(names: tuple[str, ...], schema: T.StructType) -> tuple[str, ...
 def _mail_spec(spark, data_dir, state: SyncState, target: str, source_name: str,
                source_table: str, use_catalog: bool = True) -> jobs.TableSpec:
     """The spec of one hub target; fails when its source or target data is missing."""
-    if not _exists(data_dir, source_table):
+    if not _exists(spark, data_dir, source_table):
         raise FileNotFoundError(f"source table {source_name} does not exist")
     row = state.current_row(target)
     location = row.get("location") if row else None
     if location is None:
         raise FileNotFoundError(f"target table {target} does not exist")
     source = table(spark, data_dir, source_table)
-    target_schema = spark.read.parquet(location).schema
+    replica = REPLICA_TABLES.get(source_table, source_table)
+    target_schema = H.HUB_SCHEMAS[replica] if replica in H.HUB_SCHEMAS else spark.read.parquet(location).schema
     keys, version, text_key = _catalog_facts(spark, data_dir, source_name) if use_catalog else ((), None, False)
     keys = _match_names(keys, source.schema)
     version = _match_names((version,), source.schema)[0] if version else None
@@ -537,11 +540,16 @@ def sync_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_mail_log_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliced sync stopped after its first slice, restarted from the saved state, run once more."""
+    """Sliced sync stopped after its first slice, restarted from the saved state, run once more.
+
+    Each run opens the state folder anew, as a restarted process does.
+    """
     state = _seeded_state(spark, data_dir)
     spec = _mail_log_spec(spark, data_dir, state)
     jobs.incremental_sync(spec, state, deletes=True, slice_size=SLICE_SIZE, max_slices=1)
+    state = SyncState(spark, state.folder)
     jobs.incremental_sync(_mail_log_spec(spark, data_dir, state), state, deletes=True, slice_size=SLICE_SIZE)
+    state = SyncState(spark, state.folder)
     final = jobs.incremental_sync(_mail_log_spec(spark, data_dir, state), state, deletes=True,
                                   slice_size=SLICE_SIZE)
     return spark.read.schema(H.MAIL_LOG_REPLICA).parquet(final.location)
@@ -581,7 +589,8 @@ def sync_all_mail_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     state = _seeded_state(spark, data_dir)
     results = jobs.sync_tables([_spec_builder(spark, data_dir, state, t, s) for t, s in targets], state)
     fk_report = f"{state.folder}/foreign_key_check"
-    check_foreign_keys(spark, data_dir).write.mode("errorifexists").parquet(fk_report)
+    replicas = {split_name_text(r.target)["table"]: spark.read.parquet(r.location) for r in results if r.is_ok}
+    _orphan_counts(spark, data_dir, replicas).write.mode("errorifexists").parquet(fk_report)
     rows = [(r.target, r.mode if r.is_ok else None, r.rows_affected if r.is_ok else None, r.is_ok,
              None if r.is_ok else r.message) for r in results]
     return spark.createDataFrame(rows, "target_table string, mode string, rows_affected bigint, "

@@ -7,8 +7,6 @@ under a fresh folder of the shared checkpoint folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,6 +15,7 @@ from tablesync.operators.columns import conform_types, stringify_columns
 from tablesync.plans import jobs
 from tablesync.session import new_run_folder
 from tablesync.sources.state import SyncState
+from tablesync.sources.tables import read_if_present
 from tablesync.streaming.feed_sync import FeedTarget, run_feed
 
 # Declared single-column keys of the shared tables; lineitem's declared key
@@ -62,6 +61,22 @@ def _spec(spark, data_dir, state: SyncState, name: str, keys=()) -> jobs.TableSp
                           keys=tuple(keys))
 
 
+def _listed(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists, readable or not."""
+    return read_if_present(spark, path, T.StructType()) is not None
+
+
+class _SharedTable:
+    """Reads a table when its own sync runs, so an unreadable one fails alone."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, state: SyncState, name: str):
+        self.target, self.source_name = f"[replica].[dbo].[{name}]", f"[dbo].[{name}]"
+        self._inputs = (spark, data_dir, state, name, DECLARED_KEYS.get(name, ()))
+
+    def __call__(self) -> jobs.TableSpec:
+        return _spec(*self._inputs)
+
+
 def _state(spark: SparkSession, purpose: str) -> SyncState:
     return SyncState(spark, f"{new_run_folder(spark, purpose)}/state")
 
@@ -88,13 +103,12 @@ def sync_shared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     mode. One failure does not stop the others.
     """
     state = _state(spark, "shared")
-    present = [n for n in SHARED_TABLES if os.path.exists(f"{data_dir}/{n}.parquet")]
-    specs = [_spec(spark, data_dir, state, n, DECLARED_KEYS.get(n, ())) for n in present]
-    results = jobs.sync_tables(specs, state)
+    present = [n for n in SHARED_TABLES if _listed(spark, f"{data_dir}/{n}.parquet")]
+    results = jobs.sync_tables([_SharedTable(spark, data_dir, state, n) for n in present], state)
     targets = {n: spark.read.parquet(r.location) for n, r in zip(present, results) if r.is_ok}
-    fk_path = f"{data_dir}/fk_decl.parquet"
-    if os.path.exists(fk_path) and targets:
-        decls = [r.asDict() for r in spark.read.parquet(fk_path).collect()]
+    declared = read_if_present(spark, f"{data_dir}/fk_decl.parquet")
+    if declared is not None and targets:
+        decls = [r.asDict() for r in declared.collect()]
         integrity.check_foreign_keys(targets, decls).write.mode("errorifexists") \
             .parquet(f"{state.folder}/foreign_key_check")
     rows = [(n, r.mode, r.rows_affected, r.is_ok) for n, r in zip(present, results)]

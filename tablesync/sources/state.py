@@ -18,8 +18,10 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesync.sources.hub_tables import SYNC_CONTROL, SYNC_LOG
+from tablesync.sources.tables import read_if_present
 
 # Step-log operation codes: clearing a target, loading rows, merging changes,
 # removing rows deleted at the source, and a failure.
@@ -64,8 +66,6 @@ class SyncState:
         self.folder = folder.rstrip("/")
         self.control_path = f"{self.folder}/sync_control"
         self.log_path = f"{self.folder}/sync_log"
-        self._has_control = False
-        self._has_log = False
         self._latest: dict[str, dict] = {}
         self._pending: list[tuple] = []
         self._lock = threading.Lock()
@@ -83,7 +83,6 @@ class SyncState:
         seeded = copy_control.select(*[F.col(c) for c in _CONTROL_FIELDS[:-2]],
                                      F.lit(0).cast("bigint").alias("seq"), loc.alias("location"))
         seeded.write.mode("errorifexists").parquet(f"{self.control_path}/append-{next_seq()}")
-        self._has_control = True
 
     def append_rows(self, rows: DataFrame) -> None:
         """Append many control rows at once (control columns; ``seq`` and
@@ -97,7 +96,6 @@ class SyncState:
                            F.col("_loc").alias("location")))
         out.write.mode("errorifexists").parquet(f"{self.control_path}/append-{seq}")
         with self._lock:
-            self._has_control = True
             self._latest.clear()
 
     def record_failures(self, failures: list[tuple[str, str | None, str]]) -> None:
@@ -117,11 +115,12 @@ class SyncState:
         self.append_rows(rows)
 
     def control(self) -> DataFrame:
-        """Every control row ever appended."""
-        if not self._has_control:
-            return self.spark.createDataFrame([], SYNC_CONTROL)
-        return self.spark.read.schema(SYNC_CONTROL).option("recursiveFileLookup", "true") \
-            .parquet(self.control_path)
+        """Every control row ever appended, by this process or an earlier one."""
+        return self._saved(self.control_path, SYNC_CONTROL)
+
+    def _saved(self, path: str, schema: T.StructType) -> DataFrame:
+        rows = read_if_present(self.spark, path, schema, recursive=True)
+        return self.spark.createDataFrame([], schema) if rows is None else rows
 
     def current(self) -> DataFrame:
         """The latest control row per target, as a grouped ``max_by`` on ``seq``."""
@@ -156,7 +155,6 @@ class SyncState:
         self.spark.createDataFrame([tuple(row[c] for c in _CONTROL_FIELDS)], SYNC_CONTROL) \
             .coalesce(1).write.mode("errorifexists").parquet(f"{self.control_path}/append-{row['seq']}")
         with self._lock:
-            self._has_control = True
             self._latest[target] = dict(row)
         return row
 
@@ -192,7 +190,6 @@ class SyncState:
                            F.col("operation").cast("string"), F.col("rows_affected").cast("bigint"),
                            F.col("message").cast("string"))
         out.write.mode("errorifexists").parquet(f"{self.log_path}/append-{base}")
-        self._has_log = True
 
     def flush(self) -> None:
         """Write the buffered log steps as one append."""
@@ -202,10 +199,8 @@ class SyncState:
             return
         self.spark.createDataFrame(rows, SYNC_LOG).coalesce(1).write.mode("errorifexists") \
             .parquet(f"{self.log_path}/append-{rows[0][0]}")
-        self._has_log = True
 
     def log_table(self) -> DataFrame:
+        """Every step ever logged, by this process or an earlier one."""
         self.flush()
-        if not self._has_log:
-            return self.spark.createDataFrame([], SYNC_LOG)
-        return self.spark.read.schema(SYNC_LOG).option("recursiveFileLookup", "true").parquet(self.log_path)
+        return self._saved(self.log_path, SYNC_LOG)

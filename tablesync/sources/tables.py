@@ -11,11 +11,27 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                    recursive: bool = False) -> DataFrame | None:
+    """A Parquet table, or None if its path does not exist.
+
+    Spark itself looks the path up, so this holds for any storage that it can read.
+    """
+    try:
+        reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+        return (reader.schema(schema) if schema is not None else reader).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table, with a declared schema when one is given.
 

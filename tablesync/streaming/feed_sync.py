@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.functions.versions import BIGINT_MAX, above
 from tablesync.operators.incremental import latest_per_key, matched_keys, propagate_deletes
 from tablesync.sources.state import next_seq
 
@@ -95,7 +96,7 @@ class FeedTarget:
             return spark.createDataFrame([], self.stored_schema)
         if location == self.initial_location and self.applied_col not in self.schema.fieldNames():
             return (spark.read.schema(self.schema).parquet(location)
-                         .withColumn(self.applied_col, F.lit(self.floor).cast("bigint")))
+                         .withColumn(self.applied_col, F.lit(None if self.floor is None else min(self.floor, BIGINT_MAX)).cast("bigint")))
         return spark.read.schema(self.stored_schema).parquet(location)
 
     def published(self, spark: SparkSession) -> DataFrame:
@@ -109,7 +110,7 @@ class FeedTarget:
         keys = list(self.keys)
         rows = batch.select(*dict.fromkeys([*keys, *self.copied, self.version]))
         if self.floor is not None:
-            rows = rows.where(F.col(self.version) > F.lit(self.floor))
+            rows = rows.where(above(F.col(self.version), self.floor))
         winners = latest_per_key(rows, keys, self.version)
         top = rows.agg(F.max(self.version)).collect()[0][0] if self.on_commit else None
         current = self.current(spark)

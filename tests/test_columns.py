@@ -55,3 +55,10 @@ def test_stringified_floats_parse_back_exactly(spark):
     original = {r["id"]: r["v"] for r in df.collect()}
     parsed = np.array(json.loads(out[1]), dtype=np.float32)
     assert list(parsed) == list(np.array(original[1], dtype=np.float32))
+
+
+def test_text_becomes_a_decimal_with_all_its_digits(spark):
+    from tablesync.operators.columns import conform_types
+    rows = spark.createDataFrame([("12345678901234567.89",), ("0.125",), ("-0.125",), (None,)], "v string")
+    got = [None if r.v is None else str(r.v) for r in conform_types(rows, {"v": "decimal(19,2)"}).collect()]
+    assert got == ["12345678901234567.89", "0.13", "-0.13", None]

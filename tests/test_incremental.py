@@ -124,3 +124,13 @@ def test_value_diff_sees_null_positions_and_compares_numbers_by_value(spark):
                                     "k bigint, a string, b string, n bigint")
     got = sorted(tuple(r) for r in value_diff(source, replica, "k", ["a", "b", "n"]).collect())
     assert got == [(1, "a"), (1, "b"), (3, "a"), (3, "n")]
+
+
+def test_updated_row_without_a_change_row_stays(spark):
+    from tablesync.operators.incremental import merge_by_key_actions
+    target = spark.createDataFrame([(1, "a", 1, "kept"), (2, "b", 2, "kept")], TARGET)
+    changes = spark.createDataFrame([(1, "A", 9)], "k bigint, a string, b int")
+    actions = spark.createDataFrame([(1, "update"), (2, "update")], "k bigint, _action string")
+    for limit in (0, 1 << 30):
+        got = merge_by_key_actions(target, changes, actions, {"update": 2}, ["k"], ["k", "a", "b"], broadcast_limit=limit)
+        assert sorted(tuple(r) for r in got.collect()) == [(1, "A", 9, "kept"), (2, "b", 2, "kept")]

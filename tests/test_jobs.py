@@ -154,7 +154,7 @@ def test_changed_source_forces_a_full_load(spark, scratch):
     moved = spec(spark, scratch, src)
     moved.source_name = "[other].[db].[dbo].[t]"
     assert jobs.sync_table(moved, state).mode == jobs.BATCH
-    assert jobs.sync_table(moved, state).mode == jobs.INCREMENTAL
+    assert jobs.sync_table(moved, SyncState(spark, state.folder)).mode == jobs.INCREMENTAL
 
 
 def test_excluding_a_key_is_an_error(spark, scratch):
@@ -210,3 +210,32 @@ def test_several_null_source_keys_are_reported_as_null(spark, scratch):
     nulls = spark.createDataFrame([(None, "x", 5), (None, "y", 6)], "id bigint, v string, ver bigint")
     result = jobs.sync_table(spec(spark, scratch, nulls), state)
     assert not result.is_ok and "NULL source key" in result.message
+
+
+def test_failed_reload_from_a_new_source_is_repeated_in_full(spark, scratch, monkeypatch):
+    state = SyncState(spark, f"{scratch}/state")
+    old = spark.createDataFrame([(1, "old", 9)], "id bigint, v string, ver bigint")
+    first = spec(spark, scratch, old)
+    jobs.sync_table(first, state)
+    moved = spec(spark, scratch, spark.createDataFrame([(2, "new", 3)], old.schema))
+    moved.source_name = "[other].[db].[dbo].[t]"
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "write_snapshot", lambda *a, **k: 1 / 0)
+        assert not jobs.sync_table(moved, state).is_ok
+    again = jobs.sync_table(moved, SyncState(spark, state.folder))
+    assert again.mode == jobs.BATCH and again.new_watermark == format_watermark(3)
+    assert [tuple(r) for r in spark.read.parquet(again.location).collect()] == [(2, "new")]
+    moved.source_name = "OTHER.db.[dbo].t"
+    assert jobs.sync_table(moved, SyncState(spark, state.folder)).mode == jobs.INCREMENTAL
+
+
+def test_restarted_process_resumes_from_saved_state(spark, scratch):
+    source = spark.createDataFrame([(i, "a", i) for i in range(1, 4)], "id bigint, v string, ver bigint")
+    folder = f"{scratch}/state"
+    jobs.sync_table(spec(spark, scratch, source), SyncState(spark, folder))
+    changed = source.union(spark.createDataFrame([(i, "b", i) for i in range(4, 10)], source.schema))
+    stopped = jobs.incremental_sync(spec(spark, scratch, changed), SyncState(spark, folder), slice_size=2, max_slices=1)
+    assert not stopped.is_ok and stopped.new_watermark == format_watermark(5)
+    done = jobs.incremental_sync(spec(spark, scratch, changed), SyncState(spark, folder), slice_size=2)
+    assert spark.read.parquet(done.location).count() == 9
+    assert SyncState(spark, folder).log_table().where("operation = 'Merge'").count() == 3

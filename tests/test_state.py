@@ -23,7 +23,6 @@ def test_latest_row_per_target_wins(spark, scratch):
     assert state.current_row("a")["location"] == "/data/a"
     state.record("a", watermark="0x02", is_ok=False, message="boom")
     fresh = SyncState(spark, state.folder)
-    fresh._has_control = True
     row = fresh.current_row("a")
     assert (row["watermark"], row["is_ok"], row["message"], row["location"]) == ("0x02", False, "boom", "/data/a")
     current = {r["target_table"]: r for r in fresh.current().collect()}
