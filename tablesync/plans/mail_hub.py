@@ -668,8 +668,13 @@ def stream_sync_replica_from_feed(spark: SparkSession, data_dir: str) -> DataFra
         state.record(MAIL_TARGET, watermark=format_watermark(mark), location=location, is_ok=True,
                      message=None, last_copy_at=utc_now())
 
+    def stands() -> tuple[str, int | None]:
+        row = SyncState(spark, state.folder).current_row(MAIL_TARGET)
+        return row["location"], parse_watermark(row["watermark"])
+
     target = FeedTarget(root=f"{run}/target", schema=H.MAIL_LOG_REPLICA, keys=("log_id",),
                         version="row_version", copied=COPIED_MAIL_COLUMNS, applied_col="_applied_version",
-                        floor=w, initial_location=f"{data_dir}/mail_log_replica.parquet", on_commit=publish)
+                        floor=w, initial_location=f"{data_dir}/mail_log_replica.parquet", on_commit=publish,
+                        replica_state=stands)
     run_feed(spark, feed_path(data_dir), H.MAIL_FEED, target, f"{run}/checkpoint")
     return target.published(spark)

@@ -53,7 +53,9 @@ class FeedTarget:
     ``floor``). ``on_commit(epoch, location, top_version)`` runs after each
     batch's snapshot is written and committed, with the highest version the
     batch applied (None when it applied nothing) -- the place to advance a
-    stored watermark.
+    stored watermark. ``replica_state()`` returns the location and watermark
+    that are current for everyone who writes the replica; each batch starts
+    there, so rows that a sync merged between two batches stay.
     """
 
     root: str
@@ -67,6 +69,7 @@ class FeedTarget:
     batches: list = field(default_factory=list)
     prepared: bool = field(default=False, repr=False)
     on_commit: Callable[[int, str, int | None], None] | None = field(default=None, repr=False)
+    replica_state: Callable[[], tuple[str, int | None]] | None = field(default=None, repr=False)
 
     def prepare(self, spark: SparkSession) -> None:
         """Create the (empty) commit list, once."""
@@ -103,11 +106,24 @@ class FeedTarget:
         """The published target in its own schema."""
         return self.current(spark).select(*self.schema.fieldNames())
 
+    def _join_replica(self, spark: SparkSession) -> None:
+        """Continue from a snapshot that another job has published since the last batch.
+
+        Its rows count as applied up to the watermark stored with it.
+        """
+        if self.replica_state is None:
+            return
+        location, watermark = self.replica_state()
+        if location != self.current_location(spark):
+            self.initial_location, self.floor = location, watermark
+            self._commit(spark, self.batches[-1] if self.batches else -1, location)
+
     # -- the micro-batch step --------------------------------------------
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """The ``foreachBatch`` step: merge one micro-batch and publish the new snapshot."""
         spark = batch.sparkSession
         keys = list(self.keys)
+        self._join_replica(spark)
         rows = batch.select(*dict.fromkeys([*keys, *self.copied, self.version]))
         if self.floor is not None:
             rows = rows.where(above(F.col(self.version), self.floor))

@@ -68,3 +68,36 @@ def test_stream_in_groups_equals_batch_latest(spark, rows, groups):
         run_feed(spark, f"{scratch}/landing", SCHEMA, t, f"{scratch}/cp")
     want = sorted(tuple(r) for r in latest_per_key(spark.createDataFrame(rows, SCHEMA), ["k"], "ver").collect())
     assert sorted(tuple(r) for r in t.published(spark).collect()) == want
+
+
+def test_rows_merged_by_a_sync_between_batches_stay(spark, scratch):
+    from tablesync.functions.versions import format_watermark, parse_watermark
+    from tablesync.plans import jobs
+    from tablesync.sources.state import SyncState
+    columns = "id bigint, v string, ver bigint"
+    target_schema = spark.createDataFrame([], "id bigint, v string").schema
+    state = SyncState(spark, f"{scratch}/state")
+    name = "[replica].[dbo].[t]"
+
+    def sync(rows):
+        return jobs.sync_table(jobs.TableSpec(
+            target=name, source_name="[s].[d].[dbo].[t]", source=spark.createDataFrame(rows, columns),
+            target_schema=target_schema, target_root=f"{scratch}/data", keys=("id",), version="ver",
+            not_writable=("ver",)), state)
+
+    def stands():
+        row = state.current_row(name)
+        return row["location"], parse_watermark(row["watermark"])
+
+    def publish(epoch, location, top):
+        mark = max(x for x in (top, stands()[1]) if x is not None)
+        state.record(name, location=location, watermark=format_watermark(mark), is_ok=True)
+
+    sync([(1, "a", 1)])
+    feed = FeedTarget(root=f"{scratch}/feed", schema=target_schema, keys=("id",), version="ver", copied=("id", "v"),
+                      applied_col="_applied", floor=1, initial_location=stands()[0], on_commit=publish, replica_state=stands)
+    feed.apply_batch(spark.createDataFrame([(2, "b", 2)], columns), 0)
+    sync([(1, "a", 1), (2, "b", 2), (3, "c", 3)])
+    feed.apply_batch(spark.createDataFrame([(2, "late", 1), (4, "d", 4)], columns), 1)
+    assert sorted(tuple(r) for r in feed.published(spark).collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    assert feed.published(spark).columns == ["id", "v"] and stands()[1] == 4
