@@ -253,12 +253,11 @@ def _hub_tables_by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFra
 def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, staleness and schema findings, one row each; nothing when healthy.
 
-    Counts are judged as stored in the control rows; run
-    :func:`reconcile_mail_counts` (or ``reconcile.reconcile_counts``) first to
-    refresh them from the tables.
+    The mail server's pairs are counted first and their counts stored, so the
+    findings rest on fresh counts; other pairs are judged by their stored ones.
     """
     control, catalog, ignore = _drift_inputs(spark, data_dir)
-    return reconcile.alert_report(control, drift.schema_drift(control, catalog, ignore), REPORT_TIME)
+    return reconcile.alert_report(_counted_state(spark, data_dir).current(), drift.schema_drift(control, catalog, ignore), REPORT_TIME)
 
 
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,14 +284,20 @@ def retry_failed_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- counts and reconciliation -----------------------------------------------
 
-def reconcile_mail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count source and target rows of the mail server's pairs and store them."""
+def _counted_state(spark: SparkSession, data_dir: str) -> SyncState:
+    """The hub's control rows, with the mail server's pairs counted and stored anew."""
     control = table(spark, data_dir, "copy_control")
     counted = reconcile.reconcile_counts(control, _hub_tables_by_name(spark, data_dir), REPORT_TIME,
                                          source_server=MAIL_SERVER)
     state = SyncState(spark, f"{new_run_folder(spark, 'reconcile')}/state")
     state.seed(control)
     state.append_rows(counted)
+    return state
+
+
+def reconcile_mail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count source and target rows of the mail server's pairs and store them."""
+    state = _counted_state(spark, data_dir)
     return state.current().where("seq > 0").select(  # the rows just stored; the first ones have 0
         "target_table", "source_table", "source_count", "target_count", "last_count_at")
 

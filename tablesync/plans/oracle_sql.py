@@ -371,19 +371,6 @@ SELECT database_pair,
 FROM ({DRIFT_UNACCEPTED}) GROUP BY 1
 """
 
-ALERT_DIGEST_SUBJECTS = f"""
-WITH counts AS (SELECT 'counts' AS section, target_table AS subject FROM ({CONTROL_COUNT_DRIFT})),
-stale AS (SELECT 'stale' AS section, date_name AS subject FROM ({CONTROL_STALE_DATES})),
-sch AS (SELECT 'schema' AS section,
-               database_pair || ' ' || CASE WHEN target_table IS NULL THEN concat_ws('.', source_table, source_col)
-                                            ELSE concat_ws('.', target_table, target_col) END AS subject
-        FROM ({DRIFT_UNACCEPTED})),
-r AS (SELECT * FROM counts UNION ALL SELECT * FROM stale UNION ALL SELECT * FROM sch)
-SELECT section, count(*) AS findings, string_agg(subject, '; ' ORDER BY subject) AS digest
-FROM r GROUP BY 1
-"""
-
-
 def _control_table_columns(which: str) -> str:
     """Catalog columns of the source (s) or target (t) table of each control row."""
     srv = "source_server" if which == "s" else "target_server"
@@ -459,6 +446,26 @@ SELECT target_table, source_table,
 FROM n
 """
 
+# Alerts are judged on counts taken first.
+ALERT_DIGEST_SUBJECTS = f"""
+WITH fresh AS ({RECONCILED_MAIL_COUNTS}),
+counted_control AS (
+    SELECT c.target_table, c.last_copy_at,
+           CASE WHEN f.target_table IS NULL THEN c.source_count ELSE f.source_count END AS source_count,
+           CASE WHEN f.target_table IS NULL THEN c.target_count ELSE f.target_count END AS target_count,
+           coalesce(f.last_count_at, c.last_count_at) AS last_count_at
+    FROM copy_control c LEFT JOIN fresh f ON c.target_table = f.target_table),
+counts AS (SELECT 'counts' AS section, target_table AS subject FROM ({CONTROL_COUNT_DRIFT.replace('copy_control', 'counted_control')})),
+stale AS (SELECT 'stale' AS section, date_name AS subject FROM ({CONTROL_STALE_DATES.replace('copy_control', 'counted_control')})),
+sch AS (SELECT 'schema' AS section,
+               database_pair || ' ' || CASE WHEN target_table IS NULL THEN concat_ws('.', source_table, source_col)
+                                            ELSE concat_ws('.', target_table, target_col) END AS subject
+        FROM ({DRIFT_UNACCEPTED})),
+r AS (SELECT * FROM counts UNION ALL SELECT * FROM stale UNION ALL SELECT * FROM sch)
+SELECT section, count(*) AS findings, string_agg(subject, '; ' ORDER BY subject) AS digest
+FROM r GROUP BY 1
+"""
+
 SYNC_ALL_MAIL_TARGETS = f"""
 SELECT target_table,
        CASE WHEN target_table = '{MAIL_TARGET}' THEN 'INCREMENTAL' END AS mode,

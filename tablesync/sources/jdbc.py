@@ -2,8 +2,9 @@
 
 Spark's JDBC writer has no upsert, so a relational target is replaced as a
 whole. ``truncate`` keeps the existing table (its definition, grants and
-indexes) and removes its rows in the same statement batch as the load, instead
-of dropping and re-creating it.
+indexes) instead of dropping and re-creating it. Its rows are removed first and
+the new ones inserted in transactions of their own, so a load that fails leaves
+a partial table: run it again.
 """
 
 from __future__ import annotations
