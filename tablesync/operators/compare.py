@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.operators.ranking import running_max_before
@@ -25,6 +25,37 @@ def key_diff(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
         key, F.when(F.col("_s") == 1, F.lit("source_only")).otherwise(F.lit("replica_only")).alias("side"))
 
 
+def fingerprint(cols: list[Column]) -> Column:
+    """96 bits for a row's values: two hashes over the values and their NULL markers."""
+    parts = [part for c in cols for part in (c.isNull(), c)]
+    return F.struct(F.xxhash64(*parts).alias("x"), F.hash(*parts).alias("m"))
+
+
+def repair_actions(target: DataFrame, source: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """What each key of ``target`` needs to agree with ``source``: ``(keys..., _action)``.
+
+    'delete' for keys that the source lacks, 'insert' for keys that the target lacks and
+    'update' where any of ``columns`` differs; keys that agree are left out. Both sides have
+    the same column types. Each row is reduced to its key and a fingerprint before the one
+    shuffle. A NULL or repeated key on either side fails the job.
+    """
+    def side(df: DataFrame, own: str, other: str) -> DataFrame:
+        values = fingerprint([F.col(c) for c in columns]) if columns else F.struct(F.lit(0).alias("x"))
+        return df.select(*keys, F.lit(1).alias(own), F.lit(0).alias(other), values.alias("_print"))
+
+    both = side(target, "_t", "_s").unionByName(side(source, "_s", "_t"))
+    per_key = both.groupBy(*keys).agg(F.sum("_t").alias("_t"), F.sum("_s").alias("_s"),
+                                      F.min("_print").alias("_low"), F.max("_print").alias("_high"))
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    action = (F.when(null_key, F.raise_error(F.lit("NULL key")))
+               .when((F.col("_t") > 1) | (F.col("_s") > 1), F.raise_error(F.concat(
+                   F.lit("repeated key: "), F.concat_ws(",", *[F.col(k).cast("string") for k in keys]))))
+               .when(F.col("_s") == 0, F.lit("delete"))
+               .when(F.col("_t") == 0, F.lit("insert"))
+               .when(F.col("_low") != F.col("_high"), F.lit("update")))
+    return per_key.select(*keys, action.alias("_action")).where(F.col("_action").isNotNull())
+
+
 def value_diff(source: DataFrame, replica: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """``(key, column_name)`` for every copied column whose values differ.
 
@@ -45,12 +76,6 @@ def value_diff(source: DataFrame, replica: DataFrame, key: str, columns: list[st
     s_cols = [F.col(c).cast(rtypes[c.lower()]).alias(c) for c in columns]
     r_cols = [F.col(c).alias(c) for c in columns]
 
-    def fingerprint(cols):
-        parts = []
-        for c in cols:
-            parts += [c.isNull(), c]
-        return F.struct(F.xxhash64(*parts).alias("x"), F.hash(*parts).alias("m"))
-
     s_fp = source.select(F.col(key), fingerprint(s_cols).alias("_s_fp"))
     r_fp = replica.select(F.col(key), fingerprint(r_cols).alias("_r_fp"))
     differing = s_fp.join(r_fp, key, "inner").where(F.col("_s_fp") != F.col("_r_fp")).select(key)

@@ -80,8 +80,8 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str],
     On a key match every copied column other than the key and identity
     columns takes the change's value, NULLs included, whether or not it
     differs. Unmatched changes are inserted with their own key and identity
-    values, and target-only columns NULL. Target rows without a change stay
-    as they are. ``changes`` must already have the target's column names and
+    values; other columns take what ``changes`` holds for them (a default),
+    or NULL. Target rows without a change stay as they are. ``changes`` must already have the target's column names and
     types for the copied columns and hold at most one row per key.
 
     Plan: target LEFT JOIN changes (update in place) UNION ALL the changes
@@ -112,17 +112,19 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str],
         inserts = changes.join(insert_keys.select(*keys), on=keys, how="left_semi")
     else:
         inserts = changes.join(matched_keys(target, changes, keys), on=keys, how="left_anti")
-    insert_cols = []
-    for fld in target.schema.fields:
-        if fld.name.lower() in copied_set:
-            insert_cols.append(_c(fld.name).cast(fld.dataType).alias(fld.name))
-        else:
-            insert_cols.append(F.lit(None).cast(fld.dataType).alias(fld.name))
+    insert_cols = _insert_columns(target, changes)
     if with_action:
         insert_cols.append(F.lit("inserted").alias(ACTION))
     return updated.unionByName(inserts.select(*insert_cols))
 
 
+def _insert_columns(target: DataFrame, changes: DataFrame) -> list[Column]:
+    """A changed row as a new target row: columns that ``changes`` lacks are NULL."""
+    held = {c.lower() for c in changes.columns}
+    return [(_c(f.name) if f.name.lower() in held else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in target.schema.fields]
+
+
 def matched_keys(target: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """The keys of ``changes`` that ``target`` holds.
 
@@ -185,7 +187,7 @@ def merge_by_key_actions(target: DataFrame, changes: DataFrame, actions: DataFra
     if counts.get("delete"):
         kept = kept.join(key_set("delete"), keys, "left_anti")
     inserts = key_set("insert")
-    new_rows = _as_inserts(kept, changes, inserts, keys, copied)
+    new_rows = changes.join(inserts, keys, "left_semi").select(*_insert_columns(target, changes))
     if not counts.get("update"):
         return kept.unionByName(new_rows)
     if not fits("update"):
@@ -208,12 +210,3 @@ def _updated(touched: DataFrame, changes: DataFrame, keys: list[str], copied: li
                             .otherwise(touched[f"`{f.name}`"])
                             if f.name.lower() in copied_set and f.name.lower() not in protected
                             else touched[f"`{f.name}`"]).alias(f.name) for f in touched.schema.fields])
-
-
-def _as_inserts(target: DataFrame, changes: DataFrame, insert_keys: DataFrame, keys: list[str],
-                copied: list[str] | tuple[str, ...]) -> DataFrame:
-    """Changed rows whose key is new, shaped to the target (other columns NULL)."""
-    copied_set = {c.lower() for c in copied}
-    rows = changes.join(insert_keys, keys, "left_semi")
-    return rows.select(*[(_c(f.name).cast(f.dataType) if f.name.lower() in copied_set
-                          else F.lit(None).cast(f.dataType)).alias(f.name) for f in target.schema.fields])

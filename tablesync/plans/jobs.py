@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from tablesync.functions.names import split_name_text
 from tablesync.functions.versions import above, at_most, format_watermark, parse_watermark
 from tablesync.operators.columns import align_columns, plan_columns
+from tablesync.operators.compare import repair_actions
 from tablesync.operators.incremental import merge_by_key_actions, propagate_deletes, upsert
 from tablesync.operators.ranking import range_partitions, rank_ranges, version_slices
 from tablesync.session import new_run_folder
@@ -37,13 +38,15 @@ SIMPLE, BATCH, INCREMENTAL = "SIMPLE", "BATCH", "INCREMENTAL"
 IN_PROGRESS = "In Progress"
 
 
-
 @dataclass
 class TableSpec:
     """One replicated table: where its source and target are and how they are keyed.
 
     ``target_schema`` is authoritative: the copy converts to it. ``target_root``
-    is the folder under which new snapshots of the target are written.
+    is the folder under which new snapshots of the target are written. New rows
+    take ``defaults`` (values or expressions) in columns the source does not fill;
+    existing rows never do. ``computed`` maps target columns to SQL expressions
+    over the row's other columns; they are never copied and always follow the row.
     """
 
     target: str
@@ -57,6 +60,12 @@ class TableSpec:
     not_writable: tuple[str, ...] = ()
     exclude: tuple[str, ...] = ()
     key_is_text_moved: bool = False
+    defaults: dict[str, object] = field(default_factory=dict)
+    computed: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def never_copied(self) -> tuple[str, ...]:
+        return (*self.not_writable, *self.computed)
 
 
 @dataclass
@@ -95,8 +104,14 @@ def validate(spec: TableSpec) -> None:
         raise ValueError(f"key column(s) {clash} cannot be excluded from a keyed copy of {spec.target}")
 
 
-def _aligned(spec: TableSpec) -> DataFrame:
-    return align_columns(spec.source, spec.target_schema, spec.exclude, spec.not_writable)
+def _aligned(spec: TableSpec, source: DataFrame) -> DataFrame:
+    """Source rows as new target rows, with defaults and computed columns."""
+    return _computed(spec, align_columns(source, spec.target_schema, spec.exclude, spec.never_copied, spec.defaults))
+
+
+def _computed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.expr(text).cast(spec.target_schema[name].dataType)
+                             for name, text in spec.computed.items()}) if spec.computed else rows
 
 
 def _observed_source(spec: TableSpec) -> tuple[DataFrame, Observation]:
@@ -144,8 +159,7 @@ def full_refresh(spec: TableSpec, state: SyncState) -> SyncResult:
     state.record(spec.target, is_ok=None, message=IN_PROGRESS)
     state.log(spec.source_name, spec.target, TRUNCATE)
     source, obs = _observed_source(spec)
-    aligned = align_columns(source, spec.target_schema, spec.exclude, spec.not_writable)
-    location, _ = write_snapshot(aligned, spec.target_root, count=False)
+    location, _ = write_snapshot(_aligned(spec, source), spec.target_root, count=False)
     rows = int(obs.get["rows"])
     state.log(spec.source_name, spec.target, INSERT, rows)
     mark = format_watermark(high) if high is not None else None
@@ -175,7 +189,7 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
     high = _high_mark(spec)
     state.record(spec.target, is_ok=None, message=IN_PROGRESS)
     state.log(spec.source_name, spec.target, TRUNCATE)
-    aligned = _aligned(spec)
+    aligned = _aligned(spec, spec.source)
     n = range_partitions(spec.source, rows_per_partition)
     laid_out = aligned.repartitionByRange(n, F.col(key)).sortWithinPartitions(F.col(key))
     location, rows = write_snapshot(laid_out, spec.target_root)
@@ -234,29 +248,37 @@ def _merge_once(spec: TableSpec, target: DataFrame, target_location: str, low: i
 
     The changed rows are written first, and both the key actions and the merge
     use that copy, so a source that changes meanwhile cannot part them. When no
-    key needs deleting, inserting or updating, the current snapshot stays published.
+    key needs deleting, inserting or updating, the current snapshot stays published,
+    unless it was written before a computed column was declared.
     """
     keys = list(spec.keys)
     spark = target.sparkSession
-    plan = plan_columns(spec.source.schema, spec.target_schema, spec.exclude, spec.not_writable)
     changes_path = f"{work}/changes-{low}-{high}"
-    align_columns(spec.source.where(above(F.col(spec.version), low) & at_most(F.col(spec.version), high)),
-                  spec.target_schema, spec.exclude, spec.not_writable).write.mode("errorifexists").parquet(changes_path)
+    _aligned(spec, spec.source.where(above(F.col(spec.version), low) & at_most(F.col(spec.version), high))) \
+        .write.mode("errorifexists").parquet(changes_path)
     changes = spark.read.parquet(changes_path)
     actions_path = f"{work}/key_actions-{low}-{high}"
     key_actions(target, spec.source, keys, spec.version, low, high, deletes, changes) \
         .write.mode("errorifexists").parquet(actions_path)
-    actions = spark.read.parquet(actions_path)
+    return _apply_actions(spec, target, target_location, changes, spark.read.parquet(actions_path), deletes)
+
+
+def _apply_actions(spec: TableSpec, target: DataFrame, target_location: str, changes: DataFrame,
+                   actions: DataFrame, deletes: bool) -> tuple[str, dict[str, int]]:
+    """Write the target with each key's action applied; returns the snapshot and the keys per action."""
+    keys = list(spec.keys)
+    copied = plan_columns(spec.source.schema, spec.target_schema, spec.exclude, spec.never_copied).copied_targets
     size = sum((F.octet_length(F.col(k).cast("string")) + 16 for k in keys), F.lit(0))
     sets = actions.groupBy("_action").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).collect()
     counts = {r["_action"]: int(r["n"]) for r in sets}
-    if not counts:
+    stored = {c.lower() for c in target.sparkSession.read.parquet(target_location).columns} if spec.computed else set()
+    if not counts and all(name.lower() in stored for name in spec.computed):
         return target_location, counts
     merged = merge_by_key_actions(target, changes, actions, counts if deletes else
                                   {k: v for k, v in counts.items() if k != "delete"},
-                                  keys, plan.copied_targets, spec.identity,
+                                  keys, copied, spec.identity,
                                   key_bytes={r["_action"]: int(r["bytes"]) for r in sets})
-    location, _ = write_snapshot(merged, spec.target_root, count=False)
+    location, _ = write_snapshot(_computed(spec, merged), spec.target_root, count=False)
     return location, counts
 
 
@@ -324,6 +346,36 @@ def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
                       final.get("watermark"), target_location)
 
 
+def repair_table(spec: TableSpec, state: SyncState) -> tuple[SyncResult, DataFrame]:
+    """Make a replica agree with its source again, whatever the rows' versions.
+
+    All keys and copied values of both sides are compared, so local edits and lost
+    rows are found that lie below the watermark. Only keys and fingerprints are
+    shuffled for that; rows that differ are then merged as in an incremental sync.
+    The watermark stays. Also returns the repaired keys with their actions:
+    'delete', 'insert' or 'update'.
+    """
+    validate(spec)
+    spark = spec.source.sparkSession
+    row = state.current_row(spec.target)
+    target = spark.read.schema(spec.target_schema).parquet(row["location"])
+    work, keys = new_run_folder(spark, "repair"), list(spec.keys)
+    plan = plan_columns(spec.source.schema, spec.target_schema, spec.exclude, spec.never_copied)
+    rows = _aligned(spec, spec.source)
+    repair_actions(target, rows, keys, [c for c in plan.copied_targets if c not in keys]) \
+        .write.mode("errorifexists").parquet(f"{work}/key_actions")
+    actions = spark.read.parquet(f"{work}/key_actions")
+    rows.join(actions, keys, "left_semi").write.mode("errorifexists").parquet(f"{work}/changes")
+    location, counts = _apply_actions(spec, target, row["location"], spark.read.parquet(f"{work}/changes"),
+                                      actions, deletes=True)
+    removed, inserted, corrected = (counts.get(a, 0) for a in ("delete", "insert", "update"))
+    state.log_many([(spec.source_name, spec.target, DEL_INCR, removed, None),
+                    (spec.source_name, spec.target, INSERT, inserted, None),
+                    (spec.source_name, spec.target, MERGE, corrected, None)])
+    state.record(spec.target, last_copy_at=utc_now(), is_ok=True, message=None, location=location)
+    return SyncResult(spec.target, None, True, inserted + corrected, removed, row.get("watermark"), location), actions
+
+
 def sync_table(spec: TableSpec, state: SyncState, deletes: bool = False,
                batch_size: int = 200_000, slice_size: int | None = None) -> SyncResult:
     """The main entry point for one target: choose the mode, run it, record the outcome.
@@ -335,7 +387,7 @@ def sync_table(spec: TableSpec, state: SyncState, deletes: bool = False,
     if row is None:
         state.record(spec.target, use_incremental=True, source_table=spec.source_name)
         row = state.current_row(spec.target)
-    changed = row.get("source_table") is not None and not same_source(row["source_table"], spec.source_name)
+    changed = not same_source(row.get("source_table"), spec.source_name)
     mode = choose_mode(spec.keys, spec.version, row.get("use_incremental"), row.get("watermark"),
                        spec.key_is_text_moved, source_changed=changed)
     try:

@@ -527,3 +527,32 @@ FROM copy_control
 WHERE source_table IS NOT NULL
   AND (last_copy_at IS NULL OR last_copy_at < TIMESTAMP '2026-12-30 00:00:00')
 """
+
+# The synced replica with its own defaults on new rows, and two computed columns on all.
+MAIL_LOG_SYNC_WITH_DEFAULTS = f"""
+WITH s AS ({MAIL_LOG_INCREMENTAL_SYNC}),
+d AS (SELECT s.* REPLACE (CASE WHEN r.log_id IS NULL THEN 'new' ELSE s.local_note END AS local_note,
+                          CASE WHEN r.log_id IS NULL THEN TIMESTAMP '2027-01-01' ELSE s.copied_at END AS copied_at)
+      FROM s LEFT JOIN mail_log_replica r ON s.log_id = r.log_id)
+SELECT *, CAST(sent_at AS DATE) AS sent_on, delivery_status || ': ' || local_note AS status_note FROM d
+"""
+
+# The replica brought in line with its source, and what happened to each row.
+MAIL_REPLICA_REPAIRED = f"""
+SELECT m.log_id, CAST(m.template_id AS BIGINT), {', '.join(f'm.{c}' for c in _COPIED[1:])}, r.local_note, r.copied_at,
+       CASE WHEN r.log_id IS NULL THEN 'inserted'
+            WHEN {' OR '.join(f'm.{c} IS DISTINCT FROM r.{c}' for c in _COPIED)} THEN 'corrected'
+            ELSE 'untouched' END AS action
+FROM mail_log m LEFT JOIN mail_log_replica r ON m.log_id = r.log_id
+"""
+
+MAIL_FEED_HISTORY = """
+WITH v AS (SELECT DISTINCT ON (log_id, row_version) * FROM mail_feed),
+n AS (SELECT *, lead(row_version) OVER (PARTITION BY log_id ORDER BY row_version) AS next_version FROM v)
+SELECT log_id, row_version, next_version,
+       CASE WHEN next_version IS NOT NULL THEN 'superseded'
+            WHEN log_id IN (SELECT log_id FROM mail_log) THEN 'current' ELSE 'deleted' END AS state,
+       template_id, registration_id, country_code, sender_address, recipient_address, subject, sent_at,
+       delivery_status, workflow_id, captured_at
+FROM n
+"""

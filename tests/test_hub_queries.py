@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablesync.plans import mail_hub, star_tables
+from tablesync.plans import mail_hub, mail_upkeep, star_tables
 from tablesync.plans import oracle_sql as sql
 from tablesync.testing import compare, duckdb_views
 
@@ -59,6 +59,9 @@ CASES = [
     (mail_hub.log_time_regressions, sql.COPY_LOG_TIME_REGRESSIONS),
     (mail_hub.replica_lag_by_target, sql.REPLICA_LAG_BY_TARGET),
     (mail_hub.stale_targets, sql.CONTROL_STALE_TARGETS),
+    (mail_upkeep.sync_with_defaults_and_computed, sql.MAIL_LOG_SYNC_WITH_DEFAULTS),
+    (mail_upkeep.repair_mail_replica, sql.MAIL_REPLICA_REPAIRED),
+    (mail_upkeep.stream_mail_history, sql.MAIL_FEED_HISTORY),
 ]
 
 
