@@ -288,13 +288,14 @@ def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
 
     The source's high-water mark is read first, so changes committed during
     the copy are picked up next time; changes are read in ``(watermark, high]``.
-    Without ``slice_size`` the whole change set is merged in one write. With
-    it, changes are merged in consecutive version slices, and after each the
-    snapshot and that slice's watermark are published together, so a stopped
-    run resumes from the saved watermark and never re-applies or loses a
-    change. ``max_slices`` stops the run early (recorded as a failed status
-    that keeps the saved watermark). A saved watermark is never lowered.
+    The replica is written once per run, together with its watermark. ``slice_size``
+    counts the changes in consecutive version slices, each logged as a merge step, and
+    ``max_slices`` ends the run after so many of them (recorded as a failed status that
+    keeps the watermark reached), so the next run goes on from there and never
+    re-applies or loses a change. A saved watermark is never lowered.
     """
+    if max_slices is not None and max_slices < 1:
+        raise ValueError("max_slices must be positive")
     if len(spec.keys) < 1 or not spec.version:
         raise ValueError("an incremental sync needs a key and a version column")
     validate(spec)
@@ -306,44 +307,36 @@ def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
     captured = _high_mark(spec)
     high = captured if captured is not None and (low is None or captured > low) else low
     work = new_run_folder(spark, "merge")
-    target_location = row["location"]
-
+    slices, stopped = None, None
     if slice_size:
         pending = spec.source.where(above(F.col(spec.version), low) & at_most(F.col(spec.version), high)) \
                              .select(spec.version)
-        bounds = version_slices(pending, spec.version, low, slice_size).orderBy("slice_no").collect()
-        steps = [(b["low"], b["high"] if b["high"] is not None else high) for b in bounds] or [(low, high)]
+        version_slices(pending, spec.version, low, slice_size).write.mode("errorifexists").parquet(f"{work}/slices")
+        slices = spark.read.parquet(f"{work}/slices")
+        total = slices.count()
+        if max_slices is not None and total > max_slices:
+            slices = slices.where(F.col("slice_no") <= max_slices)
+            high = slices.agg(F.max("high")).collect()[0][0]
+            stopped = f"stopped after {max_slices} of {total} slices; resume from the saved watermark"
+
+    target = spark.read.schema(spec.target_schema).parquet(row["location"])
+    location, counts = _merge_once(spec, target, row["location"], low, high, deletes, work)
+    deleted, merged = counts.get("delete", 0), counts.get("insert", 0) + counts.get("update", 0)
+    if deletes:
+        state.log(spec.source_name, spec.target, DEL_INCR, deleted)
+    if slices is None or total == 0:
+        state.log(spec.source_name, spec.target, MERGE, merged)
     else:
-        steps = [(low, high)]
-
-    deleted_total, merged_total = 0, 0
-    for i, (s_low, s_high) in enumerate(steps):
-        if max_slices is not None and i >= max_slices:
-            saved = state.current_row(spec.target)
-            state.record(spec.target, is_ok=False,
-                         message=f"stopped after {i} of {len(steps)} slices; resume from the saved watermark",
-                         watermark=saved.get("watermark"))
-            state.log(spec.source_name, spec.target, ERROR, None, "stopped before all slices were merged")
-            return SyncResult(spec.target, INCREMENTAL, False, merged_total, deleted_total,
-                              saved.get("watermark"), saved.get("location"), "stopped")
-        target = spark.read.schema(spec.target_schema).parquet(target_location)
-        location, counts = _merge_once(spec, target, target_location, s_low, s_high, deletes and i == 0, work)
-        deleted = counts.get("delete", 0)
-        merged = counts.get("insert", 0) + counts.get("update", 0)
-        steps_log = []
-        if deletes and i == 0:
-            steps_log.append((spec.source_name, spec.target, DEL_INCR, deleted, None))
-        steps_log.append((spec.source_name, spec.target, MERGE, merged, None))
-        state.log_many(steps_log)
-        mark = format_watermark(s_high if s_high is not None else low)
-        state.record(spec.target, source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True,
-                     message=None, watermark=mark, location=location)
-        target_location = location
-        deleted_total += deleted
-        merged_total += merged
-    final = state.current_row(spec.target)
-    return SyncResult(spec.target, INCREMENTAL, True, merged_total, deleted_total,
-                      final.get("watermark"), target_location)
+        state.log_frame(slices.select(F.lit(spec.source_name).alias("source_table"), F.lit(spec.target).alias("target_table"),
+                                      F.lit(MERGE).alias("operation"), F.col("row_count").alias("rows_affected"),
+                                      F.lit(None).cast("string").alias("message"), "slice_no"), "slice_no")
+    if stopped:
+        state.log(spec.source_name, spec.target, ERROR, None, "stopped before all slices were merged")
+    mark = format_watermark(high if high is not None else low)
+    state.record(spec.target, source_table=spec.source_name, last_copy_at=utc_now(), is_ok=not stopped,
+                 message=stopped, watermark=mark, location=location)
+    return SyncResult(spec.target, INCREMENTAL, not stopped, merged, deleted, mark, location,
+                      "stopped" if stopped else None)
 
 
 def repair_table(spec: TableSpec, state: SyncState) -> tuple[SyncResult, DataFrame]:

@@ -10,8 +10,8 @@ the stream checkpoint. Every micro-batch (``foreachBatch``):
    guard: a winner replaces a target row only when its version is higher
    than the version applied to that row so far, so late rows and replayed
    batches never overwrite a newer version;
-3. writes the complete new snapshot to a folder named by the epoch, then
-   appends a commit row naming it. Each write takes a fresh folder, so the
+3. if any winner is newer, writes the complete new snapshot to a folder named by
+   the epoch, then appends a commit row naming it. Each write takes a fresh folder, so the
    snapshot being read is never overwritten; a replayed epoch merges the same
    winners again and, being version-guarded, changes nothing.
 
@@ -51,8 +51,8 @@ class FeedTarget:
     ignores feed rows at or below a version already contained in an initial
     snapshot; ``initial_location`` is that snapshot (rows counted as version
     ``floor``). ``on_commit(epoch, location, top_version)`` runs after each
-    batch's snapshot is written and committed, with the highest version the
-    batch applied (None when it applied nothing) -- the place to advance a
+    batch, once its snapshot is committed, with the highest version the
+    batch applied (None when it applied nothing and the snapshot stayed) -- the place to advance a
     stored watermark. ``replica_state()`` returns the location and watermark
     that are current for everyone who writes the replica; each batch starts
     there, so rows that a sync merged between two batches stay.
@@ -128,12 +128,16 @@ class FeedTarget:
         if self.floor is not None:
             rows = rows.where(above(F.col(self.version), self.floor))
         winners = latest_per_key(rows, keys, self.version)
-        top = rows.agg(F.max(self.version)).collect()[0][0] if self.on_commit else None
-        current = self.current(spark)
-        merged = guarded_upsert(current, winners, keys, self.copied, self.version, self.applied_col)
-        location = f"{self.root}/epoch-{epoch_id}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(location)
-        self._commit(spark, int(epoch_id), location)
+        current, location = self.current(spark), self.current_location(spark)
+        applied = current.select(*keys, F.col(self.applied_col).alias("_applied"))
+        top = (winners.select(*keys, F.col(self.version).alias("_version")).join(applied, keys, "left")
+                      .where(F.col("_applied").isNull() | (F.col("_version") > F.col("_applied")))
+                      .agg(F.max("_version")).collect()[0][0])
+        if top is not None or location is None:
+            merged = guarded_upsert(current, winners, keys, self.copied, self.version, self.applied_col)
+            location = f"{self.root}/epoch-{epoch_id}-{uuid.uuid4().hex}"
+            merged.write.mode("errorifexists").parquet(location)
+            self._commit(spark, int(epoch_id), location)
         self.batches.append(int(epoch_id))
         if self.on_commit:
             self.on_commit(int(epoch_id), location, None if top is None else int(top))

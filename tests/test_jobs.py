@@ -1,3 +1,5 @@
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -200,6 +202,8 @@ def test_slice_size_does_not_change_the_result(spark, scratch, slice_size):
         done = jobs.incremental_sync(spec(spark, f"{scratch}/{name}", changed), state, deletes=True,
                                      slice_size=size)
         results.append((sorted(tuple(r) for r in spark.read.parquet(done.location).collect()), done.new_watermark))
+        # The first load and the sync wrote one snapshot each, however many slices there were.
+        assert len(glob.glob(f"{scratch}/{name}/data/snapshot-*")) == 2
     assert results[0] == results[1]
 
 

@@ -31,8 +31,10 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     batch = spark.createDataFrame([(1, "a", 5), (2, "b", 1)], SCHEMA)
     t.apply_batch(batch, 0)
     first = sorted(tuple(r) for r in t.published(spark).collect())
+    written = t.current_location(spark)
     t.apply_batch(spark.createDataFrame([(1, "old", 4)], SCHEMA), 1)
     t.apply_batch(batch, 0)
+    assert t.current_location(spark) == written
     assert sorted(tuple(r) for r in t.published(spark).collect()) == first
 
 
