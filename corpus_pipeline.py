@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tablesync.llm.benchmark_overlap import find_benchmark_overlaps
 from tablesync.llm.document_quality import fit_quality, score_quality
 from tablesync.llm.personal_data import find_personal_data, redact
-from tablesync.llm.queries import KEEP_SCORE, read
-from tablesync.llm.sequence_packing import pack_sequences, word_counts
+from tablesync.llm.queries import KEEP_SCORE, read, vocabulary_file
+from tablesync.llm.sequence_packing import pack_sequences
 from tablesync.llm.similar_documents import similar_documents
+from tablesync.llm.token_counts import token_lengths
 from tablesync.session import new_run_folder
 
 
@@ -45,8 +46,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in sequences of permitted lengths."""
-    return pack_sequences(word_counts(docs))
+    """Place all documents in sequences of permitted lengths, in tokens."""
+    return pack_sequences(token_lengths(docs, vocabulary_file()))
 
 
 STAGES = [

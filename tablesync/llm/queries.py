@@ -13,9 +13,9 @@ from tablesync.llm.license_scan import scan_licenses
 from tablesync.llm.page_texts import extract_main_texts
 from tablesync.llm.personal_data import KINDS, find_personal_data, of_kind, spans_text
 from tablesync.llm.repeated_passages import remove_repeated_passages
-from tablesync.llm.sequence_packing import pack_sequences, word_counts
+from tablesync.llm.sequence_packing import pack_sequences
 from tablesync.llm.similar_documents import similar_documents
-from tablesync.llm.token_counts import count_tokens
+from tablesync.llm.token_counts import count_tokens, token_lengths
 from tablesync.llm.vector_search import nearest_vectors as find_nearest
 
 #: Documents that score less are taken for junk.
@@ -26,6 +26,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def vocabulary_file() -> str:
+    """The vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 20 words that start earlier, and the rest's digest."""
     kept = remove_repeated_passages(read(spark, data_dir, "documents"), window=20)
@@ -65,8 +70,7 @@ def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_token_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Tokens of every document and of its lines; the vocabulary is found in TOKENIZER_DIR if no path is given."""
-    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return count_tokens(read(spark, data_dir, "documents"), path)
+    return count_tokens(read(spark, data_dir, "documents"), vocabulary_path or vocabulary_file())
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +81,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                         spans_text("all_spans").alias("spans"))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1,024, 2,048 or 4,096 words."""
-    return pack_sequences(word_counts(read(spark, data_dir, "documents")))
+def packed_sequences(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1,024, 2,048 or 4,096 tokens; the vocabulary as for section_token_counts."""
+    return pack_sequences(token_lengths(read(spark, data_dir, "documents"), vocabulary_path or vocabulary_file()))
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,24 @@ def attribute(ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.bincount(section, minlength=len(bounds))
 
 
+def token_lengths(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """doc_id and length, the tokens of the whole text; null and empty texts have none.
+
+    The vocabulary is read as in count_tokens. Other columns are ignored; repeated rows stay.
+    """
+    with open(vocabulary_path, "rb") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding, _ = encoder(vocabulary.value)
+        for batch in batches:
+            lengths = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64())], names=["doc_id", "length"])
+
+    docs = docs.select("doc_id", "text")
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, length long")
+
+
 def count_tokens(docs: DataFrame, vocabulary_path: str, separator: str = "\n") -> DataFrame:
     """One row per document: doc_id, n_tokens and section_tokens, the tokens of each section.
 

@@ -4,8 +4,11 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from tablesync.llm import sequence_packing
+from tablesync.llm.queries import packed_sequences, vocabulary_file
 from tablesync.llm.sequence_packing import pack, pack_sequences
+from tablesync.llm.token_counts import encoder
 
 
 @given(st.lists(st.integers(1, 100), max_size=60))
@@ -46,3 +49,14 @@ def test_every_token_is_placed_once(spark, monkeypatch):
         want[doc_id] += length or 0
     assert total == want and all(used[s] <= room[s] for s in used)
     assert pack_sequences(spark.createDataFrame([], "doc_id long, length int")).count() == 0
+
+
+def test_documents_are_measured_in_tokens(spark, scratch):
+    texts = ["Unbelievably long-winded words, counted in tokens. " * 300, "日本語の文章には空白がありません。" * 200, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    with open(vocabulary_file(), "rb") as file:
+        encoding, _ = encoder(file.read())
+    want = {i: len(encoding.encode_ordinary(text or "")) for i, text in enumerate(texts)}
+    for packed in (packed_sequences(spark, scratch), corpus_pipeline.pack_documents(spark, docs, scratch)):
+        assert {r.doc_id: r.total for r in packed.groupBy("doc_id").agg({"length": "sum"}).toDF("doc_id", "total").collect()} == want
