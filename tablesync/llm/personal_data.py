@@ -4,7 +4,10 @@ Four patterns with checks (e-mail and IP addresses, payment cards, phone numbers
 A second, loose pattern proposes number-like spans, overlapping ones included, such as the national part of
 an international phone number. Boosted trees learn from their format and context which of them lie in
 base spans, so they recognise the same kind of number elsewhere, written without what the base pattern
-asks for. A proposal is added if it is likelier than not and its score reaches a threshold calibrated on documents not trained on.
+asks for. What they are told apart from are proposals that are clearly something else: glued to letters, failing
+the checks, dates and amounts, or named as another number. Well-formed numbers outside base spans may be personal
+data themselves, so they count for neither side, however common they are. A proposal is added if it is likelier
+than not and its score reaches a threshold calibrated on documents not trained on.
 
 All work on texts is done by built-in functions. The trees are learned from counts per combination
 of features, and are applied as one SQL expression.
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-#: Rounds of boosting, their step, and the share of added spans that must lie in base spans.
+#: Rounds of boosting, their step, and the least share of base spans among accepted proposals that are clear either way.
 ROUNDS, RATE, PRECISION = 20, 0.5, 0.99
 #: Fewest proposals of the calibration documents that support a threshold.
 SUPPORT = 20
@@ -39,6 +42,16 @@ _PROPOSALS = (r"[(]?[0-9][0-9().\x20-]{6,}[0-9][A-Za-z]?",
               r"[(][0-9]{2,5}[)]\x20?[0-9]{2,5}[.\x20-]?[0-9]{2,5}[A-Za-z]?",
               r"[0-9][0-9.-]{6,}[0-9][A-Za-z]?")
 _HINT = r"(?i)(?:phone|tel|call|mobile|fax|card|visa|account|contact)[^A-Za-z]*$"
+#: Telephone numbers as they are grouped within a country, or in brackets anywhere in a longer span.
+_WELL_FORMED = (r"^(?:[0-9]{1,3}[\x20.-])?[0-9]{2,5}(?:[\x20.-][0-9]{2,5}){1,4}$"
+                r"|[(][0-9]{2,5}[)]\x20?[0-9]{2,5}[.\x20-]?[0-9]{2,5}(?![0-9A-Za-z])")
+_YEAR = "(?:1[5-9]|20)[0-9]{2}"
+#: Dates, spans of years, decimal numbers and amounts grouped by thousands.
+_OTHER_NUMBER = (rf"(?<![0-9]){_YEAR}(?:-{_YEAR}|[.-][01]?[0-9][.-][0-3]?[0-9])(?![0-9])"
+                 rf"|(?<![0-9])[0-3]?[0-9][.-][01]?[0-9][.-]{_YEAR}(?![0-9])"
+                 r"|^[0-9]+\.[0-9]+$|^[0-9]{1,3}(?:\.[0-9]{3})+$|^[0-9]{1,2}(?:\x20[0-9]{3})+$")
+_OTHER_HINT = (r"(?i)\b(?:isbn|issn|ean|doi|sku|version|invoice|serial|(?:invoice|serial|order|part|item|model|case)"
+               r"\x20(?:no|number|id))[^A-Za-z]*$|[$€£]\x20?$")
 
 FEATURES = ("digits", "dots", "dashes", "blanks", "brackets", "glued", "hinted", "checked")
 
@@ -106,19 +119,23 @@ def _base_spans(text: Column) -> dict[str, Column]:
 
 
 def _proposals(text: Column) -> Column:
-    """Number-like spans with the features that the trees use."""
+    """Number-like spans with the features that the trees use, and whether they are well-formed numbers."""
     def features(span: Column) -> Column:
         found, digits = span["found"], _digits(span["found"])
         count = lambda signs: F.least(F.length(found) - F.length(F.translate(found, signs, "")), F.lit(4))
         glued = found.rlike("[A-Za-z]$")
+        joined, hinted, checked = glued | span["before"].rlike("[A-Za-z0-9]$"), span["before"].rlike(_HINT), _card(found)
         values = (F.least(F.length(digits), F.lit(20)), count("."), count("-"), count(" "), count("()"),
-                  (glued | span["before"].rlike("[A-Za-z0-9]$")).cast("int"), span["before"].rlike(_HINT).cast("int"),
-                  _card(found).cast("int"))
+                  joined.cast("int"), hinted.cast("int"), checked.cast("int"))
+        grouped = found.rlike(_WELL_FORMED) & (F.length(digits).between(7, 15) | found.contains("("))
+        well_formed = ~joined & (checked | grouped | hinted & found.rlike("^[0-9]{9,15}$")) & ~(
+            found.rlike(_OTHER_NUMBER) | span["before"].rlike(_OTHER_HINT))
         kind = F.when(count(".") == 3, 1).when((F.length(digits) >= 12) & (count("()") == 0), 2).otherwise(3)
         return F.struct(span["start"].alias("start"), kind.alias("kind"), (span["end"] - glued.cast("int")).alias("end"),
-                        *[v.alias(name) for name, v in zip(FEATURES, values)])
+                        *[v.alias(name) for name, v in zip(FEATURES, values)], well_formed.alias("well_formed"))
 
-    none = F.array().cast("array<struct<start:int,kind:int,end:int," + ",".join(f"{f}:int" for f in FEATURES) + ">>")
+    none = F.array().cast("array<struct<start:int,kind:int,end:int," + ",".join(f"{f}:int" for f in FEATURES)
+                            + ",well_formed:boolean>>")
     found = F.array_distinct(F.concat(*[F.transform(_located(text, pattern), features) for pattern in _PROPOSALS]))
     return F.when(text.rlike(r"[0-9][0-9().\x20-]{6}"), found).otherwise(none)
 
@@ -176,14 +193,15 @@ def _tree_column(tree, span: Column) -> Column:
 def fit_proposals(docs: DataFrame) -> tuple[list, float]:
     """Trees and the score from which a proposal is accepted, learned from all texts.
 
-    What is collected has a row per combination of features. Without enough proposals to calibrate
+    Well-formed numbers outside base spans are left out. What is collected has a row per combination of features. Without enough proposals to calibrate
     a threshold, it is infinite and nothing is added.
     """
     spans = docs.select("text", *[c.alias(kind) for kind, c in _base_spans(F.col("text")).items()],
                         F.explode(_proposals(F.col("text"))).alias("p"))
     inside = F.exists(F.concat(*KINDS), lambda s: (s["start"] < F.col("p.end")) & (F.col("p.start") < s["end"]))
     counts = (spans.select(F.expr("pmod(xxhash64(text), 2)").alias("part"), *[F.col(f"p.{f}").alias(f) for f in FEATURES],
-                           inside.cast("int").alias("positive"))
+                           inside.cast("int").alias("positive"), F.col("p.well_formed").alias("well_formed"))
+              .where("positive = 1 OR NOT well_formed")
               .groupBy("part", *FEATURES).agg(F.count("*").alias("n"), F.sum("positive").alias("positive")).collect())
     table = np.array(sorted(tuple(r) for r in counts), np.float64).reshape(-1, len(FEATURES) + 3)
     learn, test = (table[table[:, 0] == part] for part in (0, 1))

@@ -50,6 +50,19 @@ def test_adds_known_formats_and_redacts(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_common_national_numbers_are_found(spark):
+    draw = random.Random(10)
+    number = lambda: f"({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}"
+    texts = [f"word {i} at +1 {number()} now" for i in range(200)] + [f"word {i} at {number()} now" for i in range(300)]
+    others = [f"code {i}x{draw.randrange(10**9, 10**10)}ab" for i in range(100)]
+    others += [f"from {1900 + i}-{1910 + i} on" for i in range(100)] + [f"on 2019-{1 + i % 12:02}-{10 + i % 19} then" for i in range(100)]
+    others += [f"ISBN 0-{draw.randrange(100, 999)}-{draw.randrange(10000, 99999)}-{i % 10} is" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in redact(find_personal_data(docs)).collect()}
+    assert all(got[i] == f"word {i % 200 if i < 200 else i - 200} at [PHONE] now" for i in range(500))
+    assert [got[500 + i] for i in range(400)] == others
+
+
 def test_trees_learn_an_interaction():
     x = np.array([[a, b] for a in range(4) for b in range(4)])
     truth = (x[:, 0] > 1) & (x[:, 1] <= 2)
