@@ -2,8 +2,9 @@
 
 The text blocks of a page are grouped by their path of tags from the root. Paths rich in text and
 punctuation carry the article; their scores are smoothed along the page, combined, and compared with
-a threshold of the page itself. The smallest element around the chosen blocks is the article, and
-all its blocks are kept in order, short ones and headings included. Elements that name themselves as
+a threshold of the page itself. The smallest element around the chosen blocks is the article. Its
+blocks are kept in order, short ones and headings included, without those of paths that fall below the
+threshold and consist mostly of links. Elements that name themselves as
 something else (menus, forms, adverts, comments and so on) never take part.
 """
 
@@ -30,7 +31,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
 #: Elements that a new block ends if they are still open.
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | {"p"}
 _ARTICLES = frozenset(("article", "main"))
 _OTHER_TAGS = frozenset("head nav footer aside form menu button select dialog svg object canvas audio video".split())
 #: Words of a class, id or role that mark an element as no part of the article.
@@ -112,12 +114,13 @@ def main_text(html: str | None) -> str:
         blocks = [b for b in blocks if b[0].article]
     if not blocks:
         return ""
-    sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+    sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for element, text, linked in blocks:
         total = sums[element.path]
         total[0] += len(text) - min(linked, len(text))
         total[1] += len(_PUNCTUATION.findall(text)) if linked < len(text) / 2 else 0
         total[2] += 1
+        total[3] += len(text)
     ratios = [sums[e.path] for e, _, _ in blocks]
     smooth = [[sum(x[k] / x[2] for x in ratios[max(0, i - 1): i + 2]) / len(ratios[max(0, i - 1): i + 2])
                for k in (0, 1)] for i in range(len(ratios))]
@@ -134,7 +137,12 @@ def main_text(html: str | None) -> str:
     first = inside[0]
     while first and blocks[first - 1][0].tag in ("h1", "h2"):  # a title may stand before its text's element
         first -= 1
-    return "\n".join(blocks[i][1] for i in [*range(first, inside[0]), *inside])
+
+    def link_list(i: int) -> bool:
+        prose, signs, n, length = ratios[i]  # doubled below, as scores add the neighbours' to a path's own
+        return blocks[i][0].tag not in _HEADINGS and prose < length / 2 and 2 * prose / n * (1 + 2 * signs / n) < threshold
+
+    return "\n".join(blocks[i][1] for i in [*range(first, inside[0]), *(i for i in inside if not link_list(i))])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,14 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_link_lists_inside_an_article_go():
+    prose = "<p>A paragraph of the text, with <a href='x'>a link</a>, and with more words.</p>"
+    links = "<div><ul>" + "".join(f"<li><a href='{i}'>Another page {i}</a></li>" for i in range(5)) + "</ul></div>"
+    html = f"<article><h1>Title</h1>{prose}<h2><a href='#a'>Part</a></h2>{links}<p>Short.</p><ul><li>one</li></ul>{prose}</article>"
+    text = "A paragraph of the text, with a link, and with more words."
+    assert main_text(html) == f"Title\n{text}\nPart\nShort.\none\n{text}"
+
+
 def test_every_page_has_a_row(spark):
     rows = [(1, "u", PAGE, 0), (1, "u", PAGE, 0), (None, None, None, 1), (3, "v", "<p>" * 3000 + "deep", 2)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
