@@ -5,7 +5,8 @@ punctuation carry the article; their scores are smoothed along the page, combine
 a threshold of the page itself. The smallest element around the chosen blocks is the article. Its
 blocks are kept in order, short ones and headings included, without those of paths that fall below the
 threshold and consist mostly of links. Elements that name themselves as
-something else (menus, forms, adverts, comments and so on) never take part.
+something else (menus, forms, adverts, comments and so on) take no part, unless they are wrapped around
+the article itself, as a form or a 'has-sidebar' layout around the whole page is.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | {"p"}
 _ARTICLES = frozenset(("article", "main"))
-_OTHER_TAGS = frozenset("head nav footer aside form menu button select dialog svg object canvas audio video".split())
+_OTHER_TAGS = frozenset("head header nav footer aside menu button select dialog svg object canvas audio video".split())
 #: Words of a class, id or role that mark an element as no part of the article.
 _OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion nav navigation navbar menu "
@@ -42,19 +43,23 @@ _OTHER_NAMES = frozenset(
     "notices banner popup modal overlay newsletter subscribe subscription comment comments disqus respond replies "
     "share sharing social related recommended login signup search form toolbar pagination pager alert".split())
 _HEADERS = frozenset(("header", "masthead", "topbar"))
+#: Characters of prose that make a text even without a title or an article element.
+_LEAST_PROSE = 140
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "skipped", "article")
+    __slots__ = ("tag", "parent", "path", "skipped", "article", "listed")
 
     def __init__(self, tag: str, parent: _Element | None, names: set[str]):
         self.tag, self.parent = tag, parent
-        self.article = tag in _ARTICLES or bool(parent and parent.article)
+        self.article = parent and parent.article or (self if tag in _ARTICLES else None)
         self.path = (parent.path if parent else "") + "/" + ".".join([tag, *sorted(names)])
-        self.skipped = bool(parent and parent.skipped) or tag not in ("html", "body", *_ARTICLES) and (
-            tag in _OTHER_TAGS or not names.isdisjoint(_OTHER_NAMES)
-            or not self.article and (tag in _HEADERS or not names.isdisjoint(_HEADERS)))
+        self.skipped = bool(parent and parent.skipped) or tag in _OTHER_TAGS and not (tag == "header" and self.article)
+        # the nearest element, from this one up, that names itself as something else
+        self.listed = self if tag not in ("html", "body", *_ARTICLES) and (
+            tag == "form" or not names.isdisjoint(_OTHER_NAMES)
+            or not self.article and not names.isdisjoint(_HEADERS)) else parent and parent.listed
 
     def above(self) -> Iterator[_Element]:
         element: _Element | None = self
@@ -64,7 +69,7 @@ class _Element:
 
 
 def text_blocks(html: str) -> list[tuple[_Element, str, int]]:
-    """The blocks of text outside skipped elements: element, text, and characters within links."""
+    """The blocks of text outside skipped tags: element, text, and characters within links."""
     here = _Element("", None, set())
     blocks: list[tuple[_Element, str, int]] = []
     parts: list[str] = []
@@ -107,9 +112,67 @@ def text_blocks(html: str) -> list[tuple[_Element, str, int]]:
     return blocks
 
 
+def without_listed(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside listed elements; those wrapped around the article do not count as listed.
+
+    From the outside in, the listed element with most prose is opened if it holds more than stands free, and also
+    the page's title, its main element, or an article longer than what stands free where no other does. A form, or
+    an element beside which next to nothing stands, needs none of these. So long comments, notices and teasers
+    beside an article stay out.
+    """
+    if all(e.listed is None for e, _, _ in blocks):
+        return blocks
+    prose: dict[_Element | None, int] = defaultdict(int)
+    articles: dict[_Element, int] = defaultdict(int)
+    titled: set[_Element | None] = set()
+    held: set[_Element | None] = set()  # where an article stands that is not in a further listed element
+    inner: dict[_Element | None, list[_Element]] = defaultdict(list)
+    known: dict[_Element, None] = {}
+    for element, text, linked in blocks:
+        free = max(0, len(text) - linked)
+        prose[element.listed] += free
+        if element.article:
+            articles[element.article] += free
+            if element.article.listed is element.listed:
+                held.add(element.listed)
+            if element.article.tag == "main":
+                titled.add(element.article.listed)
+        if element.tag == "h1":
+            titled.add(element.listed)
+        listed = element.listed
+        while listed and listed not in known:
+            known[listed] = None
+            inner[listed.parent.listed].append(listed)
+            listed = listed.parent.listed
+    longest: dict[_Element | None, int] = defaultdict(int)
+    for article, length in articles.items():
+        longest[article.listed] = max(longest[article.listed], length)
+    standing, order = prose[None], [None]
+    for listed in order:
+        order.extend(inner[listed])
+    own = dict(prose)
+    for listed in reversed(order[1:]):  # inner elements first
+        outer = listed.parent.listed
+        prose[outer] += prose[listed]
+        longest[outer] = max(longest[outer], longest[listed])
+        if listed in titled:
+            titled.add(outer)
+    opened: set[_Element | None] = {None}
+    around: _Element | None = None
+    while inner[around]:
+        best = max(inner[around], key=lambda e: prose[e])
+        alone = prose[best] > _LEAST_PROSE and (best.tag == "form" or standing < _LEAST_PROSE / 2)
+        if prose[best] <= standing or not (best in titled or alone or longest[best] > standing and around not in held):
+            break
+        opened.add(best)
+        standing += own.get(best, 0)
+        around = best
+    return [b for b in blocks if b[0].listed in opened]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks joined by newlines; empty if there is none."""
-    blocks = text_blocks(html or "")
+    blocks = without_listed(text_blocks(html or ""))
     if any(e.article for e, _, _ in blocks):
         blocks = [b for b in blocks if b[0].article]
     if not blocks:

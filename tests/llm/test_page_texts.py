@@ -34,6 +34,19 @@ def test_link_lists_inside_an_article_go():
     assert main_text(html) == f"Title\n{text}\nPart\nShort.\none\n{text}"
 
 
+@pytest.mark.parametrize("wrapper", ["form id='aspnetForm'", "div class='has-sidebar'", "div class='no-sidebar'"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_around_the_page_keep_its_text(wrapper, inner):
+    prose = "A paragraph of the text, with commas, and with more words."
+    comments = "<div id='comments'>" + f"<article class='comment'><p>{prose}</p></article>" * 9 + "</div>"
+    body = f"<{inner}><h1>Title</h1>" + f"<p>{prose}</p>" * 3 + f"</{inner}>"
+    html = f"<{wrapper}><div class='menu'>Home, and more</div>{body}%s<div class='sidebar'><p>{prose}</p></div></{wrapper.split()[0]}><p>(c) all</p>"
+    text = "\n".join(["Title", *[prose] * 3])
+    assert main_text(html % "") == main_text(html % comments) == text
+    assert main_text(body + comments) == text
+    assert main_text(body.replace(f"</{inner}>", f"{comments}</{inner}>")) == text
+
+
 def test_every_page_has_a_row(spark):
     rows = [(1, "u", PAGE, 0), (1, "u", PAGE, 0), (None, None, None, 1), (3, "v", "<p>" * 3000 + "deep", 2)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
