@@ -8,6 +8,7 @@ ordered series of identifiers. Everything is done by built-in functions, row by
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,16 @@ from pyspark.sql import functions as F
 LICENSE_NAMES = {
     "MIT": ("mit license", "mit licence", "expat license"),
     "Apache-2.0": ("apache license version 2 0", "apache license 2 0", "apache 2 0 license", "apache 2 0"),
-    "GPL-2.0": ("gnu general public license version 2", "gnu gpl version 2", "gpl v2", "gplv2", "gpl 2 0"),
-    "GPL-3.0": ("gnu general public license version 3", "gnu gpl version 3", "gpl v3", "gplv3", "gpl 3 0"),
-    "LGPL-3.0": ("gnu lesser general public license version 3", "lgpl v3", "lgplv3", "lgpl 3 0"),
-    "AGPL-3.0": ("gnu affero general public license version 3", "agpl v3", "agplv3", "agpl 3 0"),
+    "GPL-2.0": ("gnu general public license version 2", "gnu general public license v2", "gnu gpl version 2", "gnu gpl v2",
+                "gnu gplv2", "gpl version 2", "gpl v2", "gplv2", "gpl 2 0"),
+    "GPL-3.0": ("gnu general public license version 3", "gnu general public license v3", "gnu gpl version 3", "gnu gpl v3",
+                "gnu gplv3", "gpl version 3", "gpl v3", "gplv3", "gpl 3 0"),
+    "LGPL-2.1": ("gnu lesser general public license version 2 1", "gnu lesser general public license v2 1", "gnu lgpl v2 1",
+                 "lgpl v2 1", "lgplv2 1", "lgpl 2 1"),
+    "LGPL-3.0": ("gnu lesser general public license version 3", "gnu lesser general public license v3", "gnu lgpl v3",
+                 "lgpl v3", "lgplv3", "lgpl 3 0"),
+    "AGPL-3.0": ("gnu affero general public license version 3", "gnu affero general public license v3", "gnu agpl v3",
+                 "agpl v3", "agplv3", "agpl 3 0"),
     "MPL-2.0": ("mozilla public license version 2 0", "mozilla public license v 2 0", "mpl 2 0"),
     "BSD-2-Clause": ("bsd 2 clause license", "2 clause bsd license", "simplified bsd license"),
     "BSD-3-Clause": ("bsd 3 clause license", "3 clause bsd license", "new bsd license"),
@@ -35,7 +42,7 @@ LICENSE_PHRASES = (
     "licensed under", "released under", "distributed under", "available under", "published under",
     "this work is licensed under", "this file is licensed under", "this project is licensed under",
     "this software is licensed under", "this software is released under", "this program is distributed under",
-    "spdx license identifier")
+    "you can redistribute it and or modify it under the terms of", "spdx license identifier")
 #: Sentences of licence texts and notices, as they are printed, with their identifiers.
 LICENSE_SENTENCES = {
     "all-rights-reserved": "All rights reserved.",
@@ -71,6 +78,15 @@ LICENSE_SENTENCES = {
     "gpl-redistribute-3": (
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
         "Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    "lgpl-redistribute-2.1": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the "
+        "Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    "lgpl-redistribute-3": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the "
+        "Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    "agpl-redistribute-3": (
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the "
+        "Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     "mpl-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 #: Licence and the identifiers that state it, in this order; others may stand between them.
@@ -84,12 +100,16 @@ LICENSE_RULES = (
     ("Apache-2.0", ("apache-notice", "apache-compliance")),
     ("GPL-2.0", ("gpl-redistribute-2",)),
     ("GPL-3.0", ("gpl-redistribute-3",)),
+    ("LGPL-2.1", ("lgpl-redistribute-2.1",)),
+    ("LGPL-3.0", ("lgpl-redistribute-3",)),
+    ("AGPL-3.0", ("agpl-redistribute-3",)),
     ("MPL-2.0", ("mpl-subject",)),
 )
 #: Every known sentence holds one of these, so texts without them are not cut up.
 _SIGNS = ("(?i)licen[sc]e|reserved|public domain|permission|redistribut|compliance"
           "|(?:released|distributed|available|published) under")
-_END = r"(?<=[.;:!?])(?<!Identifier:)\s+(?:[0-9*]+[.)]?\s+)?|\A[0-9*]+[.)]?\s+"
+#: Notices put a comma or a semicolon before the version; neither ends the sentence.
+_END = r"(?<=[.;:!?])(?<!Identifier:)\s++(?!either version )(?:[0-9*]+[.)]?\s+)?|\A[0-9*]+[.)]?\s+"
 
 
 def normalise(sentence: str) -> str:
@@ -104,13 +124,29 @@ def known_sentences() -> dict[str, str]:
     return named | {normalise(text): identifier for identifier, text in LICENSE_SENTENCES.items()}
 
 
+def _beginning() -> str:
+    """A pattern for the longest known sentence that a normalised sentence begins with.
+
+    After a bare identifier only its own additions may follow, as MIT-0 is not MIT.
+    """
+    def any_of(texts: Iterable[str]) -> str:
+        return "(?:" + "|".join(sorted(texts, key=len, reverse=True)) + ")"
+
+    names = any_of(name for names in LICENSE_NAMES.values() for name in names)
+    spdx = any_of(map(normalise, LICENSE_NAMES))
+    return (rf"^(?:{any_of(map(normalise, LICENSE_SENTENCES.values()))}(?= |$)"
+            rf"|spdx license identifier {spdx}(?= (?:only|or later|with .*)$|$)"
+            rf"|{any_of(p for p in LICENSE_PHRASES if not p.startswith('spdx'))} (?:the |a )?{names}(?= |$)"
+            rf"|spdx license identifier (?:the |a )?{names}$)")
+
+
 def _identifiers(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order."""
+    """Identifiers of the known sentences that a text's sentences begin with, in order."""
     known = known_sentences()
     table = F.map_from_arrays(F.array(*map(F.lit, known)), F.array(*map(F.lit, known.values())))
     sentences = F.transform(F.split(text, _END, -1), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    short = F.filter(sentences, lambda s: F.length(s).between(min(map(len, known)), max(map(len, known))))
-    return F.filter(F.transform(short, lambda s: F.try_element_at(table, s)), lambda i: i.isNotNull())
+    stated = F.filter(F.transform(sentences, lambda s: F.regexp_extract(s, _beginning(), 0)), lambda s: s != "")
+    return F.filter(F.transform(stated, lambda s: F.try_element_at(table, s)), lambda i: i.isNotNull())
 
 
 def _stated(identifiers: Column) -> Column:

@@ -34,6 +34,26 @@ def test_licenses_by_sentence_series(spark):
     assert got == {**dict(enumerate(cases.values())), None: ["all-rights-reserved"], 99: []}
 
 
+def test_common_notices(spark):
+    fsf = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+           "the Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.")
+    cases = {
+        fsf.format(";", "General Public License", ";", "2"): ["GPL-2.0"],
+        fsf.format(":", "General Public License", ",", "3"): ["GPL-3.0"],
+        fsf.format(";", "Lesser General Public License", ";", "2.1"): ["LGPL-2.1"],
+        fsf.format(":", "Lesser General Public License", ",", "3"): ["LGPL-3.0"],
+        fsf.format(":", "Affero General Public License", ",", "3").replace("\n", "\n * "): ["AGPL-3.0"],
+        "This project is licensed under the GNU General Public License v3.0.": ["GPL-3.0"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: MIT-0": [],
+        "Licensed under the MIT Licenses of others": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
 def test_every_known_sentence_bears_a_sign():
     sentences = [*LICENSE_SENTENCES.values(), *known_sentences()]
     assert [s for s in sentences if not re.search(_SIGNS, s)] == []
