@@ -17,19 +17,20 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablesync.functions.names import split_name_text
 from tablesync.functions.versions import above, at_most, format_watermark, parse_watermark
 from tablesync.operators.columns import align_columns, plan_columns
 from tablesync.operators.compare import repair_actions
-from tablesync.operators.incremental import merge_by_key_actions, propagate_deletes, upsert
+from tablesync.operators.incremental import deleted_keys, propagate_deletes, upsert
 from tablesync.operators.ranking import range_partitions, rank_ranges, version_slices
-from tablesync.session import new_run_folder
+from tablesync.plans.merge import (TableSpec, aligned, apply_actions, key_actions, merge_staged, read_replica,
+                                   stage_changes, staged_rows)
+from tablesync.session import new_run_folder, remove_run_folder
 from tablesync.sources.state import DEL_INCR, ERROR, INSERT, MERGE, TRUNCATE, SyncState, utc_now
 from tablesync.sources.tables import write_snapshot
 
@@ -38,36 +39,6 @@ SIMPLE, BATCH, INCREMENTAL = "SIMPLE", "BATCH", "INCREMENTAL"
 IN_PROGRESS = "In Progress"
 
 
-@dataclass
-class TableSpec:
-    """One replicated table: where its source and target are and how they are keyed.
-
-    ``target_schema`` is authoritative: the copy converts to it. ``target_root``
-    is the folder under which new snapshots of the target are written. New rows
-    take ``defaults`` (values or expressions) in columns the source does not fill;
-    existing rows never do. ``computed`` maps target columns to SQL expressions
-    over the row's other columns; they are never copied and always follow the row.
-    """
-
-    target: str
-    source_name: str
-    source: DataFrame
-    target_schema: T.StructType
-    target_root: str
-    keys: tuple[str, ...] = ()
-    version: str | None = None
-    identity: tuple[str, ...] = ()
-    not_writable: tuple[str, ...] = ()
-    exclude: tuple[str, ...] = ()
-    key_is_text_moved: bool = False
-    defaults: dict[str, object] = field(default_factory=dict)
-    computed: dict[str, str] = field(default_factory=dict)
-
-    @property
-    def never_copied(self) -> tuple[str, ...]:
-        return (*self.not_writable, *self.computed)
-
-
 @dataclass
 class SyncResult:
     target: str
@@ -104,16 +75,6 @@ def validate(spec: TableSpec) -> None:
         raise ValueError(f"key column(s) {clash} cannot be excluded from a keyed copy of {spec.target}")
 
 
-def _aligned(spec: TableSpec, source: DataFrame) -> DataFrame:
-    """Source rows as new target rows, with defaults and computed columns."""
-    return _computed(spec, align_columns(source, spec.target_schema, spec.exclude, spec.never_copied, spec.defaults))
-
-
-def _computed(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.expr(text).cast(spec.target_schema[name].dataType)
-                             for name, text in spec.computed.items()}) if spec.computed else rows
-
-
 def _observed_source(spec: TableSpec) -> tuple[DataFrame, Observation]:
     """The source with its row count observed while it is read."""
     obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
@@ -139,12 +100,13 @@ def _publish_load(spec: TableSpec, state: SyncState, mark: str | None, location:
 
     The source's name is stored only now, together with its watermark: after a failed
     load the row still names the old source, so the next run loads everything again.
+    Changes that were saved but not merged before are part of what was loaded.
     """
     row = state.current_row(spec.target) or {}
     if mark is None and same_source(row.get("source_table"), spec.source_name):
         mark = row.get("watermark")
     state.record(spec.target, source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True, message=None,
-                 location=location, watermark=mark)
+                 location=location, watermark=mark, base_watermark=None, staged=None)
 
 
 def full_refresh(spec: TableSpec, state: SyncState) -> SyncResult:
@@ -159,7 +121,7 @@ def full_refresh(spec: TableSpec, state: SyncState) -> SyncResult:
     state.record(spec.target, is_ok=None, message=IN_PROGRESS)
     state.log(spec.source_name, spec.target, TRUNCATE)
     source, obs = _observed_source(spec)
-    location, _ = write_snapshot(_aligned(spec, source), spec.target_root, count=False)
+    location, _ = write_snapshot(aligned(spec, source), spec.target_root, count=False)
     rows = int(obs.get["rows"])
     state.log(spec.source_name, spec.target, INSERT, rows)
     mark = format_watermark(high) if high is not None else None
@@ -189,11 +151,11 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
     high = _high_mark(spec)
     state.record(spec.target, is_ok=None, message=IN_PROGRESS)
     state.log(spec.source_name, spec.target, TRUNCATE)
-    aligned = _aligned(spec, spec.source)
+    rows = aligned(spec, spec.source)
     n = range_partitions(spec.source, rows_per_partition)
-    laid_out = aligned.repartitionByRange(n, F.col(key)).sortWithinPartitions(F.col(key))
-    location, rows = write_snapshot(laid_out, spec.target_root)
-    spark = aligned.sparkSession
+    laid_out = rows.repartitionByRange(n, F.col(key)).sortWithinPartitions(F.col(key))
+    location, loaded = write_snapshot(laid_out, spec.target_root)
+    spark = rows.sparkSession
     written = spark.read.schema(spec.target_schema).parquet(location)
     batches_location = f"{new_run_folder(spark, 'batches')}/batches"
     rank_ranges(written.select(key), key, batch_size).write.mode("errorifexists").parquet(batches_location)
@@ -204,82 +166,15 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
                                    F.lit(None).cast("string").alias("message"), "batch_no"), "batch_no")
     mark = format_watermark(high) if high is not None else None
     _publish_load(spec, state, mark, location)
-    return SyncResult(spec.target, BATCH, True, rows_affected=rows, new_watermark=mark,
+    return SyncResult(spec.target, BATCH, True, rows_affected=loaded, new_watermark=mark,
                       location=location, batches_location=batches_location)
 
 
-def key_actions(target: DataFrame, source: DataFrame, keys: list[str], version: str,
-                low: int | None, high: int | None, deletes: bool,
-                changes: DataFrame | None = None) -> DataFrame:
-    """One pass over the keys of both sides: what a merge must do per key.
-
-    Returns ``(keys..., _action)`` with action 'delete' (in the target, not in
-    the source; only with ``deletes``), 'insert' (changed in the source, not in
-    the target) or 'update' (changed in the source and in the target). The
-    same pass validates the source: a NULL or repeated source key fails the
-    job. Only key and version columns are read, and the per-key sums are
-    computed partially before the single shuffle. With ``changes``, exactly its
-    rows are the changed ones, whatever the source holds by now.
-    """
-    key_cols = [F.col(k) for k in keys]
-    changed = above(F.col(version), low) & at_most(F.col(version), high)
-    t = target.select(*key_cols, F.lit(1).alias("_t"), F.lit(0).alias("_s"), F.lit(0).alias("_c"))
-    s = source.select(*key_cols, F.lit(0).alias("_t"), F.lit(1).alias("_s"),
-                      (F.when(changed, 1).otherwise(0) if changes is None else F.lit(0)).alias("_c"))
-    if changes is not None:
-        s = s.unionByName(changes.select(*key_cols, F.lit(0).alias("_t"), F.lit(0).alias("_s"), F.lit(1).alias("_c")))
-    per_key = (t.unionByName(s).groupBy(*key_cols)
-                .agg(F.sum("_t").alias("_t"), F.sum("_s").alias("_s"), F.sum("_c").alias("_c")))
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    action = (F.when((F.col("_s") > 0) & null_key, F.raise_error(F.lit("NULL source key")))
-               .when(F.col("_s") > 1, F.raise_error(F.concat(F.lit("repeated source key: "),
-                                                              F.concat_ws(",", *[F.col(k).cast("string") for k in keys]))))
-               .when(F.lit(deletes) & (F.col("_t") > 0) & (F.col("_s") == 0) & (F.col("_c") == 0), F.lit("delete"))
-               .when((F.col("_c") > 0) & (F.col("_t") == 0), F.lit("insert"))
-               .when(F.col("_c") > 0, F.lit("update")))
-    return per_key.select(*key_cols, action.alias("_action")).where(F.col("_action").isNotNull())
-
-
-def _merge_once(spec: TableSpec, target: DataFrame, target_location: str, low: int | None,
-                high: int | None, deletes: bool, work: str) -> tuple[str, dict[str, int]]:
-    """Compute and write one new snapshot; returns its folder and per-action counts.
-
-    The changed rows are written first, and both the key actions and the merge
-    use that copy, so a source that changes meanwhile cannot part them. When no
-    key needs deleting, inserting or updating, the current snapshot stays published,
-    unless it was written before a computed column was declared.
-    """
-    keys = list(spec.keys)
-    spark = target.sparkSession
-    changes_path = f"{work}/changes-{low}-{high}"
-    _aligned(spec, spec.source.where(above(F.col(spec.version), low) & at_most(F.col(spec.version), high))) \
-        .write.mode("errorifexists").parquet(changes_path)
-    changes = spark.read.parquet(changes_path)
-    actions_path = f"{work}/key_actions-{low}-{high}"
-    key_actions(target, spec.source, keys, spec.version, low, high, deletes, changes) \
-        .write.mode("errorifexists").parquet(actions_path)
-    return _apply_actions(spec, target, target_location, changes, spark.read.parquet(actions_path), deletes)
-
-
-def _apply_actions(spec: TableSpec, target: DataFrame, target_location: str, changes: DataFrame,
-                   actions: DataFrame, deletes: bool) -> tuple[str, dict[str, int]]:
-    """Write the target with each key's action applied; returns the snapshot and the keys per action."""
-    keys = list(spec.keys)
-    copied = plan_columns(spec.source.schema, spec.target_schema, spec.exclude, spec.never_copied).copied_targets
-    size = sum((F.octet_length(F.col(k).cast("string")) + 16 for k in keys), F.lit(0))
-    sets = actions.groupBy("_action").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).collect()
-    counts = {r["_action"]: int(r["n"]) for r in sets}
-    stored = {c.lower() for c in target.sparkSession.read.parquet(target_location).columns} if spec.computed else set()
-    if not counts and all(name.lower() in stored for name in spec.computed):
-        return target_location, counts
-    merged = merge_by_key_actions(target, changes, actions, counts if deletes else
-                                  {k: v for k, v in counts.items() if k != "delete"},
-                                  keys, copied, spec.identity,
-                                  key_bytes={r["_action"]: int(r["bytes"]) for r in sets})
-    location, _ = write_snapshot(_computed(spec, merged), spec.target_root, count=False)
-    return location, counts
+def _slice_bounds(spec: TableSpec, low: int | None, high: int | None, size: int) -> list[int]:
+    """The highest version of each slice of ``size`` pending changes: one number per slice."""
+    pending = spec.source.where(above(F.col(spec.version), low) & at_most(F.col(spec.version), high)).select(spec.version)
+    slices = version_slices(pending, spec.version, low, size).orderBy("slice_no").collect()
+    return [high if r["high"] is None else r["high"] for r in slices]
 
 
 def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
@@ -288,11 +183,12 @@ def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
 
     The source's high-water mark is read first, so changes committed during
     the copy are picked up next time; changes are read in ``(watermark, high]``.
-    The replica is written once per run, together with its watermark. ``slice_size``
-    counts the changes in consecutive version slices, each logged as a merge step, and
-    ``max_slices`` ends the run after so many of them (recorded as a failed status that
-    keeps the watermark reached), so the next run goes on from there and never
-    re-applies or loses a change. A saved watermark is never lowered.
+
+    With ``slice_size``, changes are read in consecutive version slices of that many rows. Each slice's
+    rows are saved, and logged as a merge step, together with its watermark before the next one begins; each
+    costs a scan of the source with the version range pushed down. The replica is written once, when all are
+    saved. A run that broke off, or that ``max_slices`` ended, is recorded as failed, keeps the watermark of its
+    last saved slice, and is continued by the next run: no slice is read twice. A saved watermark is never lowered.
     """
     if max_slices is not None and max_slices < 1:
         raise ValueError("max_slices must be positive")
@@ -306,37 +202,58 @@ def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
     low = parse_watermark(row.get("watermark"))
     captured = _high_mark(spec)
     high = captured if captured is not None and (low is None or captured > low) else low
+    base, staged = row.get("base_watermark") or row.get("watermark"), list(row.get("staged") or [])
+    bounds = _slice_bounds(spec, low, high, slice_size) if slice_size else [high]
+    for upper in bounds[:max_slices]:
+        folder, rows, _ = stage_changes(spec, spec.source.where(
+            above(F.col(spec.version), low) & at_most(F.col(spec.version), upper)), from_source=True)
+        staged.append(folder)
+        if slice_size:
+            low = upper
+            state.log(spec.source_name, spec.target, MERGE, rows)
+            row = state.record(spec.target, watermark=format_watermark(upper), base_watermark=base, staged=staged,
+                               is_ok=None, message=IN_PROGRESS)
+    if max_slices is not None and len(bounds) > max_slices:
+        stopped = f"stopped after {max_slices} of {len(bounds)} slices; the next run goes on from the saved watermark"
+        state.log(spec.source_name, spec.target, ERROR, None, stopped)
+        state.record(spec.target, is_ok=False, message=stopped)
+        return SyncResult(spec.target, INCREMENTAL, False, new_watermark=row["watermark"], location=row["location"],
+                          message="stopped")
+    return _merge_and_publish(spec, state, row, staged, high, deletes, log_merge=not (slice_size and bounds))
+
+
+def _merge_and_publish(spec: TableSpec, state: SyncState, row: dict, staged: list[str], high: int | None,
+                       deletes: bool, log_merge: bool) -> SyncResult:
+    spark = spec.source.sparkSession
     work = new_run_folder(spark, "merge")
-    slices, stopped = None, None
-    if slice_size:
-        pending = spec.source.where(above(F.col(spec.version), low) & at_most(F.col(spec.version), high)) \
-                             .select(spec.version)
-        version_slices(pending, spec.version, low, slice_size).write.mode("errorifexists").parquet(f"{work}/slices")
-        slices = spark.read.parquet(f"{work}/slices")
-        total = slices.count()
-        if max_slices is not None and total > max_slices:
-            slices = slices.where(F.col("slice_no") <= max_slices)
-            high = slices.agg(F.max("high")).collect()[0][0]
-            stopped = f"stopped after {max_slices} of {total} slices; resume from the saved watermark"
-
-    target = spark.read.schema(spec.target_schema).parquet(row["location"])
-    location, counts = _merge_once(spec, target, row["location"], low, high, deletes, work)
+    if not staged:  # nothing pending: only deletions are left to apply
+        staged = [stage_changes(spec, spec.source.where(F.lit(False)), from_source=True)[0]]
+    location, counts = merge_staged(spec, spark, row, staged, work, spec.copied(spec.source), spec.source, deletes)
     deleted, merged = counts.get("delete", 0), counts.get("insert", 0) + counts.get("update", 0)
     if deletes:
         state.log(spec.source_name, spec.target, DEL_INCR, deleted)
-    if slices is None or total == 0:
+    if log_merge:
         state.log(spec.source_name, spec.target, MERGE, merged)
-    else:
-        state.log_frame(slices.select(F.lit(spec.source_name).alias("source_table"), F.lit(spec.target).alias("target_table"),
-                                      F.lit(MERGE).alias("operation"), F.col("row_count").alias("rows_affected"),
-                                      F.lit(None).cast("string").alias("message"), "slice_no"), "slice_no")
-    if stopped:
-        state.log(spec.source_name, spec.target, ERROR, None, "stopped before all slices were merged")
-    mark = format_watermark(high if high is not None else low)
-    state.record(spec.target, source_table=spec.source_name, last_copy_at=utc_now(), is_ok=not stopped,
-                 message=stopped, watermark=mark, location=location)
-    return SyncResult(spec.target, INCREMENTAL, not stopped, merged, deleted, mark, location,
-                      "stopped" if stopped else None)
+    mark = format_watermark(high)
+    base = row.get("base_watermark") or row.get("watermark")
+    state.record(spec.target, source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True, message=None,
+                 watermark=mark, location=location, base_watermark=base if spec.applied else None, staged=None)
+    for folder in (work, *staged):
+        remove_run_folder(spark, folder)
+    return SyncResult(spec.target, INCREMENTAL, True, merged, deleted, mark, location)
+
+
+def remove_deleted(spec: TableSpec, state: SyncState) -> SyncResult:
+    """Remove the replica's rows whose key no longer occurs in the source, and nothing else."""
+    row, keys = state.current_row(spec.target), list(spec.keys)
+    target = read_replica(spec, state.spark, row["location"])
+    gone = deleted_keys(target, spec.source, keys).count()
+    location = row["location"]
+    if gone:
+        location, _ = write_snapshot(propagate_deletes(target, spec.source, keys), spec.target_root, count=False)
+    state.log(spec.source_name, spec.target, DEL_INCR, gone)
+    state.record(spec.target, last_copy_at=utc_now(), is_ok=True, message=None, location=location)
+    return SyncResult(spec.target, None, True, 0, gone, row.get("watermark"), location)
 
 
 def repair_table(spec: TableSpec, state: SyncState) -> tuple[SyncResult, DataFrame]:
@@ -345,27 +262,26 @@ def repair_table(spec: TableSpec, state: SyncState) -> tuple[SyncResult, DataFra
     All keys and copied values of both sides are compared, so local edits and lost
     rows are found that lie below the watermark. Only keys and fingerprints are
     shuffled for that; rows that differ are then merged as in an incremental sync.
-    The watermark stays. Also returns the repaired keys with their actions:
+    The watermark stays; changes that were saved but not merged are covered by the comparison. Also returns the repaired keys with their actions:
     'delete', 'insert' or 'update'.
     """
     validate(spec)
     spark = spec.source.sparkSession
     row = state.current_row(spec.target)
-    target = spark.read.schema(spec.target_schema).parquet(row["location"])
+    target = read_replica(spec, spark, row["location"])
     work, keys = new_run_folder(spark, "repair"), list(spec.keys)
-    plan = plan_columns(spec.source.schema, spec.target_schema, spec.exclude, spec.never_copied)
-    rows = _aligned(spec, spec.source)
-    repair_actions(target, rows, keys, [c for c in plan.copied_targets if c not in keys]) \
+    copied, rows = spec.copied(spec.source), staged_rows(spec, spec.source, from_source=True)
+    repair_actions(target, rows, keys, [c for c in copied if c not in (*keys, spec.applied)]) \
         .write.mode("errorifexists").parquet(f"{work}/key_actions")
     actions = spark.read.parquet(f"{work}/key_actions")
     rows.join(actions, keys, "left_semi").write.mode("errorifexists").parquet(f"{work}/changes")
-    location, counts = _apply_actions(spec, target, row["location"], spark.read.parquet(f"{work}/changes"),
-                                      actions, deletes=True)
+    location, counts = apply_actions(spec, target, row["location"], spark.read.parquet(f"{work}/changes"), actions,
+                                     copied)
     removed, inserted, corrected = (counts.get(a, 0) for a in ("delete", "insert", "update"))
     state.log_many([(spec.source_name, spec.target, DEL_INCR, removed, None),
                     (spec.source_name, spec.target, INSERT, inserted, None),
                     (spec.source_name, spec.target, MERGE, corrected, None)])
-    state.record(spec.target, last_copy_at=utc_now(), is_ok=True, message=None, location=location)
+    state.record(spec.target, last_copy_at=utc_now(), is_ok=True, message=None, location=location, staged=None)
     return SyncResult(spec.target, None, True, inserted + corrected, removed, row.get("watermark"), location), actions
 
 

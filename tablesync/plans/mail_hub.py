@@ -13,6 +13,7 @@ back from it; the hub folder itself is only read.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -629,18 +630,19 @@ def feed_path(data_dir: str, name: str = "mail_feed") -> str:
     return f"{data_dir}/{{{name}.parquet}}"
 
 
-def _feed_target(root: str) -> FeedTarget:
-    schema = H.MAIL_LOG
-    return FeedTarget(root=root, schema=schema, keys=("log_id",), version="row_version",
-                      copied=tuple(schema.fieldNames()), applied_col="row_version")
+def _feed_target(spark: SparkSession, root: str) -> FeedTarget:
+    """An empty replica with the mail log's own columns, kept from its feed."""
+    spec = jobs.TableSpec(target=MAIL_TARGET, source_name=MAIL_SOURCE, source=None, target_schema=H.MAIL_LOG,
+                          target_root=f"{root}/data", keys=("log_id",), version="row_version", applied="row_version")
+    return FeedTarget(spec, SyncState(spark, f"{root}/state"))
 
 
 def stream_sync_mail_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the mail feed, read as a stream, to an empty keyed target."""
     run = new_run_folder(spark, "feed")
-    target = _feed_target(f"{run}/target")
+    target = _feed_target(spark, run)
     run_feed(spark, feed_path(data_dir), H.MAIL_FEED, target, f"{run}/checkpoint")
-    return target.published(spark)
+    return target.published()
 
 
 def stream_sync_then_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -651,35 +653,19 @@ def stream_sync_then_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     target's new snapshot.
     """
     run = new_run_folder(spark, "feed-deletes")
-    target = _feed_target(f"{run}/target")
+    target = _feed_target(spark, run)
     run_feed(spark, feed_path(data_dir), H.MAIL_FEED, target, f"{run}/checkpoint")
-    target.apply_deletes(spark, _mail_source(spark, data_dir))
-    return target.published(spark)
+    jobs.remove_deleted(replace(target.spec, source=_mail_source(spark, data_dir)), SyncState(spark, target.state.folder))
+    return target.published()
 
 
 def stream_sync_replica_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the existing replica current from the feed, starting at its stored watermark.
 
-    After every written batch the control row publishes the new snapshot and
-    the highest version applied so far (never lowered).
+    The feed saves its own mark with the changes of each batch; the watermark, from which syncs
+    start, stays.
     """
-    run = new_run_folder(spark, "replica-feed")
-    w = stored_watermark(spark, data_dir)
     state = _seeded_state(spark, data_dir)
-
-    def publish(epoch: int, location: str, top: int | None) -> None:
-        current = parse_watermark(state.current_row(MAIL_TARGET)["watermark"])
-        mark = current if top is None or (current is not None and current >= top) else top
-        state.record(MAIL_TARGET, watermark=format_watermark(mark), location=location, is_ok=True,
-                     message=None, last_copy_at=utc_now())
-
-    def stands() -> tuple[str, int | None]:
-        row = SyncState(spark, state.folder).current_row(MAIL_TARGET)
-        return row["location"], parse_watermark(row["watermark"])
-
-    target = FeedTarget(root=f"{run}/target", schema=H.MAIL_LOG_REPLICA, keys=("log_id",),
-                        version="row_version", copied=COPIED_MAIL_COLUMNS, applied_col="_applied_version",
-                        floor=w, initial_location=f"{data_dir}/mail_log_replica.parquet", on_commit=publish,
-                        replica_state=stands)
-    run_feed(spark, feed_path(data_dir), H.MAIL_FEED, target, f"{run}/checkpoint")
-    return target.published(spark)
+    target = FeedTarget(_mail_log_spec(spark, data_dir, state), state)
+    run_feed(spark, feed_path(data_dir), H.MAIL_FEED, target, f"{new_run_folder(spark, 'replica-feed')}/checkpoint")
+    return target.published()

@@ -120,7 +120,9 @@ def events_stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "events")
     schema = T.StructType([EVENTS["user_id"], EVENTS["event_id"], EVENTS["ts"], EVENTS["event_type"],
                            EVENTS["value"], EVENTS["props"]])
-    target = FeedTarget(root=f"{run}/target", schema=schema, keys=("user_id",), version="event_id",
-                        copied=tuple(schema.fieldNames()), applied_col="event_id")
+    spec = jobs.TableSpec(target="[replica].[dbo].[last_event]", source_name="[dbo].[events]", source=None,
+                          target_schema=schema, target_root=f"{run}/data", keys=("user_id",), version="event_id",
+                          applied="event_id")
+    target = FeedTarget(spec, SyncState(spark, f"{run}/state"))
     run_feed(spark, f"{data_dir}/{{events.parquet}}", EVENTS, target, f"{run}/checkpoint")
-    return target.published(spark)
+    return target.published()

@@ -68,9 +68,24 @@ def shared_work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared work root for one job run."""
-    return f"{shared_work_root(spark)}/tablesync/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_work_root(spark)}/tablesync/{purpose}-{uuid.uuid4().hex}"
+    _made.add(folder)
+    return folder
+
+
+def remove_run_folder(spark: SparkSession, folder: str) -> bool:
+    """Free the storage of a work folder that this process has made; any other folder stays."""
+    if folder not in _made:
+        return False
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _made.discard(folder)
+    return True
 
 
 def default_parallelism(spark: SparkSession) -> int:

@@ -76,8 +76,13 @@ FK_DECL = _schema(
 
 # State kept by the jobs: control rows are appended, the latest per target
 # (highest seq) is current; ``location`` names the published snapshot.
+# What the library adds to a control row: its place in the series of rows, the folder of the current
+# replica, the highest version that the change feed has brought, the version that rows without a version
+# of their own stand for (NULL: the watermark), and folders of saved changes that are not merged yet.
 SYNC_CONTROL = T.StructType(COPY_CONTROL.fields + [
-    T.StructField("seq", T.LongType(), True), T.StructField("location", T.StringType(), True)])
+    T.StructField("seq", T.LongType(), True), T.StructField("location", T.StringType(), True),
+    T.StructField("feed_watermark", T.StringType(), True), T.StructField("base_watermark", T.StringType(), True),
+    T.StructField("staged", T.ArrayType(T.StringType()), True)])
 
 SYNC_LOG = _schema(
     ("seq", T.LongType()), ("logged_at", _TS), ("source_table", T.StringType()),

@@ -8,6 +8,11 @@ holds the switch for incremental copies, the last watermark, the status and
 the location of the published replica snapshot. Writing the data snapshot
 first and the control row second means a target moves to a new snapshot and
 a new watermark together, or not at all.
+
+Two marks are kept apart. The ``watermark`` is the version up to which a copy or sync has
+read the whole source, or saved its changes in ``staged`` folders; syncs start there. The
+``feed_watermark`` is the highest version that a change feed has brought; lower versions of
+other rows may still be on their way, so no sync relies on it.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.sources.hub_tables import SYNC_CONTROL, SYNC_LOG
+from tablesync.sources.hub_tables import COPY_CONTROL, SYNC_CONTROL, SYNC_LOG
 from tablesync.sources.tables import read_if_present
 
 # Step-log operation codes: clearing a target, loading rows, merging changes,
@@ -28,6 +33,8 @@ from tablesync.sources.tables import read_if_present
 TRUNCATE, INSERT, MERGE, DEL_INCR, ERROR = "Truncate", "Insert", "Merge", "Del Incr", "Error"
 
 _CONTROL_FIELDS = [f.name for f in SYNC_CONTROL.fields]
+_HUB_FIELDS = [f.name for f in COPY_CONTROL.fields]
+_KEPT_FIELDS = [c for c in _CONTROL_FIELDS if c not in (*_HUB_FIELDS, "seq")]
 _seq_lock = threading.Lock()
 _seq_state = {"last": 0}
 
@@ -80,20 +87,16 @@ class SyncState:
         loc = F.lit(None).cast("string")
         for target, path in (locations or {}).items():
             loc = F.when(F.col("target_table") == target, F.lit(path)).otherwise(loc)
-        seeded = copy_control.select(*[F.col(c) for c in _CONTROL_FIELDS[:-2]],
-                                     F.lit(0).cast("bigint").alias("seq"), loc.alias("location"))
+        seeded = copy_control.select(*_HUB_FIELDS, F.lit(0).cast("bigint").alias("seq"), loc.alias("location"))
         seeded.write.mode("errorifexists").parquet(f"{self.control_path}/append-{next_seq()}")
 
     def append_rows(self, rows: DataFrame) -> None:
-        """Append many control rows at once (control columns; ``seq`` and
-        ``location`` are added, the location carried over from the current row)."""
+        """Append many control rows at once (the hub's columns; the library's own are
+        carried over from each target's current row)."""
         self.flush()
         seq = next_seq()
-        current = self.current().select("target_table", F.col("location").alias("_loc"))
-        out = (rows.select(*[F.col(c) for c in _CONTROL_FIELDS[:-2]])
-                   .join(current, "target_table", "left")
-                   .select(*[F.col(c) for c in _CONTROL_FIELDS[:-2]], F.lit(seq).cast("bigint").alias("seq"),
-                           F.col("_loc").alias("location")))
+        out = (rows.select(*_HUB_FIELDS).join(self.current().select("target_table", *_KEPT_FIELDS), "target_table", "left")
+                   .select(*_HUB_FIELDS, F.lit(seq).cast("bigint").alias("seq"), *_KEPT_FIELDS))
         out.write.mode("errorifexists").parquet(f"{self.control_path}/append-{seq}")
         with self._lock:
             self._latest.clear()
@@ -106,7 +109,7 @@ class SyncState:
         self.log_many([(source, target, ERROR, None, message) for target, source, message in failures])
         updates = self.spark.createDataFrame([(t, s, m) for t, s, m in failures],
                                              "target_table string, _source string, _message string")
-        current = self.current().select(*_CONTROL_FIELDS[:-2])
+        current = self.current().select(*_HUB_FIELDS)
         rows = updates.join(current, "target_table", "left").select(
             "target_table", F.coalesce("use_incremental", F.lit(True)).alias("use_incremental"),
             F.coalesce("source_table", "_source").alias("source_table"), "last_copy_at", "watermark",
@@ -139,6 +142,11 @@ class SyncState:
                     .orderBy(F.col("seq").desc()).limit(1).collect())
         return rows[0].asDict() if rows else None
 
+    def forget(self, target: str) -> None:
+        """Read the target's row anew next time: another job may have written it."""
+        with self._lock:
+            self._latest.pop(target, None)
+
     def record(self, target: str, **changes) -> dict:
         """Append a control row for ``target``: the current row with ``changes``.
 

@@ -1,207 +1,122 @@
-"""Applying a change feed to a keyed target with Structured Streaming.
-
-The feed is read as a file stream with a declared schema; progress lives in
-the stream checkpoint. Every micro-batch (``foreachBatch``):
-
-1. reduces the batch to one winner per key -- the row with the highest
-   version -- with a grouped ``max_by`` (partial aggregation, so a key with
-   many versions never lands whole in one task);
-2. merges the winners into the current target snapshot under a version
-   guard: a winner replaces a target row only when its version is higher
-   than the version applied to that row so far, so late rows and replayed
-   batches never overwrite a newer version;
-3. if any winner is newer, writes the complete new snapshot to a folder named by
-   the epoch, then appends a commit row naming it. Each write takes a fresh folder, so the
-   snapshot being read is never overwritten; a replayed epoch merges the same
-   winners again and, being version-guarded, changes nothing.
-
-The target keeps the applied version per key in a column (the version column
-itself, or a separate one when the target's schema has none). Deletions never
-appear in a feed; apply them from a source snapshot afterwards
-(:func:`tablesync.operators.incremental.propagate_deletes`).
+"""Applying a change feed to a keyed replica with Structured Streaming.
+
+The feed is reduced while it streams: a ``max_by`` per key in Spark's state store keeps the newest row
+of every key that the feed has brought, so late and replayed rows never win, also after a restart. Each
+micro-batch saves the keys that it touched as staged changes and names them in the replica's control row.
+The replica itself is written only once per interval, from all changes saved since; a run that breaks off
+in between leaves them to the next run or sync.
+
+A feed shares its replica with syncs through the control row. It keeps a mark of its own, the highest
+version it has brought, and never moves the watermark: lower versions of other rows may still be on
+their way, and only a sync reads everything up to a version. Deletions never appear in a feed; a
+sync applies them, or :func:`tablesync.plans.jobs.remove_deleted`.
+
+The state store holds one row per key of the feed. For feeds with very many keys, let it keep them on disk:
+``spark.sql.streaming.stateStore.providerClass`` names Spark's RocksDB provider.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.functions.versions import BIGINT_MAX, above
-from tablesync.operators.incremental import latest_per_key, matched_keys, propagate_deletes
-from tablesync.sources.state import next_seq
+from tablesync.functions.versions import above, format_watermark, parse_watermark
+from tablesync.operators.columns import plan_columns
+from tablesync.operators.incremental import latest_per_key
+from tablesync.plans.merge import TableSpec, merge_staged, read_replica, stage_changes
+from tablesync.session import new_run_folder, remove_run_folder
+from tablesync.sources.state import MERGE, SyncState, utc_now
 
-COMMITS = "_commits"
-COMMIT_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()),
-                              T.StructField("location", T.StringType()),
-                              T.StructField("seq", T.LongType())])
+# Holds each row's applied version in replicas that declare no such column themselves.
+APPLIED = "_applied_version"
 
 
-@dataclass
 class FeedTarget:
-    """A keyed target maintained from a feed.
-
-    ``schema`` is the target's schema as published; ``copied`` the columns a
-    feed row writes; ``applied_col`` the column holding the applied version
-    (added to stored snapshots when it is not part of ``schema``). ``floor``
-    ignores feed rows at or below a version already contained in an initial
-    snapshot; ``initial_location`` is that snapshot (rows counted as version
-    ``floor``). ``on_commit(epoch, location, top_version)`` runs after each
-    batch, once its snapshot is committed, with the highest version the
-    batch applied (None when it applied nothing and the snapshot stayed) -- the place to advance a
-    stored watermark. ``replica_state()`` returns the location and watermark
-    that are current for everyone who writes the replica; each batch starts
-    there, so rows that a sync merged between two batches stay.
+    """A keyed replica kept current from a change feed.
+
+    ``spec`` describes the replica; its ``source`` is not read. ``batches_per_merge`` micro-batches are
+    collected before the replica is written; None collects all of a run. Feed rows at or below the version
+    that the replica was loaded at are ignored, and so are rows without a key or version. A feed has to
+    bring every column that syncs copy into the same replica.
     """
 
-    root: str
-    schema: T.StructType
-    keys: tuple[str, ...]
-    version: str
-    copied: tuple[str, ...]
-    applied_col: str
-    floor: int | None = None
-    initial_location: str | None = None
-    batches: list = field(default_factory=list)
-    prepared: bool = field(default=False, repr=False)
-    on_commit: Callable[[int, str, int | None], None] | None = field(default=None, repr=False)
-    replica_state: Callable[[], tuple[str, int | None]] | None = field(default=None, repr=False)
-
-    def prepare(self, spark: SparkSession) -> None:
-        """Create the (empty) commit list, once."""
-        if not self.prepared:
-            spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(f"{self.root}/{COMMITS}")
-            self.prepared = True
-
-    @property
-    def stored_schema(self) -> T.StructType:
-        if self.applied_col in self.schema.fieldNames():
-            return self.schema
-        return T.StructType(self.schema.fields + [T.StructField(self.applied_col, T.LongType(), True)])
-
-    def current_location(self, spark: SparkSession) -> str | None:
-        self.prepare(spark)
-        rows = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                     .parquet(f"{self.root}/{COMMITS}")
-                     .orderBy(F.col("seq").desc()).limit(1).collect())
-        if rows:
-            return rows[0]["location"]
-        return self.initial_location
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The published target, with its applied-version column."""
-        location = self.current_location(spark)
-        if location is None:
-            return spark.createDataFrame([], self.stored_schema)
-        if location == self.initial_location and self.applied_col not in self.schema.fieldNames():
-            return (spark.read.schema(self.schema).parquet(location)
-                         .withColumn(self.applied_col, F.lit(None if self.floor is None else min(self.floor, BIGINT_MAX)).cast("bigint")))
-        return spark.read.schema(self.stored_schema).parquet(location)
-
-    def published(self, spark: SparkSession) -> DataFrame:
-        """The published target in its own schema."""
-        return self.current(spark).select(*self.schema.fieldNames())
-
-    def _join_replica(self, spark: SparkSession) -> None:
-        """Continue from a snapshot that another job has published since the last batch.
-
-        Its rows count as applied up to the watermark stored with it.
+    def __init__(self, spec: TableSpec, state: SyncState, batches_per_merge: int | None = None):
+        self.spec = spec if spec.applied else replace(spec, source=None, applied=APPLIED)
+        self.state, self.batches_per_merge = state, batches_per_merge
+        self.batches: list[int] = []
+        self._copied: tuple[str, ...] = ()
+
+    def _row(self) -> dict:
+        """The control row as it stands for everyone who writes the replica."""
+        state = SyncState(self.state.spark, self.state.folder)
+        return state.current_row(self.spec.target) or state.record(self.spec.target, source_table=self.spec.source_name)
+
+    def published(self) -> DataFrame:
+        """The replica in its own schema."""
+        return read_replica(self.spec, self.state.spark, self._row()["location"]) \
+            .select(*self.spec.target_schema.fieldNames())
+
+    def newest(self, changes: DataFrame) -> DataFrame:
+        """The feed's newest row per key: only columns that the replica takes, and the version."""
+        spec, row = self.spec, self._row()
+        base = parse_watermark(row["base_watermark"] or row["watermark"])
+        plan = plan_columns(changes.schema, spec.target_schema, spec.exclude, spec.never_copied)
+        self._copied = spec.copied(changes)
+        rows = changes.select(*dict.fromkeys([*(source for _, source in plan.copied), spec.version]))
+        return latest_per_key(rows.where(F.col(spec.version).isNotNull() & above(F.col(spec.version), base)),
+                              list(spec.keys), spec.version)
+
+    def collect_batch(self, newest: DataFrame, epoch: int) -> None:
+        """The ``foreachBatch`` step: save the batch's changes, and merge when enough have gathered.
+
+        A replayed batch is saved again, which changes nothing.
         """
-        if self.replica_state is None:
+        self.batches.append(int(epoch))
+        folder, rows, top = stage_changes(self.spec, newest, from_source=False)
+        if rows:
+            row = self._row()
+            mark = max(x for x in (top, parse_watermark(row["feed_watermark"])) if x is not None)
+            self._record(feed_watermark=format_watermark(mark), staged=[*(row["staged"] or []), folder])
+        if self.batches_per_merge and len(self._row()["staged"] or []) >= self.batches_per_merge:
+            self.merge()
+
+    def merge(self) -> None:
+        """Write the replica from all saved changes; nothing is written if none is newer than its rows."""
+        row = self._row()
+        if not row["staged"]:
             return
-        location, watermark = self.replica_state()
-        if location != self.current_location(spark):
-            self.initial_location, self.floor = location, watermark
-            self._commit(spark, self.batches[-1] if self.batches else -1, location)
-
-    # -- the micro-batch step --------------------------------------------
-    def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """The ``foreachBatch`` step: merge one micro-batch and publish the new snapshot."""
-        spark = batch.sparkSession
-        keys = list(self.keys)
-        self._join_replica(spark)
-        rows = batch.select(*dict.fromkeys([*keys, *self.copied, self.version]))
-        if self.floor is not None:
-            rows = rows.where(above(F.col(self.version), self.floor))
-        winners = latest_per_key(rows, keys, self.version)
-        current, location = self.current(spark), self.current_location(spark)
-        applied = current.select(*keys, F.col(self.applied_col).alias("_applied"))
-        top = (winners.select(*keys, F.col(self.version).alias("_version")).join(applied, keys, "left")
-                      .where(F.col("_applied").isNull() | (F.col("_version") > F.col("_applied")))
-                      .agg(F.max("_version")).collect()[0][0])
-        if top is not None or location is None:
-            merged = guarded_upsert(current, winners, keys, self.copied, self.version, self.applied_col)
-            location = f"{self.root}/epoch-{epoch_id}-{uuid.uuid4().hex}"
-            merged.write.mode("errorifexists").parquet(location)
-            self._commit(spark, int(epoch_id), location)
-        self.batches.append(int(epoch_id))
-        if self.on_commit:
-            self.on_commit(int(epoch_id), location, None if top is None else int(top))
-
-    def _commit(self, spark: SparkSession, epoch: int, location: str) -> None:
-        spark.createDataFrame([(epoch, location, next_seq())], COMMIT_SCHEMA).coalesce(1).write \
-            .mode("errorifexists").parquet(f"{self.root}/{COMMITS}/commit-{epoch}-{uuid.uuid4().hex}")
-
-    def apply_deletes(self, spark: SparkSession, source: DataFrame) -> str:
-        """Remove target rows whose key no longer occurs in ``source``; commit and return the snapshot."""
-        keys = list(self.keys)
-        kept = propagate_deletes(self.current(spark), source, keys)
-        location = f"{self.root}/deletes-{uuid.uuid4().hex}"
-        kept.write.mode("errorifexists").parquet(location)
-        self._commit(spark, self.batches[-1] if self.batches else -1, location)
-        return location
-
-
-def guarded_upsert(target: DataFrame, winners: DataFrame, keys: list[str], copied: tuple[str, ...],
-                   version: str, applied_col: str) -> DataFrame:
-    """Upsert winners into target only where their version is newer than the applied one."""
-    w = winners.select(*[F.col(c).alias(f"_w_{c}") for c in dict.fromkeys([*copied, version])])
-    cond = None
-    for k in keys:
-        part = target[k] == w[f"_w_{k}"]
-        cond = part if cond is None else cond & part
-    joined = target.join(w, cond, "left")
-    newer = F.col(f"_w_{version}").isNotNull() & (
-        F.col(applied_col).isNull() | (F.col(f"_w_{version}") > F.col(applied_col)))
-    cols = []
-    for name in target.columns:
-        if name == applied_col:
-            cols.append(F.when(newer, F.col(f"_w_{version}")).otherwise(F.col(name)).alias(name))
-        elif name in copied and name not in keys:
-            cols.append(F.when(newer, F.col(f"_w_{name}")).otherwise(target[name]).alias(name))
-        else:
-            cols.append(target[name].alias(name))
-    updated = joined.select(*cols)
-    inserts = winners.join(matched_keys(target, winners, keys), keys, "left_anti")
-    ins_cols = []
-    for fld in target.schema.fields:
-        if fld.name == applied_col:
-            ins_cols.append(F.col(version).cast("bigint").alias(fld.name))
-        elif fld.name in copied:
-            ins_cols.append(F.col(fld.name).cast(fld.dataType).alias(fld.name))
-        else:
-            ins_cols.append(F.lit(None).cast(fld.dataType).alias(fld.name))
-    return updated.unionByName(inserts.select(*ins_cols))
-
-
-def apply_stream(changes: DataFrame, target: FeedTarget, checkpoint: str,
-                 available_now: bool = True, processing_time: str | None = None):
+        spark, work = self.state.spark, new_run_folder(self.state.spark, "feed-merge")
+        location, counts = merge_staged(self.spec, spark, row, row["staged"], work, self._copied)
+        self.state.log(self.spec.source_name, self.spec.target, MERGE, sum(counts.values()))
+        self._record(location=location, base_watermark=row["base_watermark"] or row["watermark"], staged=None,
+                     is_ok=True, message=None, last_copy_at=utc_now())
+        for folder in (work, *row["staged"]):
+            remove_run_folder(spark, folder)
+
+    def _record(self, **changes) -> None:
+        self.state.forget(self.spec.target)
+        self.state.record(self.spec.target, **changes)
+
+
+def apply_stream(changes: DataFrame, target: FeedTarget, checkpoint: str, available_now: bool = True,
+                 processing_time: str | None = None) -> StreamingQuery:
     """Apply a streaming DataFrame of changes (files, Kafka, ...) to ``target``.
 
-    With ``available_now`` the query processes what is there and stops, and
+    With ``available_now`` the query processes what is there, merges it and stops, and
     this call waits for it; otherwise it runs every ``processing_time`` and the
-    started query is returned for the caller to manage.
+    started query is returned for the caller to manage (``target.merge()`` writes what it
+    has saved last).
     """
-    target.prepare(changes.sparkSession)
-    writer = (changes.writeStream.foreachBatch(target.apply_batch)
-                     .option("checkpointLocation", checkpoint))
+    writer = (target.newest(changes).writeStream.outputMode("update").foreachBatch(target.collect_batch)
+              .option("checkpointLocation", checkpoint))
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
+        target.merge()
         return query
     return writer.trigger(processingTime=processing_time or "1 minute").start()
 

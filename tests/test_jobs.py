@@ -243,3 +243,42 @@ def test_restarted_process_resumes_from_saved_state(spark, scratch):
     done = jobs.incremental_sync(spec(spark, scratch, changed), SyncState(spark, folder), slice_size=2)
     assert spark.read.parquet(done.location).count() == 9
     assert SyncState(spark, folder).log_table().where("operation = 'Merge'").count() == 3
+
+
+def test_a_sync_that_breaks_off_goes_on_at_the_next_slice(spark, scratch):
+    name, columns = "[replica].[dbo].[t]", "id bigint, v string, ver bigint"
+    jobs.sync_table(spec(spark, scratch, spark.createDataFrame([(0, "a", 1)], columns)), SyncState(spark, f"{scratch}/state"))
+    source = spark.createDataFrame([(0, "a", 1)] + [(i, f"v{i}", 10 + i) for i in range(1, 17)], columns)
+    broken = source.withColumn("v", F.when(F.col("ver") == 18, F.raise_error(F.lit("connection lost"))).otherwise(F.col("v")))
+
+    def run(rows, **options):
+        before = SyncState(spark, f"{scratch}/state").control().count()
+        result = jobs.sync_table(spec(spark, scratch, rows), SyncState(spark, f"{scratch}/state"), slice_size=2, **options)
+        control = SyncState(spark, f"{scratch}/state").control().orderBy("seq").collect()[before:]
+        return result, [(int(r["watermark"], 16), r["is_ok"]) for r in control]
+
+    result, control = run(broken)
+    assert not result.is_ok and control == [(12, None), (14, None), (16, None), (16, False)]
+    result, control = run(source)
+    assert result.is_ok and control == [(18, None), (20, None), (22, None), (24, None), (26, None), (26, True)]
+    assert spark.read.parquet(result.location).count() == 17
+    # The first load wrote one snapshot, and both runs together another.
+    assert len(glob.glob(f"{scratch}/data/snapshot-*")) == 2
+    merges = SyncState(spark, f"{scratch}/state").log_table().where("operation = 'Merge'").collect()
+    assert [m["rows_affected"] for m in merges] == [2] * 8
+    assert not SyncState(spark, f"{scratch}/state").current_row(name)["staged"]
+
+
+def test_a_row_that_changes_between_two_runs_ends_with_its_newest_values(spark, scratch):
+    columns = "id bigint, v string, ver bigint"
+
+    def run(rows, **options):
+        return jobs.incremental_sync(spec(spark, scratch, spark.createDataFrame(rows, columns)),
+                                     SyncState(spark, f"{scratch}/state"), slice_size=1, **options)
+
+    jobs.sync_table(spec(spark, scratch, spark.createDataFrame([(1, "a", 1), (2, "b", 2)], columns)),
+                    SyncState(spark, f"{scratch}/state"))
+    assert not run([(1, "A", 3), (2, "b", 2), (3, "c", 4), (4, "d", 5)], max_slices=2, deletes=True).is_ok
+    # Row 3 was saved and has left the source since; row 1 was saved and has changed again.
+    done = run([(1, "AA", 6), (2, "b", 2), (4, "d", 5)], deletes=True)
+    assert sorted(tuple(r) for r in spark.read.parquet(done.location).collect()) == [(1, "AA"), (2, "b"), (4, "d")]
