@@ -16,6 +16,7 @@ from tablesync.llm.repeated_passages import remove_repeated_passages
 from tablesync.llm.sequence_packing import pack_sequences
 from tablesync.llm.similar_documents import similar_documents
 from tablesync.llm.token_counts import count_tokens, token_lengths
+from tablesync.llm.vector_duplicates import near_duplicate_vectors
 from tablesync.llm.vector_search import nearest_vectors as find_nearest
 
 #: Documents that score less are taken for junk.
@@ -58,6 +59,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label with a cosine of 0.93 or more, and its group."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"), least_cosine=0.93)
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
     return scan_licenses(read(spark, data_dir, "documents"))
