@@ -1,13 +1,10 @@
 """Distributed ranking: cutting a table into consecutive ranges of N rows.
 
 An unpartitioned window (``row_number() over (order by key)``) moves every
-row to a single task. Instead the ordering column is range-partitioned,
-sorted within each partition and checkpointed (range boundaries are sampled,
-so the partitioning must be fixed before it is used twice). Each partition is
-then counted, the running offsets of the small per-partition table are
-computed and broadcast -- its size is bounded by the number of partitions --
-and every row's rank is its partition offset plus its position inside the
-partition.
+row to a single task. Instead the rows are written in order, once: range-partitioned,
+and sorted within each file. Parquet knows every row's position in its file, so a
+row's rank is that position plus the rows of the files before. Only a summary with
+one row per file is put in order and broadcast; its size is bounded by the number of files.
 """
 
 from __future__ import annotations
@@ -15,92 +12,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.session import default_parallelism
+from tablesync.session import default_parallelism, new_run_folder
 
 # Rows per range partition when the number of partitions is not given: a
 # key column of this many rows is tens of megabytes, far below executor memory.
 ROWS_PER_PARTITION = 5_000_000
 
-# monotonically_increasing_id() keeps the partition id in the upper 31 bits
-# and the record number inside the partition in the lower 33 bits.
-_RECORD_BITS = 33
-_RECORD_MASK = (1 << _RECORD_BITS) - 1
-
-
 def range_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
     """How many range partitions keep each one near ``rows_per_partition`` rows.
 
     At least the session's default parallelism. The row count of a Parquet
     scan reads only row-group metadata.
     """
-    return _partitions_for_rows(df.sparkSession, df.count(), rows_per_partition)
+    return max(default_parallelism(df.sparkSession), -(-df.count() // rows_per_partition))
 
 
-def _partitions_for_rows(spark, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    return max(default_parallelism(spark), -(-rows // rows_per_partition))
+def in_order(df: DataFrame, order_col: str, num_partitions: int) -> DataFrame:
+    """``df`` laid out for writing: each file sorted, and all of its values before those of the next."""
+    return df.repartitionByRange(num_partitions, F.col(order_col)).sortWithinPartitions(order_col)
 
 
-def ranked(df: DataFrame, order_col: str, num_partitions: int | None = None) -> DataFrame:
-    """``df`` with a 1-based ``_rank`` by ascending ``order_col``.
+def file_ranges(written: DataFrame, order_col: str, size: int) -> DataFrame:
+    """Consecutive ranges of ``size`` ranks in a table written by :func:`in_order`.
 
-    Ties receive consecutive ranks in an unspecified order. The result is
-    checkpointed to the shared checkpoint folder, so it is stable when used
-    by more than one action.
-    """
-    n = num_partitions or range_partitions(df)
-    ordered = (df.repartitionByRange(n, F.col(order_col))
-                 .sortWithinPartitions(F.col(order_col))
-                 .withColumn("_row_id", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
-    with_part = ordered.select("*", F.shiftrightunsigned("_row_id", _RECORD_BITS).alias("_part"),
-                               (F.col("_row_id").bitwiseAND(F.lit(_RECORD_MASK))).alias("_pos"))
-    sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_part")
-                                       .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    return (with_part.join(F.broadcast(offsets), "_part")
-                     .select(*df.columns, (F.col("_offset") + F.col("_pos") + 1).alias("_rank")))
-
-
-def rank_ranges(df: DataFrame, order_col: str, size: int,
-                num_partitions: int | None = None) -> DataFrame:
-    """Consecutive ranges of ``size`` ranks: ``(batch_no, min_key, max_key, row_count)``.
-
-    Only non-empty ranges appear, numbered from 1; counts sum to the row
-    count. Only the ordering column is read.
+    Returns ``(batch_no, min_key, max_key, row_count)``. Only non-empty ranges appear, numbered
+    from 1; counts sum to the row count. ``written`` is read straight from its Parquet files; only the ordering
+    column is, and nothing but the ranges is shuffled.
     """
     if size <= 0:
         raise ValueError("size must be positive")
-    keys = df.select(order_col)
-    rows = keys.count()
-    if rows <= size:
-        # Everything fits in one range: a plain aggregate, no ranking needed.
-        return (keys.agg(F.min(order_col).alias("min_key"), F.max(order_col).alias("max_key"),
-                         F.count(F.lit(1)).alias("row_count"))
-                    .where(F.col("row_count") > 0)
-                    .select(F.lit(1).alias("batch_no"), "min_key", "max_key", "row_count"))
-    if num_partitions is None:
-        num_partitions = _partitions_for_rows(keys.sparkSession, rows)
-    r = ranked(keys, order_col, num_partitions)
-    return (r.groupBy(((F.col("_rank") - 1) / F.lit(size)).cast("int").alias("_b"))
-             .agg(F.min(order_col).alias("min_key"), F.max(order_col).alias("max_key"),
-                  F.count(F.lit(1)).alias("row_count"))
-             .select((F.col("_b") + 1).cast("int").alias("batch_no"), "min_key", "max_key",
-                     "row_count"))
+    rows = written.select(F.col(order_col).alias("_key"), F.col("_metadata.file_path").alias("_file"),
+                          F.col("_metadata.row_index").alias("_at"))
+    files = rows.groupBy("_file").agg(F.min("_key").alias("_min"), F.max("_key").alias("_max"), F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_min", "_max", "_file").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = files.select("_file", F.coalesce(before, F.lit(0)).alias("_before"))
+    return (rows.join(F.broadcast(offsets), "_file")
+                .groupBy(F.floor((F.col("_before") + F.col("_at")) / size).cast("int").alias("_range"))
+                .agg(F.min("_key").alias("min_key"), F.max("_key").alias("max_key"), F.count("*").alias("row_count"))
+                .select((F.col("_range") + 1).alias("batch_no"), "min_key", "max_key", "row_count"))
+
+
+def rank_ranges(df: DataFrame, order_col: str, size: int, num_partitions: int | None = None,
+                folder: str | None = None) -> DataFrame:
+    """:func:`file_ranges` of any table: its ordering column is written in order first.
+
+    It goes to ``folder``, which the result still reads, or to a fresh one.
+    """
+    folder = folder or new_run_folder(df.sparkSession, "in-order")
+    in_order(df.select(order_col), order_col, num_partitions or range_partitions(df)).write.parquet(folder)
+    return file_ranges(df.sparkSession.read.schema(df.select(order_col).schema).parquet(folder), order_col, size)
 
 
 def version_slices(pending: DataFrame, version: str, low: int | None, size: int,
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, folder: str | None = None) -> DataFrame:
     """Cut pending changes into version ranges of ``size`` rows.
 
     Returns ``(slice_no, low, high, row_count)``: ``high`` is the largest
     version of a full slice, and NULL (open) for a final partial slice; each
     ``low`` is the previous slice's ``high``, the first is ``low``. The window
-    runs over the small slice table only.
+    runs over the small slice table only. ``folder`` is that of :func:`rank_ranges`.
     """
-    stats = rank_ranges(pending, version, size, num_partitions)
+    stats = rank_ranges(pending, version, size, num_partitions, folder)
     w = Window.orderBy("slice_no")
     high = F.when(F.col("row_count") == size, F.col("max_key"))
     return (stats.select(F.col("batch_no").alias("slice_no"), high.cast("bigint").alias("high"),

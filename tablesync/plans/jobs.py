@@ -27,7 +27,7 @@ from tablesync.functions.versions import above, at_most, format_watermark, parse
 from tablesync.operators.columns import align_columns, plan_columns
 from tablesync.operators.compare import repair_actions
 from tablesync.operators.incremental import deleted_keys, propagate_deletes, upsert
-from tablesync.operators.ranking import range_partitions, rank_ranges, version_slices
+from tablesync.operators.ranking import file_ranges, in_order, range_partitions, version_slices
 from tablesync.plans.merge import (TableSpec, aligned, apply_actions, key_actions, merge_staged, read_replica,
                                    stage_changes, staged_rows)
 from tablesync.session import new_run_folder, remove_run_folder
@@ -134,8 +134,8 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
     """BATCH mode: a full load laid out in ascending key ranges.
 
     The aligned source is range-partitioned and sorted by the key and written
-    once; the ranges of ``batch_size`` ranks, with their counts, are computed
-    from the written key column by a distributed rank, written as a table
+    once; the ranges of ``batch_size`` ranks, with their counts, follow
+    from the positions of the keys in the written files. They are written as a table
     (``batches_location``) and logged as one Insert row each, straight from
     that table. Status is In Progress until the snapshot is published.
     The number of range partitions follows the row count
@@ -153,12 +153,11 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
     state.log(spec.source_name, spec.target, TRUNCATE)
     rows = aligned(spec, spec.source)
     n = range_partitions(spec.source, rows_per_partition)
-    laid_out = rows.repartitionByRange(n, F.col(key)).sortWithinPartitions(F.col(key))
-    location, loaded = write_snapshot(laid_out, spec.target_root)
+    location, loaded = write_snapshot(in_order(rows, key, n), spec.target_root)
     spark = rows.sparkSession
     written = spark.read.schema(spec.target_schema).parquet(location)
     batches_location = f"{new_run_folder(spark, 'batches')}/batches"
-    rank_ranges(written.select(key), key, batch_size).write.mode("errorifexists").parquet(batches_location)
+    file_ranges(written, key, batch_size).write.mode("errorifexists").parquet(batches_location)
     batches = spark.read.parquet(batches_location)
     state.log_frame(batches.select(F.lit(spec.source_name).alias("source_table"),
                                    F.lit(spec.target).alias("target_table"), F.lit(INSERT).alias("operation"),
@@ -173,7 +172,9 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
 def _slice_bounds(spec: TableSpec, low: int | None, high: int | None, size: int) -> list[int]:
     """The highest version of each slice of ``size`` pending changes: one number per slice."""
     pending = spec.source.where(above(F.col(spec.version), low) & at_most(F.col(spec.version), high)).select(spec.version)
-    slices = version_slices(pending, spec.version, low, size).orderBy("slice_no").collect()
+    folder = new_run_folder(pending.sparkSession, "versions")
+    slices = version_slices(pending, spec.version, low, size, folder=folder).orderBy("slice_no").collect()
+    remove_run_folder(pending.sparkSession, folder)
     return [high if r["high"] is None else r["high"] for r in slices]
 
 

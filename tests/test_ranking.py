@@ -64,3 +64,19 @@ def test_version_slices_match_a_brute_force_cut(spark, versions, size, low):
         want.append((i // size + 1, prev, high, len(chunk)))
         prev = high
     assert got == want
+
+
+def test_ranges_follow_file_positions_without_a_second_shuffle(spark, scratch):
+    import io
+    from contextlib import redirect_stdout
+    from tablesync.operators.ranking import file_ranges, in_order
+    rows = spark.range(5000).selectExpr("IF(id % 100 = 7, NULL, id * 37 % 5000) AS k", "repeat('x', 50) AS payload")
+    in_order(rows, "k", 6).write.option("maxRecordsPerFile", 300).parquet(f"{scratch}/t")
+    found = file_ranges(spark.read.parquet(f"{scratch}/t"), "k", 1000)
+    keys = sorted((-1 if r.k is None else r.k) for r in rows.collect())
+    want = [(n + 1, min(k for k in keys[n * 1000:][:1000] if k >= 0), keys[n * 1000 + 999], 1000) for n in range(5)]
+    assert sorted(tuple(r) for r in found.collect()) == want
+    with redirect_stdout(plan := io.StringIO()):
+        found.explain("formatted")
+    text = plan.getvalue()
+    assert "rangepartitioning" not in text and "payload" not in text
