@@ -28,11 +28,11 @@ from tablesync.operators.columns import align_columns, plan_columns
 from tablesync.operators.compare import repair_actions
 from tablesync.operators.incremental import deleted_keys, propagate_deletes, upsert
 from tablesync.operators.ranking import file_ranges, in_order, range_partitions, version_slices
-from tablesync.plans.merge import (TableSpec, aligned, apply_actions, key_actions, merge_staged, read_replica,
+from tablesync.plans.merge import (TableSpec, aligned, apply_actions, merge_staged, read_replica,
                                    stage_changes, staged_rows)
 from tablesync.session import new_run_folder, remove_run_folder
 from tablesync.sources.state import DEL_INCR, ERROR, INSERT, MERGE, TRUNCATE, SyncState, utc_now
-from tablesync.sources.tables import write_snapshot
+from tablesync.sources.tables import read_if_present, write_snapshot
 
 # Copy modes, and the status message of a full load under way.
 SIMPLE, BATCH, INCREMENTAL = "SIMPLE", "BATCH", "INCREMENTAL"
@@ -107,6 +107,21 @@ def _publish_load(spec: TableSpec, state: SyncState, mark: str | None, location:
         mark = row.get("watermark")
     state.record(spec.target, source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True, message=None,
                  location=location, watermark=mark, base_watermark=None, staged=None)
+    remove_old_copies(spec, state)
+
+
+def stored_copies(spec: TableSpec, state: SyncState) -> list[str]:
+    """The folders of the replica's complete copies that can still be read, the oldest first."""
+    published = state.control().where((F.col("target_table") == spec.target) & F.col("location").isNotNull()) \
+        .groupBy("location").agg(F.min("seq").alias("seq")).orderBy("seq").collect()
+    return [r["location"] for r in published if read_if_present(state.spark, r["location"], spec.stored_schema) is not None]
+
+
+def remove_old_copies(spec: TableSpec, state: SyncState) -> None:
+    """Keep the last ``spec.keep_copies`` copies; only copies that this process has written are removed."""
+    if spec.keep_copies is not None:
+        for location in stored_copies(spec, state)[:-max(1, spec.keep_copies)]:
+            remove_run_folder(state.spark, location)
 
 
 def full_refresh(spec: TableSpec, state: SyncState) -> SyncResult:
@@ -136,7 +151,7 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
     The aligned source is range-partitioned and sorted by the key and written
     once; the ranges of ``batch_size`` ranks, with their counts, follow
     from the positions of the keys in the written files. They are written as a table
-    (``batches_location``) and logged as one Insert row each, straight from
+    (``batches_location``, unless ``keep_copies`` bounds the storage) and logged as one Insert row each, straight from
     that table. Status is In Progress until the snapshot is published.
     The number of range partitions follows the row count
     (``rows_per_partition`` full rows each), so files stay a bounded size.
@@ -156,13 +171,16 @@ def batched_load(spec: TableSpec, state: SyncState, batch_size: int = 200_000,
     location, loaded = write_snapshot(in_order(rows, key, n), spec.target_root)
     spark = rows.sparkSession
     written = spark.read.schema(spec.target_schema).parquet(location)
-    batches_location = f"{new_run_folder(spark, 'batches')}/batches"
+    batches_location = new_run_folder(spark, "batches")
     file_ranges(written, key, batch_size).write.mode("errorifexists").parquet(batches_location)
     batches = spark.read.parquet(batches_location)
     state.log_frame(batches.select(F.lit(spec.source_name).alias("source_table"),
                                    F.lit(spec.target).alias("target_table"), F.lit(INSERT).alias("operation"),
                                    F.col("row_count").alias("rows_affected"),
                                    F.lit(None).cast("string").alias("message"), "batch_no"), "batch_no")
+    if spec.keep_copies is not None:  # the log has the ranges
+        remove_run_folder(spark, batches_location)
+        batches_location = None
     mark = format_watermark(high) if high is not None else None
     _publish_load(spec, state, mark, location)
     return SyncResult(spec.target, BATCH, True, rows_affected=loaded, new_watermark=mark,
@@ -214,7 +232,7 @@ def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
             state.log(spec.source_name, spec.target, MERGE, rows)
             row = state.record(spec.target, watermark=format_watermark(upper), base_watermark=base, staged=staged,
                                is_ok=None, message=IN_PROGRESS)
-    if max_slices is not None and len(bounds) > max_slices:
+    if slice_size and max_slices is not None and len(bounds) > max_slices:
         stopped = f"stopped after {max_slices} of {len(bounds)} slices; the next run goes on from the saved watermark"
         state.log(spec.source_name, spec.target, ERROR, None, stopped)
         state.record(spec.target, is_ok=False, message=stopped)
@@ -229,18 +247,22 @@ def _merge_and_publish(spec: TableSpec, state: SyncState, row: dict, staged: lis
     work = new_run_folder(spark, "merge")
     if not staged:  # nothing pending: only deletions are left to apply
         staged = [stage_changes(spec, spec.source.where(F.lit(False)), from_source=True)[0]]
-    location, counts = merge_staged(spec, spark, row, staged, work, spec.copied(spec.source), spec.source, deletes)
-    deleted, merged = counts.get("delete", 0), counts.get("insert", 0) + counts.get("update", 0)
-    if deletes:
-        state.log(spec.source_name, spec.target, DEL_INCR, deleted)
-    if log_merge:
-        state.log(spec.source_name, spec.target, MERGE, merged)
-    mark = format_watermark(high)
-    base = row.get("base_watermark") or row.get("watermark")
-    state.record(spec.target, source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True, message=None,
-                 watermark=mark, location=location, base_watermark=base if spec.applied else None, staged=None)
-    for folder in (work, *staged):
-        remove_run_folder(spark, folder)
+    try:
+        location, counts = merge_staged(spec, spark, row, staged, work, spec.copied(spec.source), spec.source, deletes)
+        deleted, merged = counts.get("delete", 0), counts.get("insert", 0) + counts.get("update", 0)
+        if deletes:
+            state.log(spec.source_name, spec.target, DEL_INCR, deleted)
+        if log_merge:
+            state.log(spec.source_name, spec.target, MERGE, merged)
+        mark = format_watermark(high)
+        base = row.get("base_watermark") or row.get("watermark")
+        row = state.record(spec.target, source_table=spec.source_name, last_copy_at=utc_now(), is_ok=True, message=None,
+                           watermark=mark, location=location, base_watermark=base if spec.applied else None, staged=None)
+    finally:
+        # After a failure, changes that the control row names stay for the next run.
+        for folder in {work, *staged} - {*(row.get("staged") or [])}:
+            remove_run_folder(spark, folder)
+    remove_old_copies(spec, state)
     return SyncResult(spec.target, INCREMENTAL, True, merged, deleted, mark, location)
 
 

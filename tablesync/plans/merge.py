@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.functions.versions import BIGINT_MAX, above, at_most, parse_watermark
+from tablesync.functions.versions import BIGINT_MAX, parse_watermark
 from tablesync.operators.columns import align_columns, plan_columns
-from tablesync.operators.incremental import latest_per_key, merge_by_key_actions
-from tablesync.session import new_run_folder
+from tablesync.operators.incremental import BROADCAST_KEY_LIMIT, latest_per_key, merge_by_key_actions
+from tablesync.session import new_run_folder, remove_run_folder
 from tablesync.sources.tables import write_snapshot
 
 # Added to staged rows: the row's version, and whether a sync read it from the source itself.
 ROW_VERSION, FROM_SOURCE = "_row_version", "_from_source"
+# Groups whose keys are compared by count and digest before any key is looked at.
+KEY_GROUPS = 16_384
 
 
 @dataclass
@@ -39,6 +41,10 @@ class TableSpec:
     schema or beside it. With it, no merge ever puts an older version in place of a newer one;
     a replica that both a change feed and syncs keep current should have it. Rows copied by a
     full load have NULL there.
+
+    ``keep_copies`` bounds the storage of a replica that one process syncs again and again: after each good run,
+    only so many copies stay of those that this process has written, the current one included. Readers of older
+    copies have to be done by then. None keeps all.
     """
 
     target: str
@@ -55,6 +61,7 @@ class TableSpec:
     defaults: dict[str, object] = field(default_factory=dict)
     computed: dict[str, str] = field(default_factory=dict)
     applied: str | None = None
+    keep_copies: int | None = None
 
     @property
     def never_copied(self) -> tuple[str, ...]:
@@ -104,8 +111,12 @@ def staged_rows(spec: TableSpec, changes: DataFrame, from_source: bool) -> DataF
 def stage_changes(spec: TableSpec, changes: DataFrame, from_source: bool) -> tuple[str, int, int | None]:
     """Save changed source rows as new target rows; returns their folder, number and highest version."""
     folder, seen = new_run_folder(changes.sparkSession, "changes"), Observation()
-    staged_rows(spec, changes, from_source).observe(seen, F.count("*").alias("n"), F.max(ROW_VERSION).alias("top")) \
-        .write.mode("errorifexists").parquet(folder)
+    try:
+        staged_rows(spec, changes, from_source).observe(seen, F.count("*").alias("n"), F.max(ROW_VERSION).alias("top")) \
+            .write.mode("errorifexists").parquet(folder)
+    except Exception:
+        remove_run_folder(changes.sparkSession, folder)
+        raise
     return folder, int(seen.get["n"]), seen.get["top"]
 
 
@@ -120,49 +131,55 @@ def staged_changes(spec: TableSpec, spark: SparkSession, folders: list[str]) ->
         .drop("_order")
 
 
-def key_actions(target: DataFrame, source: DataFrame | None, keys: list[str], version: str | None = None,
-                low: int | None = None, high: int | None = None, deletes: bool = False,
-                changes: DataFrame | None = None, applied: str | None = None, base: int | None = None) -> DataFrame:
-    """One pass over the keys of both sides: what a merge must do per key.
-
-    Returns ``(keys..., _action)`` with action 'delete' (in the target, not in
-    the source; only with ``deletes``), 'insert' (changed in the source, not in
-    the target) or 'update' (changed in the source and in the target). The
-    same pass validates the source: a NULL or repeated source key fails the
-    job. Only key and version columns are read, and the per-key sums are
-    computed partially before the single shuffle.
+def key_actions(target: DataFrame, source: DataFrame | None, changes: DataFrame, keys: list[str],
+                deletes: bool = False, applied: str | None = None, base: int | None = None) -> DataFrame:
+    """What a merge of staged changes must do per key: ``(keys..., _action)``.
 
-    With ``changes``, staged rows, exactly these are the changed ones; without a source, only they
-    and the target are looked at. Changes at or below ``base`` are known to the target already. With
+    'insert' for changed keys that the target lacks, 'update' for those it holds, and with ``deletes`` 'delete'
+    for keys that the source no longer has. Changes at or below ``base`` are known to the target already. With
     ``applied``, so are those below a target row's own version, and those at it that no sync has read
-    from the source. With ``deletes``, a change whose key has left the source meanwhile is not applied.
-    """
-    key_cols = [F.col(k) for k in keys]
-    none = F.lit(None).cast("long")
-
-    def side(rows: DataFrame, t: int, s: int, c, own=none, new=none, sure=none) -> DataFrame:
-        return rows.select(*key_cols, F.lit(t).alias("_t"), F.lit(s).alias("_s"), c.alias("_c"), own.alias("_own"),
-                           new.alias("_new"), sure.alias("_sure"))
+    from the source. With ``deletes``, a change whose key has left the source meanwhile is not applied. Without a
+    source, only the changes and the target are looked at.
 
-    both = side(target, 1, 0, F.lit(0), F.col(applied).cast("long") if applied else none)
+    The keys of both sides are read once and summed up: one row per changed key, and for all other keys only a count and a
+    digest for each of ``KEY_GROUPS`` groups. Groups that agree on both sides hold no deletion. The keys of the others are
+    read again, and only they are shuffled. A NULL source key fails the job, and so does a repeated one among changed
+    keys; with ``deletes``, anywhere.
+    """
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    repeated = F.raise_error(F.concat(F.lit("repeated source key: "), F.concat_ws(",", *[F.col(k).cast("string") for k in keys])))
+    both = target.select(*keys, F.lit(1).alias("_t"), F.lit(0).alias("_s"),
+                         (F.col(applied) if applied else F.lit(None)).cast("long").alias("_own"))
     if source is not None:
-        changed = above(F.col(version), low) & at_most(F.col(version), high) if changes is None else F.lit(False)
-        both = both.unionByName(side(source, 0, 1, F.when(changed, 1).otherwise(0)))
-    if changes is not None:
-        both = both.unionByName(side(changes, 0, 0, F.lit(1), none, F.col(ROW_VERSION),
-                                     F.when(F.col(FROM_SOURCE), F.col(ROW_VERSION))))
-    per_key = both.groupBy(*key_cols).agg(*[F.sum(c).alias(c) for c in ("_t", "_s", "_c")],
-                                          *[F.max(c).alias(c) for c in ("_own", "_new", "_sure")])
+        checked = F.when(null_key, F.raise_error(F.lit("NULL source key")).cast("int")).otherwise(1)
+        both = both.unionByName(source.select(*keys, F.lit(0).alias("_t"), checked.alias("_s"),
+                                              F.lit(None).cast("long").alias("_own")))
+    both = both.withColumns({"_print": F.xxhash64(*keys), "_group": F.expr(f"pmod(xxhash64({', '.join(f'`{k}`' for k in keys)}), {KEY_GROUPS})")})
+    changed = changes.groupBy(*keys).agg(F.max(ROW_VERSION).alias("_new"),
+                                         F.max(F.when(F.col(FROM_SOURCE), F.col(ROW_VERSION))).alias("_sure"))
+    size = changes.agg(F.sum(sum((F.octet_length(F.col(k).cast("string")) + 16 for k in keys), F.lit(0)))).first()[0] or 0
+    names = changed.select(*keys, F.lit(True).alias("_changed"))
+    flagged = both.join(F.broadcast(names) if size <= BROADCAST_KEY_LIMIT else names, keys, "left")
+    is_changed = F.col("_changed").isNotNull()
+    sums = flagged.groupBy(*[F.when(is_changed, F.col(k)).alias(k) for k in keys],
+                           F.when(~is_changed, F.col("_group")).alias("_group")).agg(
+        F.sum("_t").alias("_t"), F.sum("_s").alias("_s"), F.bit_xor("_print").alias("_print"), F.max("_own").alias("_own"))
+
     stands = F.coalesce("_own", F.lit(None if base is None else min(base, BIGINT_MAX)).cast("long"))
     newer = F.coalesce(F.col("_new") > stands, F.lit(True)) | F.coalesce(F.col("_sure") == stands, F.lit(False))
-    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    gone = F.lit(deletes and source is not None) & (F.col("_s") == 0)
-    action = (F.when((F.col("_s") > 0) & null_key, F.raise_error(F.lit("NULL source key")))
-               .when(F.col("_s") > 1, F.raise_error(F.concat(F.lit("repeated source key: "),
-                                                              F.concat_ws(",", *[F.col(k).cast("string") for k in keys]))))
-               .when(gone, F.when(F.col("_t") > 0, F.lit("delete")))
-               .when((F.col("_c") > 0) & newer, F.when(F.col("_t") == 0, F.lit("insert")).otherwise(F.lit("update"))))
-    return per_key.select(*key_cols, action.alias("_action")).where(F.col("_action").isNotNull())
+    held, gone = F.coalesce("_t", F.lit(0)) > 0, F.lit(deletes and source is not None) & (F.coalesce("_s", F.lit(0)) == 0)
+    action = (F.when(F.col("_s") > 1, repeated).when(gone, F.when(held, F.lit("delete")))
+               .when(newer, F.when(held, F.lit("update")).otherwise(F.lit("insert"))))
+    actions = changed.join(sums.where("_group IS NULL").drop("_group", "_print"), keys, "left") \
+        .select(*keys, action.alias("_action")).where("_action IS NOT NULL")
+    if not deletes or source is None:
+        return actions
+    differing = sums.where("_group IS NOT NULL AND (_t <> _s OR _print <> 0)").select("_group")
+    opened = both.join(F.broadcast(differing), "_group", "left_semi")  # at most KEY_GROUPS numbers
+    removed = opened.groupBy(*keys).agg(F.sum("_t").alias("_t"), F.sum("_s").alias("_s")) \
+        .select(*keys, F.when(F.col("_s") > 1, repeated).when(F.col("_s") == 0, F.lit("delete")).alias("_action")) \
+        .where("_action IS NOT NULL")
+    return actions.unionByName(removed.join(names, keys, "left_anti"))
 
 
 def merge_staged(spec: TableSpec, spark: SparkSession, row: dict, folders: list[str], work: str,
@@ -174,7 +191,7 @@ def merge_staged(spec: TableSpec, spark: SparkSession, row: dict, folders: list[
     target = read_replica(spec, spark, row["location"])
     changes = staged_changes(spec, spark, folders)
     base = parse_watermark(row.get("base_watermark") or row.get("watermark"))
-    key_actions(target, source, list(spec.keys), deletes=deletes, changes=changes, applied=spec.applied, base=base) \
+    key_actions(target, source, changes, list(spec.keys), deletes, spec.applied, base) \
         .write.mode("errorifexists").parquet(f"{work}/key_actions")
     return apply_actions(spec, target, row["location"], changes, spark.read.parquet(f"{work}/key_actions"), copied)
 

@@ -73,13 +73,17 @@ _made: set[str] = set()
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared work root for one job run."""
-    folder = f"{shared_work_root(spark)}/tablesync/{purpose}-{uuid.uuid4().hex}"
+    return own_folder(f"{shared_work_root(spark)}/tablesync/{purpose}-{uuid.uuid4().hex}")
+
+
+def own_folder(folder: str) -> str:
+    """Note that this process is about to make a folder of a fresh name, so that it may remove it again."""
     _made.add(folder)
     return folder
 
 
 def remove_run_folder(spark: SparkSession, folder: str) -> bool:
-    """Free the storage of a work folder that this process has made; any other folder stays."""
+    """Free the storage of a folder that this process has made; any other folder stays."""
     if folder not in _made:
         return False
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -11,25 +11,24 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.session import own_folder, remove_run_folder
+
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None,
                     recursive: bool = False) -> DataFrame | None:
     """A Parquet table, or None if its path does not exist.
 
-    Spark itself looks the path up, so this holds for any storage that it can read.
+    The path is looked up with Spark's own file systems, so this holds for any storage that it can read.
     """
-    try:
-        reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-        return (reader.schema(schema) if schema is not None else reader).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found):
+        return None
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    return (reader.schema(schema) if schema is not None else reader).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -74,12 +73,14 @@ def write_snapshot(df: DataFrame, table_root: str, count: bool = True) -> tuple[
 
     Returns the folder and the number of rows written, counted while writing
     (``observe``), so the data is read once. The folder name is fresh, so a
-    concurrent reader of the previous snapshot is never affected.
+    concurrent reader of the previous snapshot is never affected. What a failed write leaves is removed.
     """
-    location = f"{table_root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
-    if count:
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
-        return location, int(obs.get["rows"])
-    df.write.mode("errorifexists").parquet(location)
-    return location, None
+    location = own_folder(f"{table_root.rstrip('/')}/snapshot-{uuid.uuid4().hex}")
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    try:
+        rows = df.observe(obs, F.count(F.lit(1)).alias("rows")) if count else df
+        rows.write.mode("errorifexists").parquet(location)
+    except Exception:
+        remove_run_folder(df.sparkSession, location)
+        raise
+    return location, int(obs.get["rows"]) if count else None

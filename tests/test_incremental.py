@@ -1,5 +1,6 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tablesync.operators.incremental import latest_per_key, propagate_deletes, upsert
 from tablesync.plans.jobs import incremental_merge
@@ -100,13 +101,14 @@ def test_no_trusted_declarations_give_an_empty_report(spark):
 @given(rows_strategy, rows_strategy, st.booleans())
 def test_merge_by_key_actions_equals_upsert_on_both_paths(spark, old, new, deletes):
     from tablesync.operators.incremental import merge_by_key_actions
-    from tablesync.plans.jobs import key_actions
+    from tablesync.plans.merge import FROM_SOURCE, ROW_VERSION, key_actions
     target = spark.createDataFrame([(k, a, b, "kept") for k, (a, b) in old.items()], TARGET)
     source = spark.createDataFrame([(k, a, b, 2 if k % 2 else 1) for k, (a, b) in new.items()],
                                    "k bigint, a string, b int, ver bigint")
     changes = source.where("ver > 1").drop("ver")
     # A small key action table, built here from the lazy key pass.
-    actions = spark.createDataFrame(key_actions(target, source, ["k"], "ver", 1, None, deletes).collect(),
+    staged = source.where("ver > 1").withColumnRenamed("ver", ROW_VERSION).withColumn(FROM_SOURCE, F.lit(True))
+    actions = spark.createDataFrame(key_actions(target, source, staged, ["k"], deletes).collect(),
                                     "k bigint, _action string")
     counts = {r["_action"]: r["n"] for r in actions.groupBy("_action").count().withColumnRenamed("count", "n").collect()}
     kept = propagate_deletes(target, source, ["k"]) if deletes else target
@@ -134,3 +136,29 @@ def test_updated_row_without_a_change_row_stays(spark):
     for limit in (0, 1 << 30):
         got = merge_by_key_actions(target, changes, actions, {"update": 2}, ["k"], ["k", "a", "b"], broadcast_limit=limit)
         assert sorted(tuple(r) for r in got.collect()) == [(1, "A", 9, "kept"), (2, "b", 2, "kept")]
+
+
+def test_only_keys_of_groups_that_differ_are_shuffled(spark):
+    from tablesync.plans.merge import FROM_SOURCE, KEY_GROUPS, ROW_VERSION, key_actions
+    target = spark.range(200_000).selectExpr("id AS k", "'v' AS v")
+    source = target.where("k % 20000 <> 3").union(spark.sql("SELECT 300000L, 'new'"))
+    staged = source.where("k >= 199990").select("k", "v", F.lit(5).alias(ROW_VERSION), F.lit(True).alias(FROM_SOURCE))
+    actions = key_actions(target, source, staged, ["k"], deletes=True)
+    found = {(r.k, r._action) for r in actions.collect()}
+    assert found == {(k, "delete") for k in range(3, 200_000, 20_000)} | {(k, "update") for k in range(199_990, 200_000)} \
+        | {(300_000, "insert")}
+    # The plan reads all keys twice, but shuffles sums of groups first and then the keys of the ten groups that differ.
+    plan, shuffled = actions._jdf.queryExecution().executedPlan(), []
+
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.executedPlan())
+        if "QueryStage" in node.nodeName():
+            return walk(node.plan())
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+        for i in range(node.children().size()):
+            walk(node.children().apply(i))
+    walk(plan)
+    *others, sums = sorted(shuffled)
+    assert sums <= 10 * KEY_GROUPS and max(others) < 500
