@@ -31,6 +31,22 @@ def fingerprint(cols: list[Column]) -> Column:
     return F.struct(F.xxhash64(*parts).alias("x"), F.hash(*parts).alias("m"))
 
 
+def row_changes(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that only one of two copies of a table holds, counted per value of ``columns``.
+
+    Returns ``(columns..., added, removed)``. Rows are told apart by all their columns, and repeated rows each
+    count. Only ``columns`` and a fingerprint of each row are shuffled, as partial sums.
+    """
+    def side(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*columns, fingerprint([F.col(f"`{c}`") for c in after.columns]).alias("_print"),
+                           F.lit(sign).alias("_more"))
+
+    more = F.sum("_more")
+    return (side(before, -1).unionByName(side(after, 1)).groupBy(*columns, "_print").agg(more.alias("_more"))
+            .where("_more <> 0").groupBy(*columns).agg(F.sum(F.greatest("_more", F.lit(0))).alias("added"),
+                                                       F.sum(F.greatest(-F.col("_more"), F.lit(0))).alias("removed")))
+
+
 def repair_actions(target: DataFrame, source: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """What each key of ``target`` needs to agree with ``source``: ``(keys..., _action)``.
 

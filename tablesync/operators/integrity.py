@@ -54,6 +54,34 @@ def orphan_rows(child: DataFrame, parent: DataFrame, child_cols: list[str],
     return child.join(orphan_keys, child_cols, "left_semi")
 
 
+def orphan_changes(changes: DataFrame, child: tuple[DataFrame, DataFrame], parent: tuple[DataFrame, DataFrame],
+                   child_cols: list[str], parent_cols: list[str]) -> DataFrame:
+    """Which orphans a change of child and parent brought or resolved: one row, ``(appeared, resolved)``.
+
+    ``changes`` counts the child's rows that were added or removed, per foreign-key value
+    (:func:`tablesync.operators.compare.row_changes`); ``child`` and ``parent`` are the tables before and after. Looked
+    at are only changed child rows, and the child rows of parents that came or went; the rest keeps its state.
+    """
+    names = [f"_p{i}" for i in range(len(parent_cols))]
+    complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
+
+    def keys(rows: DataFrame, cols: list[str]) -> DataFrame:
+        return rows.select(*[F.col(c).alias(n) for c, n in zip(cols, names)]).where(complete)
+
+    before, after = (keys(p, parent_cols) for p in parent)
+    turned = before.select("*", F.lit(1).alias("_old"), F.lit(0).alias("_new")) \
+        .unionByName(after.select("*", F.lit(0).alias("_old"), F.lit(1).alias("_new"))) \
+        .groupBy(*names).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new")).where("_old <> _new")
+    gone, come = turned.where("_old = 1").select(*names), turned.where("_new = 1").select(*names)
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    changed = changes.select(*[F.col(c).alias(n) for c, n in zip(child_cols, names)], "added", "removed").where(complete)
+    parts = [changed.join(after, names, "left_anti").join(gone, names, "left_anti").select(
+                 F.col("added").cast("long").alias("appeared"), F.col("removed").cast("long").alias("resolved")),
+             keys(child[1], child_cols).join(gone, names, "left_semi").select(one.alias("appeared"), none.alias("resolved")),
+             keys(child[0], child_cols).join(come, names, "left_semi").select(none.alias("appeared"), one.alias("resolved"))]
+    return reduce(DataFrame.unionByName, parts).agg(*[F.coalesce(F.sum(c), none).alias(c) for c in ("appeared", "resolved")])
+
+
 def check_foreign_keys(tables: dict[str, DataFrame], declarations: list[dict]) -> DataFrame:
     """Orphan counts for every trusted declaration whose tables are present.
 

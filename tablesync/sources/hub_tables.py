@@ -90,6 +90,10 @@ SYNC_LOG = _schema(
     ("message", T.StringType()),
 )
 
+# Orphans per foreign key after each sync.
+ORPHAN_COUNTS = _schema(("seq", T.LongType()), ("constraint_name", T.StringType()), ("appeared", T.LongType()),
+                        ("resolved", T.LongType()), ("orphan_rows", T.LongType()))
+
 HUB_SCHEMAS = {
     "mail_log": MAIL_LOG, "mail_log_replica": MAIL_LOG_REPLICA, "mail_feed": MAIL_FEED,
     "registration": REGISTRATION, "mail_template": MAIL_TEMPLATE, "copy_control": COPY_CONTROL,

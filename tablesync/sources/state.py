@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.sources.hub_tables import COPY_CONTROL, SYNC_CONTROL, SYNC_LOG
+from tablesync.sources.hub_tables import COPY_CONTROL, ORPHAN_COUNTS, SYNC_CONTROL, SYNC_LOG
 from tablesync.sources.tables import read_if_present
 
 # Step-log operation codes: clearing a target, loading rows, merging changes,
@@ -212,3 +212,14 @@ class SyncState:
         """Every step ever logged, by this process or an earlier one."""
         self.flush()
         return self._saved(self.log_path, SYNC_LOG)
+
+    # -- foreign keys ------------------------------------------------------
+    def orphan_counts(self) -> DataFrame:
+        """The orphan counts saved after each sync, by this process or an earlier one."""
+        return self._saved(f"{self.folder}/orphan_counts", ORPHAN_COUNTS)
+
+    def save_orphan_counts(self, counts: DataFrame) -> DataFrame:
+        """Append the counts after one sync (all but ``seq``); returns them as stored."""
+        path = f"{self.folder}/orphan_counts/append-{(seq := next_seq())}"
+        counts.select(F.lit(seq).cast("bigint").alias("seq"), *ORPHAN_COUNTS.fieldNames()[1:]).write.parquet(path)
+        return self.spark.read.schema(ORPHAN_COUNTS).parquet(path)
