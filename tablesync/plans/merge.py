@@ -190,6 +190,9 @@ def merge_staged(spec: TableSpec, spark: SparkSession, row: dict, folders: list[
     """
     target = read_replica(spec, spark, row["location"])
     changes = staged_changes(spec, spark, folders)
+    if row["location"] is None and source is None:  # the first rows of a replica
+        location, rows = write_snapshot(changes.select(*spec.stored_schema.fieldNames()), spec.target_root)
+        return location, {"insert": rows}
     base = parse_watermark(row.get("base_watermark") or row.get("watermark"))
     key_actions(target, source, changes, list(spec.keys), deletes, spec.applied, base) \
         .write.mode("errorifexists").parquet(f"{work}/key_actions")

@@ -21,9 +21,11 @@ import datetime as dt
 import threading
 import time
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablesync.sources.hub_tables import COPY_CONTROL, ORPHAN_COUNTS, SYNC_CONTROL, SYNC_LOG
 from tablesync.sources.tables import read_if_present
@@ -55,6 +57,12 @@ def reserve_seq(count: int) -> int:
         return base
 
 
+def local_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A few rows as a DataFrame, by way of Arrow: no Python worker has to start for them."""
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema=to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -160,7 +168,7 @@ class SyncState:
         if row.get("use_incremental") is None:
             row["use_incremental"] = True
         self.flush()
-        self.spark.createDataFrame([tuple(row[c] for c in _CONTROL_FIELDS)], SYNC_CONTROL) \
+        local_rows(self.spark, [tuple(row[c] for c in _CONTROL_FIELDS)], SYNC_CONTROL) \
             .coalesce(1).write.mode("errorifexists").parquet(f"{self.control_path}/append-{row['seq']}")
         with self._lock:
             self._latest[target] = dict(row)
@@ -205,7 +213,7 @@ class SyncState:
             rows, self._pending = self._pending, []
         if not rows:
             return
-        self.spark.createDataFrame(rows, SYNC_LOG).coalesce(1).write.mode("errorifexists") \
+        local_rows(self.spark, rows, SYNC_LOG).coalesce(1).write.mode("errorifexists") \
             .parquet(f"{self.log_path}/append-{rows[0][0]}")
 
     def log_table(self) -> DataFrame:

@@ -77,11 +77,11 @@ class FeedTarget:
         """
         self.batches.append(int(epoch))
         folder, rows, top = stage_changes(self.spec, newest, from_source=False)
+        row = self._row()
         if rows:
-            row = self._row()
             mark = max(x for x in (top, parse_watermark(row["feed_watermark"])) if x is not None)
-            self._record(feed_watermark=format_watermark(mark), staged=[*(row["staged"] or []), folder])
-        if self.batches_per_merge and len(self._row()["staged"] or []) >= self.batches_per_merge:
+            row = self._record(feed_watermark=format_watermark(mark), staged=[*(row["staged"] or []), folder])
+        if self.batches_per_merge and len(row["staged"] or []) >= self.batches_per_merge:
             self.merge()
 
     def merge(self) -> None:
@@ -97,9 +97,9 @@ class FeedTarget:
         for folder in (work, *row["staged"]):
             remove_run_folder(spark, folder)
 
-    def _record(self, **changes) -> None:
+    def _record(self, **changes) -> dict:
         self.state.forget(self.spec.target)
-        self.state.record(self.spec.target, **changes)
+        return self.state.record(self.spec.target, **changes)
 
 
 def apply_stream(changes: DataFrame, target: FeedTarget, checkpoint: str, available_now: bool = True,
