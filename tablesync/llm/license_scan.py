@@ -30,6 +30,7 @@ LICENSE_NAMES = {
     "MPL-2.0": ("mozilla public license version 2 0", "mozilla public license v 2 0", "mpl 2 0"),
     "BSD-2-Clause": ("bsd 2 clause license", "2 clause bsd license", "simplified bsd license"),
     "BSD-3-Clause": ("bsd 3 clause license", "3 clause bsd license", "new bsd license"),
+    "BSD-4-Clause": ("bsd 4 clause license", "4 clause bsd license", "original bsd license"),
     "ISC": ("isc license",),
     "CC0-1.0": ("cc0 1 0", "cc0", "creative commons zero v1 0 universal"),
     "CC-BY-4.0": ("cc by 4 0", "creative commons attribution 4 0 international license"),
@@ -70,6 +71,14 @@ LICENSE_SENTENCES = {
     "bsd-endorsement": (
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
         "derived from this software without specific prior written permission."),
+    "bsd-advertising": (
+        "All advertising materials mentioning features or use of this software must display the following acknowledgement:"),
+    "gpl-2-head": "GNU General Public License Version 2, June 1991",
+    "gpl-3-head": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl-2.1-head": "GNU Lesser General Public License Version 2.1, February 1999",
+    "lgpl-3-head": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "agpl-3-head": "GNU Affero General Public License Version 3, 19 November 2007",
+    "apache-2-head": "Apache License Version 2.0, January 2004",
     "apache-notice": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-compliance": "you may not use this file except in compliance with the License.",
     "gpl-redistribute-2": (
@@ -97,7 +106,14 @@ LICENSE_RULES = (
     ("ISC", ("isc-grant",)),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement")),
     ("Apache-2.0", ("apache-notice", "apache-compliance")),
+    ("Apache-2.0", ("apache-2-head",)),
+    ("GPL-2.0", ("gpl-2-head",)),
+    ("GPL-3.0", ("gpl-3-head",)),
+    ("LGPL-2.1", ("lgpl-2.1-head",)),
+    ("LGPL-3.0", ("lgpl-3-head",)),
+    ("AGPL-3.0", ("agpl-3-head",)),
     ("GPL-2.0", ("gpl-redistribute-2",)),
     ("GPL-3.0", ("gpl-redistribute-3",)),
     ("LGPL-2.1", ("lgpl-redistribute-2.1",)),
@@ -106,10 +122,16 @@ LICENSE_RULES = (
     ("MPL-2.0", ("mpl-subject",)),
 )
 #: Every known sentence holds one of these, so texts without them are not cut up.
-_SIGNS = ("(?i)licen[sc]e|reserved|public domain|permission|redistribut|compliance"
+_SIGNS = ("(?i)licen[sc]e|reserved|public domain|permission|redistribut|compliance|acknowledgement"
           "|(?:released|distributed|available|published) under")
-#: Notices put a comma or a semicolon before the version; neither ends the sentence.
-_END = r"(?<=[.;:!?])(?<!Identifier:)\s++(?!either version )(?:[0-9*]+[.)]?\s+)?|\A[0-9*]+[.)]?\s+"
+#: Notices put a comma or a semicolon before the version, and a holder's name may end with a stop; neither ends the sentence.
+_END = r"(?<=[.;:!?])(?<!Identifier:)\s++(?!either version |nor the names of )(?:[0-9*]+[.)]?\s+)?|\A[0-9*]+[.)]?\s+"
+
+
+#: Where a known sentence names the holder, in normalised form, and what stands there in the sentence as known.
+_HOLDER = "^neither the name of .{1,200}? nor the names of (?:its|their|any) contributors(?= may )"
+_ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+_SPDX = "SPDX-License-Identifier:"
 
 
 def normalise(sentence: str) -> str:
@@ -135,7 +157,7 @@ def _beginning() -> str:
     names = any_of(name for names in LICENSE_NAMES.values() for name in names)
     spdx = any_of(map(normalise, LICENSE_NAMES))
     return (rf"^(?:{any_of(map(normalise, LICENSE_SENTENCES.values()))}(?= |$)"
-            rf"|spdx license identifier {spdx}(?= (?:only|or later|with .*)$|$)"
+            rf"|spdx license identifier {spdx}(?=(?: only| or later)?(?: with .*)?$)"
             rf"|{any_of(p for p in LICENSE_PHRASES if not p.startswith('spdx'))} (?:the |a )?{names}(?= |$)"
             rf"|spdx license identifier (?:the |a )?{names}$)")
 
@@ -144,18 +166,32 @@ def _identifiers(text: Column) -> Column:
     """Identifiers of the known sentences that a text's sentences begin with, in order."""
     known = known_sentences()
     table = F.map_from_arrays(F.array(*map(F.lit, known)), F.array(*map(F.lit, known.values())))
-    sentences = F.transform(F.split(text, _END, -1), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    sentences = F.transform(F.split(text, _END, -1), lambda s: F.regexp_replace(
+        F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")), _HOLDER, _ANY_HOLDER))
     stated = F.filter(F.transform(sentences, lambda s: F.regexp_extract(s, _beginning(), 0)), lambda s: s != "")
     return F.filter(F.transform(stated, lambda s: F.try_element_at(table, s)), lambda i: i.isNotNull())
 
 
+def _expressions(text: Column) -> Column:
+    """Identifiers in the SPDX expressions of a text: names joined by AND and OR, with brackets around them."""
+    stated = F.regexp_extract_all(text, F.lit(rf"(?i){_SPDX}([^\r\n]*)"), F.lit(1))
+    names = F.flatten(F.transform(stated, lambda s: F.split(F.translate(s, "()", "  "), r"(?i)\s(?:AND|OR)\s", -1)))
+    return F.flatten(F.transform(names, lambda n: _identifiers(F.concat(F.lit(_SPDX + " "), F.trim(n)))))
+
+
+def _within(rule: tuple[str, ...], longer: tuple[str, ...]) -> bool:
+    """Whether the longer rule holds the other's sentences in their order."""
+    rest = iter(longer)
+    return len(longer) > len(rule) and all(i in rest for i in rule)
+
+
 def _stated(identifiers: Column) -> Column:
     """Licences whose rule a series of identifiers fulfils; the longest rule holds among those that contain each other."""
     series = F.concat(F.lit(" "), F.array_join(identifiers, "  "), F.lit(" "))
     rules = (*LICENSE_RULES, *((license, (license,)) for license in LICENSE_NAMES))
     found = []
     for license, rule in rules:
-        longer = [r for _, r in rules if len(r) > len(rule) and r[:len(rule)] == rule]
+        longer = [r for _, r in rules if _within(rule, r)]
         holds = series.rlike(".*".join(rf" \Q{i}\E " for i in rule))
         for other in longer:
             holds &= ~series.rlike(".*".join(rf" \Q{i}\E " for i in other))
@@ -174,7 +210,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     nothing = F.array().cast("array<string>")
     signs = F.col("text").rlike(_SIGNS)
     found = docs.select("doc_id", F.when(signs, lines).otherwise(nothing).alias("by_line"),
-                        F.when(signs, wrapped).otherwise(nothing).alias("by_stop"))
+                        F.when(signs, wrapped).otherwise(nothing).alias("by_stop"),
+                        F.when(F.col("text").rlike("(?i)" + _SPDX), _expressions(F.col("text"))).otherwise(nothing).alias("named"))
+    # One reading may miss a sentence that the other has, and so state a shorter rule; then only the fuller one counts.
+    only_line, only_stop = (F.size(F.array_except(a, b)) > 0 for a, b in (("by_line", "by_stop"), ("by_stop", "by_line")))
+    of_lines = F.when(only_line, _stated(F.col("by_line"))).otherwise(nothing)
+    of_stops = F.when(only_stop | ~only_line, _stated(F.col("by_stop"))).otherwise(nothing)
+    known = F.when(F.size("by_stop") > F.size("by_line"), F.col("by_stop")).otherwise(F.col("by_line"))
     return found.select(
-        "doc_id", F.when(F.size("by_stop") > F.size("by_line"), F.col("by_stop")).otherwise(F.col("by_line")).alias("sentences"),
-        F.array_sort(F.array_distinct(F.concat(_stated(F.col("by_line")), _stated(F.col("by_stop"))))).alias("licenses"))
+        "doc_id", F.concat(known, F.array_except("named", known)).alias("sentences"),
+        F.array_sort(F.array_distinct(F.concat(of_lines, of_stops, _stated(F.col("named"))))).alias("licenses"))

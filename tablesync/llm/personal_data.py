@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 #: Rounds of boosting, their step, and the least share of base spans among accepted proposals that are clear either way.
 ROUNDS, RATE, PRECISION = 20, 0.5, 0.99
-#: Fewest proposals of the calibration documents that support a threshold.
-SUPPORT = 20
 
 # A sign that no pattern matches stands for separators next to each other and for dots that join no
 # names, so that runs of one character class suffice and long texts need no backtracking.
@@ -193,8 +191,10 @@ def _tree_column(tree, span: Column) -> Column:
 def fit_proposals(docs: DataFrame) -> tuple[list, float]:
     """Trees and the score from which a proposal is accepted, learned from all texts.
 
-    Well-formed numbers outside base spans are left out. What is collected has a row per combination of features. Without enough proposals to calibrate
-    a threshold, it is infinite and nothing is added.
+    Well-formed numbers outside base spans are left out. What is collected has a row per combination of features. Each
+    half of the texts is scored by trees that learned from the other half, and the threshold rests on these scores of all
+    proposals: it is the lowest one above which nearly all are base spans. So few examples keep scores low, but no number of
+    them is needed. The threshold is infinite where nothing speaks for any proposal.
     """
     spans = docs.select("text", *[c.alias(kind) for kind, c in _base_spans(F.col("text")).items()],
                         F.explode(_proposals(F.col("text"))).alias("p"))
@@ -204,18 +204,19 @@ def fit_proposals(docs: DataFrame) -> tuple[list, float]:
               .where("positive = 1 OR NOT well_formed")
               .groupBy("part", *FEATURES).agg(F.count("*").alias("n"), F.sum("positive").alias("positive")).collect())
     table = np.array(sorted(tuple(r) for r in counts), np.float64).reshape(-1, len(FEATURES) + 3)
-    learn, test = (table[table[:, 0] == part] for part in (0, 1))
-    if not len(learn) or not len(test):
-        return [], np.inf
-    trees = boosted_trees(learn[:, 1:-2], learn[:, -2], learn[:, -1])
-    scores = np.array([sum(tree_value(t, row) for t in trees) for row in test[:, 1:-2]])
+    features, n, positive = table[:, 1:-2], table[:, -2], table[:, -1]
+    scores = np.zeros(len(table))
+    for part in (0, 1):
+        rest, own = table[:, 0] != part, table[:, 0] == part
+        trees = boosted_trees(features[rest], n[rest], positive[rest]) if rest.any() else []
+        scores[own] = [sum(tree_value(t, row) for t in trees) for row in features[own]]
     threshold = np.inf
     for score in np.unique(scores[scores > 0])[::-1]:
-        n, positive = test[scores >= score][:, -2:].sum(0)
-        if positive < PRECISION * n:
+        above = scores >= score
+        if positive[above].sum() < PRECISION * n[above].sum():
             break
-        threshold = score if n >= SUPPORT else np.inf
-    return trees, float(threshold)
+        threshold = score
+    return boosted_trees(features, n, positive) if np.isfinite(threshold) else [], float(threshold)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

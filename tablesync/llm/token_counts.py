@@ -13,10 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 #: How the vocabulary's tokenizer splits text before it merges bytes.
 WORD_PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
+#: Long runs of blanks up to their last one, where the tokenizer's pattern ends a piece of its own.
+_LONG_BLANKS = regex.compile(r"\p{White_Space}{1000,}(?=\p{White_Space}\P{White_Space})")
 _encoders: dict[int, tuple] = {}
 
 
@@ -34,6 +37,15 @@ def encoder(vocabulary: bytes) -> tuple:
     return _encoders[key]
 
 
+def encode(encoding, text: str) -> list[int]:
+    """The text's tokens. Long runs of blanks are encoded apart, since the tokenizer's stack does not bear them."""
+    tokens, at = [], 0
+    for run in _LONG_BLANKS.finditer(text):
+        tokens += encoding.encode_ordinary(text[at:run.end()])
+        at = run.end()
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
 def attribute(ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Tokens per section, given the end of each token and of each section in bytes."""
     starts = np.concatenate(([0], ends[:-1]))
@@ -56,7 +68,7 @@ def token_lengths(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, _ = encoder(vocabulary.value)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column("text")]
+            lengths = [len(encode(encoding, text.as_py() or "")) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64())], names=["doc_id", "length"])
 
     docs = docs.select("doc_id", "text")
@@ -80,7 +92,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, separator: str = "\n") -
             total, sections = [], []
             for text in batch.column("text"):
                 raw = (text.as_py() or "").encode()
-                ends = np.cumsum(lengths[encoding.encode_ordinary(raw.decode())]) if raw else np.zeros(0, np.int64)
+                ends = np.cumsum(lengths[encode(encoding, raw.decode())]) if raw else np.zeros(0, np.int64)
                 parts = raw.split(mark)
                 bounds = np.cumsum([len(part) + len(mark) for part in parts])
                 bounds = bounds[:-1] if not parts[-1] else np.append(bounds[:-1], len(raw))

@@ -54,6 +54,27 @@ def test_common_notices(spark):
     assert got == dict(enumerate(cases.values()))
 
 
+def test_named_holders_expressions_and_whole_texts(spark):
+    bsd = ("bsd-grant", "bsd-source", "bsd-binary")
+    named = LICENSE_SENTENCES["bsd-endorsement"].replace("the copyright holder", "Example Corp., Inc.")
+    gpl = "GNU GENERAL PUBLIC LICENSE\n     Version {}\n\n Copyright (C) Free Software Foundation, Inc.\n"
+    cases = {
+        notice(*bsd, width=900) + "\n" + textwrap.fill(named, 60): ["BSD-3-Clause"],
+        notice(*bsd, "bsd-advertising", width=70) + "\nThis product includes software.\n" + named: ["BSD-4-Clause"],
+        "# SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) AND (BSD-3-Clause or MIT) */": [
+            "BSD-3-Clause", "GPL-2.0", "MIT"],
+        "SPDX-License-Identifier: MIT-0 OR ISC": ["ISC"],
+        gpl.format("2, June 1991"): ["GPL-2.0"],
+        gpl.format("3, 29 June 2007"): ["GPL-3.0"],
+        gpl.replace("GENERAL", "AFFERO GENERAL").format("3, 19 November 2007"): ["AGPL-3.0"],
+        "Neither the name of the street nor the names of its houses are known.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
 def test_every_known_sentence_bears_a_sign():
     sentences = [*LICENSE_SENTENCES.values(), *known_sentences()]
     assert [s for s in sentences if not re.search(_SIGNS, s)] == []

@@ -63,6 +63,16 @@ def test_common_national_numbers_are_found(spark):
     assert [got[500 + i] for i in range(400)] == others
 
 
+def test_a_single_national_number_in_a_small_collection_is_found(spark):
+    draw = random.Random(12)
+    number = lambda: f"({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}"
+    texts = [f"word {i} at {'+1 ' + number() if i % 12 == 0 else 'home'} now" for i in range(170)]
+    texts += [f"code {i}x{draw.randrange(10**9, 10**10)}ab" for i in range(15)] + [f"from {1900 + i}-{1910 + i} on" for i in range(14)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "ask at (212) 555-0100 today"])), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in redact(find_personal_data(docs)).collect()}
+    assert got[199] == "ask at [PHONE] today" and [got[i] for i in range(170, 199)] == texts[170:]
+
+
 def test_trees_learn_an_interaction():
     x = np.array([[a, b] for a in range(4) for b in range(4)])
     truth = (x[:, 0] > 1) & (x[:, 1] <= 2)

@@ -2,7 +2,7 @@ import os
 
 import numpy as np
 
-from tablesync.llm.token_counts import attribute, count_tokens, encoder
+from tablesync.llm.token_counts import attribute, count_tokens, encode, encoder
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -34,3 +34,10 @@ def test_spans_are_exact():
     text = "Ça va? naïve 日本語 text"
     tokens = encoding.encode_ordinary(text)
     assert lengths[tokens].sum() == len(text.encode())
+
+
+def test_long_blanks_keep_their_tokens_and_do_not_break():
+    encoding, _ = encoder(open(VOCABULARY, "rb").read())
+    for text in ("a" + " " * 5000 + "b\n" + "\n" * 3000, " " * 4000 + "\u00a0" * 900 + "x", "\t" * 2500 + ".", "a" + " " * 1000 + "b"):
+        assert encode(encoding, text) == encoding.encode_ordinary(text)
+    assert encoding.decode(encode(encoding, text := "a" + " " * 3_000_000 + "b")) == text
