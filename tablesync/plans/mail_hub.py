@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tablesync.functions.names import name_parts, split_name_text
 from tablesync.functions.times import ntz_literal
-from tablesync.functions.versions import above, format_watermark, parse_watermark, watermark_hex
+from tablesync.functions.versions import above, parse_watermark, watermark_hex
 from tablesync.operators import audit, compare, drift, integrity, reconcile
 from tablesync.operators.catalog import column_catalog
 from tablesync.operators.columns import align_columns
@@ -30,7 +30,7 @@ from tablesync.operators.ranking import version_slices as slice_versions
 from tablesync.plans import jobs
 from tablesync.session import new_run_folder
 from tablesync.sources import hub_tables as H
-from tablesync.sources.state import DEL_INCR, MERGE, SyncState, utc_now
+from tablesync.sources.state import DEL_INCR, MERGE, SyncState
 from tablesync.sources.tables import read_if_present, read_table
 from tablesync.streaming.feed_sync import FeedTarget, run_feed
 
