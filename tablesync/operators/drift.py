@@ -13,13 +13,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.names import HUB_DATABASE, database_pair_label, with_name_parts
 
 DRIFT_COLUMNS = ["database_pair", "source_table", "source_col", "target_table", "target_col"]
 
+# What names a table in the catalog.
+_TABLE_COLUMNS = ("database", "server", "schema_name", "table_name")
+
 # Host types moved as text; a key of one of these types cannot drive a keyed copy.
 TEXT_MOVED_TYPES = ["xml", "geography", "geometry", "hierarchyid"]
 # The host type name of a row-version column.
@@ -154,6 +157,30 @@ def schema_drift(control: DataFrame, catalog: DataFrame, ignore: DataFrame,
     return drift.join(ign, _drift_match(drift, ign), "left_anti")
 
 
+def with_adopted_columns(catalog: DataFrame, source: dict[str, str | None], target: dict[str, str | None],
+                         names: list[str]) -> DataFrame:
+    """The catalog after a replica has taken over source columns: plain columns behind the replica's others.
+
+    ``source`` and ``target`` are object names split into server, database, schema and table. Columns that the
+    catalog lists for the replica already are not added again.
+    """
+    def of(name: dict[str, str | None]) -> Column:
+        return reduce(lambda a, b: a & b, [_lower(column).eqNullSafe(F.lit(name[part].lower() if name[part] else None))
+                                           for column, part in (("server", "server"), ("database", "database"),
+                                                                ("schema_name", "schema"), ("table_name", "table"))])
+
+    held = catalog.where(of(target))
+    table = held.agg(F.coalesce(F.max("ordinal"), F.lit(0)).alias("end"), *[F.first(c).alias(c) for c in _TABLE_COLUMNS]).first()
+    wanted = catalog.where(of(source) & _lower("column_name").isin([n.lower() for n in names]))
+    new = wanted.dropDuplicates(["column_name"]).join(held.select(_lower("column_name").alias("_held")),
+                                                      _lower("column_name") == F.col("_held"), "left_anti")
+    place = F.row_number().over(Window.partitionBy("table_name").orderBy("ordinal"))
+    added = new.withColumn("ordinal", (place + table["end"]).cast("int")).withColumns(
+        {**{c: F.lit(table[c]).cast("string") for c in _TABLE_COLUMNS},
+         **{c: F.lit(False) for c in ("is_computed", "is_key", "is_identity")}})
+    return catalog.unionByName(added.select(*catalog.columns))
+
+
 def accept_drift(control: DataFrame, catalog: DataFrame, ignore: DataFrame,
                  default_database: str = HUB_DATABASE) -> DataFrame:
     """The new ignore list: the old rows as they are, then every current drift row."""

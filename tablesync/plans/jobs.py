@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesync.functions.names import split_name_text
 from tablesync.functions.versions import above, at_most, format_watermark, parse_watermark
@@ -28,9 +29,9 @@ from tablesync.operators.columns import align_columns, plan_columns
 from tablesync.operators.compare import repair_actions
 from tablesync.operators.incremental import deleted_keys, propagate_deletes, upsert
 from tablesync.operators.ranking import file_ranges, in_order, range_partitions, version_slices
-from tablesync.plans.merge import (TableSpec, aligned, apply_actions, merge_staged, read_replica,
+from tablesync.plans.merge import (TableSpec, aligned, apply_actions, changes_folder, merge_staged, read_replica,
                                    stage_changes, staged_rows)
-from tablesync.session import new_run_folder, remove_run_folder
+from tablesync.session import new_run_folder, own_pool, remove_run_folder
 from tablesync.sources.state import DEL_INCR, ERROR, INSERT, MERGE, TRUNCATE, SyncState, utc_now
 from tablesync.sources.tables import read_if_present, write_snapshot
 
@@ -50,6 +51,7 @@ class SyncResult:
     location: str | None = None
     message: str | None = None
     batches_location: str | None = None
+    changes_location: str | None = None
 
 
 def choose_mode(keys: tuple[str, ...] | list[str], version: str | None, use_incremental: bool | None,
@@ -249,6 +251,7 @@ def _merge_and_publish(spec: TableSpec, state: SyncState, row: dict, staged: lis
         staged = [stage_changes(spec, spec.source.where(F.lit(False)), from_source=True)[0]]
     try:
         location, counts = merge_staged(spec, spark, row, staged, work, spec.copied(spec.source), spec.source, deletes)
+        batch = changes_folder(spec, location) if spec.change_batches and location != row["location"] else None
         deleted, merged = counts.get("delete", 0), counts.get("insert", 0) + counts.get("update", 0)
         if deletes:
             state.log(spec.source_name, spec.target, DEL_INCR, deleted)
@@ -263,7 +266,7 @@ def _merge_and_publish(spec: TableSpec, state: SyncState, row: dict, staged: lis
         for folder in {work, *staged} - {*(row.get("staged") or [])}:
             remove_run_folder(spark, folder)
     remove_old_copies(spec, state)
-    return SyncResult(spec.target, INCREMENTAL, True, merged, deleted, mark, location)
+    return SyncResult(spec.target, INCREMENTAL, True, merged, deleted, mark, location, changes_location=batch)
 
 
 def remove_deleted(spec: TableSpec, state: SyncState) -> SyncResult:
@@ -308,6 +311,68 @@ def repair_table(spec: TableSpec, state: SyncState) -> tuple[SyncResult, DataFra
     return SyncResult(spec.target, None, True, inserted + corrected, removed, row.get("watermark"), location), actions
 
 
+def adopt_columns(spec: TableSpec, state: SyncState, names: list[str]) -> TableSpec:
+    """Give a replica columns that only its source has so far, filled for old rows too.
+
+    A new copy of the replica takes their values from the source row of the same key, whatever its version; rows that
+    have left the source get NULL. Nothing else changes, nor does the watermark. Returns the spec for further syncs, which
+    copy the columns as well. Columns that the replica has already are left as they are. A repeated source key fails the job.
+    """
+    row, keys = state.current_row(spec.target), list(spec.keys)
+    known = {f.name.lower() for f in spec.target_schema}
+    fields = [T.StructField(f.name, f.dataType) for f in spec.source.schema if f.name in names and f.name.lower() not in known]
+    wider = replace(spec, target_schema=T.StructType(spec.target_schema.fields + fields))
+    stored = {c.lower() for c in state.spark.read.parquet(row["location"]).columns}
+    missing = [f.name for f in fields if f.name.lower() not in stored]
+    if missing:
+        value = F.when(F.count("*") > 1, F.raise_error(F.lit("repeated source key"))).otherwise(F.any_value(F.struct(*missing)))
+        found = spec.source.groupBy(*keys).agg(value.alias("_found"))
+        filled = read_replica(wider, state.spark, row["location"]).drop(*missing).join(found, keys, "left") \
+            .withColumns({name: F.col("_found")[name] for name in missing}).select(*wider.stored_schema.fieldNames())
+        location, rows = write_snapshot(filled, spec.target_root)
+        state.log(spec.source_name, spec.target, INSERT, rows, f"added columns: {', '.join(missing)}")
+        state.record(spec.target, location=location)
+    return wider
+
+
+def refresh_together(specs: list[TableSpec], state: SyncState, max_parallel: int = 8) -> list[SyncResult]:
+    """Reload related tables, and publish all of them at once or none.
+
+    The new copies become readable by a single append of control rows, after the last one is complete. So readers that
+    take all locations from one look at the control table never see new orders beside old customers. If a load
+    fails, all targets are recorded as failed and keep their copies and watermarks.
+    """
+    def load(spec: TableSpec) -> SyncResult:
+        try:
+            with own_pool(spec.source.sparkSession, spec.target, spec.time_limit):
+                high = _high_mark(spec)
+                location, rows = write_snapshot(aligned(spec, spec.source), spec.target_root)
+            return SyncResult(spec.target, SIMPLE, True, rows, location=location,
+                              new_watermark=None if high is None else format_watermark(high))
+        except Exception as exc:  # recorded for the whole group
+            return SyncResult(spec.target, SIMPLE, False, message=(str(exc).strip() or type(exc).__name__)[:4000])
+
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        results = list(pool.map(load, specs))
+    broken = [r for r in results if not r.is_ok]
+    if not broken:
+        state.log_many([(s.source_name, s.target, INSERT, r.rows_affected, None) for s, r in zip(specs, results)])
+        state.record_together({s.target: {
+            "source_table": s.source_name, "last_copy_at": utc_now(), "is_ok": True, "message": None, "location": r.location,
+            "watermark": r.new_watermark, "base_watermark": None, "staged": None} for s, r in zip(specs, results)})
+        for spec in specs:
+            remove_old_copies(spec, state)
+        return results
+    for result in results:
+        if result.is_ok:
+            remove_run_folder(state.spark, result.location)
+    reason = f"not published, since {', '.join(r.target for r in broken)} failed"
+    failed = [SyncResult(r.target, SIMPLE, False, message=r.message or reason) for r in results]
+    state.log_many([(s.source_name, s.target, ERROR, None, r.message) for s, r in zip(specs, failed)])
+    state.record_together({r.target: {"is_ok": False, "message": r.message} for r in failed})
+    return failed
+
+
 def sync_table(spec: TableSpec, state: SyncState, deletes: bool = False,
                batch_size: int = 200_000, slice_size: int | None = None) -> SyncResult:
     """The main entry point for one target: choose the mode, run it, record the outcome.
@@ -324,11 +389,15 @@ def sync_table(spec: TableSpec, state: SyncState, deletes: bool = False,
                        spec.key_is_text_moved, source_changed=changed)
     try:
         validate(spec)
-        if mode == INCREMENTAL:
-            return incremental_sync(spec, state, deletes=deletes, slice_size=slice_size)
-        if mode == BATCH:
-            return batched_load(spec, state, batch_size)
-        return full_refresh(spec, state)
+        if spec.answer_limit is not None:
+            with own_pool(state.spark, spec.target, spec.answer_limit):
+                spec.source.take(1)
+        with own_pool(state.spark, spec.target, spec.time_limit):
+            if mode == INCREMENTAL:
+                return incremental_sync(spec, state, deletes=deletes, slice_size=slice_size)
+            if mode == BATCH:
+                return batched_load(spec, state, batch_size)
+            return full_refresh(spec, state)
     except Exception as exc:  # the failure is recorded, then reported to the caller
         message = str(exc).strip() or type(exc).__name__
         state.record(spec.target, is_ok=False, message=message[:4000])
@@ -345,7 +414,7 @@ def sync_tables(specs: list, state: SyncState, deletes: bool = False, only_faile
     on its own). With
     ``only_failed``, targets whose current status is true, and targets that
     have no control row at all, are skipped. Independent tables run as
-    concurrent Spark jobs.
+    concurrent Spark jobs, each in a scheduler pool of its own.
     """
     if only_failed:
         current = {r["target_table"]: r["is_ok"] for r in

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.functions.names import HUB_DATABASE, name_parts
+from tablesync.functions.names import HUB_DATABASE, name_parts, split_name_text
 from tablesync.functions.times import ntz_literal
-from tablesync.operators import integrity
+from tablesync.operators import drift, integrity
 from tablesync.plans import jobs, mail_hub
+from tablesync.plans.merge import net_changes
 from tablesync.session import new_run_folder
 from tablesync.sources import hub_tables as H
 from tablesync.sources.state import SyncState
-from tablesync.sources.tables import read_if_present
+from tablesync.sources.tables import read_if_present, write_snapshot
 from tablesync.streaming.history import append_versions, version_history
 
 # The replica with two computed columns of its own.
@@ -27,6 +28,9 @@ REPLICA_WITH_COMPUTED = T.StructType(H.MAIL_LOG_REPLICA.fields + [
     T.StructField("sent_on", T.DateType()), T.StructField("status_note", T.StringType())])
 COMPUTED = {"sent_on": "CAST(sent_at AS DATE)", "status_note": "concat(delivery_status, ': ', local_note)"}
 
+# The states of a mail that has not reached its recipient.
+UNDELIVERED = ("queued", "bounced", "failed")
+
 
 def sync_with_defaults_and_computed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental mail log sync into a replica with column defaults and computed columns; returns the replica."""
@@ -37,6 +41,50 @@ def sync_with_defaults_and_computed(spark: SparkSession, data_dir: str) -> DataF
     return spark.read.schema(REPLICA_WITH_COMPUTED).parquet(result.location)
 
 
+def sync_filtered_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental sync of a replica of undelivered mail only; returns the replica.
+
+    The source is a view with a filter, and the replica starts from the complete one. A mail that gets delivered leaves
+    the view, and so the replica, like a deleted one.
+    """
+    state = mail_hub._seeded_state(spark, data_dir)
+    spec, undelivered = mail_hub._mail_log_spec(spark, data_dir, state), F.col("delivery_status").isin(*UNDELIVERED)
+    start, _ = write_snapshot(mail_hub.table(spark, data_dir, "mail_log_replica").where(undelivered), spec.target_root)
+    state.record(mail_hub.MAIL_TARGET, location=start)
+    result = jobs.incremental_sync(replace(spec, source=spec.source.where(undelivered)), state, deletes=True)
+    return spark.read.schema(H.MAIL_LOG_REPLICA).parquet(result.location)
+
+
+def replica_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that an incremental sync of the mail log really changed, as saved for consumers of the replica."""
+    state = mail_hub._seeded_state(spark, data_dir)
+    spec = mail_hub._mail_log_spec(spark, data_dir, state)
+    spec = replace(spec, change_batches=f"{state.folder}/changes")
+    result = jobs.incremental_sync(spec, state, deletes=True)
+    if result.changes_location is None:  # the replica was current
+        none = mail_hub.table(spark, data_dir, "mail_log_replica").where("false")
+        return net_changes(none, none, none.select("log_id", F.lit("").alias("_action")), ["log_id"],
+                           [c for c in mail_hub.COPIED_MAIL_COLUMNS if c != "log_id"])
+    return spark.read.parquet(result.changes_location)
+
+
+def adopt_source_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the mail log replica the source's workflow_id, also for old rows, then sync it; returns the replica."""
+    return _adopt_workflow(spark, data_dir)[0]
+
+
+def _adopt_workflow(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The replica with the adopted column, and the column catalog that lists it."""
+    state = mail_hub._seeded_state(spark, data_dir)
+    spec = jobs.adopt_columns(mail_hub._mail_log_spec(spark, data_dir, state), state, ["workflow_id"])
+    drift.with_adopted_columns(mail_hub.table(spark, data_dir, "column_catalog"), split_name_text(mail_hub.MAIL_SOURCE),
+                               {**split_name_text(mail_hub.MAIL_TARGET), "server": None}, ["workflow_id"]) \
+        .write.mode("errorifexists").parquet(f"{state.folder}/column_catalog")
+    result = jobs.incremental_sync(spec, state)
+    return (spark.read.schema(spec.target_schema).parquet(result.location),
+            spark.read.schema(H.COLUMN_CATALOG).parquet(f"{state.folder}/column_catalog"))
+
+
 def repair_mail_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the mail log replica from its source; returns the replica with what was done to each row."""
     state = mail_hub._seeded_state(spark, data_dir)

@@ -45,6 +45,12 @@ class TableSpec:
     ``keep_copies`` bounds the storage of a replica that one process syncs again and again: after each good run,
     only so many copies stay of those that this process has written, the current one included. Readers of older
     copies have to be done by then. None keeps all.
+
+    ``change_batches`` names a folder in which every merge saves the rows that it really changed, for consumers
+    that follow the replica without reading it again (see :func:`net_changes`). Full loads save none.
+
+    A source must give its first row within ``answer_limit`` seconds, and a sync must end within ``time_limit``;
+    otherwise it is cancelled and recorded as failed.
     """
 
     target: str
@@ -62,6 +68,9 @@ class TableSpec:
     computed: dict[str, str] = field(default_factory=dict)
     applied: str | None = None
     keep_copies: int | None = None
+    change_batches: str | None = None
+    answer_limit: float | None = None
+    time_limit: float | None = None
 
     @property
     def never_copied(self) -> tuple[str, ...]:
@@ -182,6 +191,29 @@ def key_actions(target: DataFrame, source: DataFrame | None, changes: DataFrame,
     return actions.unionByName(removed.join(names, keys, "left_anti"))
 
 
+def changes_folder(spec: TableSpec, location: str) -> str:
+    """The folder of the changes that led to a copy of the replica."""
+    return f"{spec.change_batches.rstrip('/')}/{location.rstrip('/').rsplit('/', 1)[-1]}"
+
+
+def net_changes(target: DataFrame, changes: DataFrame, actions: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """What a merge really changes: ``(keys..., change, changed_columns, values...)``.
+
+    ``change`` is 'insert', 'update' or 'delete'. Values are those after the merge, NULL for a delete. An update names the
+    columns that differ (NULL equals NULL); one without any difference gives no row. Of the target, only rows
+    that an action names are moved.
+    """
+    old = target.join(actions, keys, "left_semi").select(*keys, F.struct(*values).alias("_old"))
+    new = changes.select(*keys, F.struct(*values).alias("_new"))
+    rows = actions.join(old, keys, "left").join(new, keys, "left")
+    differing = F.filter(F.array(*[F.when(~F.col("_old")[c].eqNullSafe(F.col("_new")[c]), F.lit(c)) for c in values]),
+                         lambda name: name.isNotNull())
+    return (rows.withColumn("changed_columns", F.when(F.col("_action") == "update", differing))
+                .where("changed_columns IS NULL OR size(changed_columns) > 0")
+                .select(*keys, F.col("_action").alias("change"), "changed_columns",
+                        *[F.when(F.col("_action") != "delete", F.col("_new")[c]).alias(c) for c in values]))
+
+
 def merge_staged(spec: TableSpec, spark: SparkSession, row: dict, folders: list[str], work: str,
                  copied: tuple[str, ...], source: DataFrame | None = None, deletes: bool = False) -> tuple[str | None, dict[str, int]]:
     """Apply all saved changes to the replica of a control row in one write.
@@ -215,4 +247,8 @@ def apply_actions(spec: TableSpec, target: DataFrame, location: str | None, chan
         return location, counts
     merged = merge_by_key_actions(target, changes, actions, counts, keys, copied, spec.identity,
                                   key_bytes={r["_action"]: int(r["bytes"]) for r in sets})
-    return write_snapshot(with_computed(spec, merged), spec.target_root, count=False)[0], counts
+    written = write_snapshot(with_computed(spec, merged), spec.target_root, count=False)[0]
+    if spec.change_batches:
+        values = [c for c in copied if c not in (*keys, spec.applied)]
+        net_changes(target, changes, actions, keys, values).write.mode("errorifexists").parquet(changes_folder(spec, written))
+    return written, counts

@@ -556,3 +556,32 @@ SELECT log_id, row_version, next_version,
        delivery_status, workflow_id, captured_at
 FROM n
 """
+
+# The replica of undelivered mail after a sync from a view of undelivered mail.
+UNDELIVERED_MAIL_SYNC = f"""
+WITH v AS (SELECT * FROM mail_log WHERE delivery_status IN ('queued', 'bounced', 'failed')),
+r AS (SELECT * FROM mail_log_replica WHERE delivery_status IN ('queued', 'bounced', 'failed')),
+ch AS (SELECT * FROM v WHERE row_version > {_WATERMARK}),
+kept AS (SELECT * FROM r WHERE log_id IN (SELECT log_id FROM v))
+SELECT {_merged_columns('k', 'c')}, k.local_note, k.copied_at
+FROM kept k LEFT JOIN ch c ON k.log_id = c.log_id
+UNION ALL
+SELECT {_INSERTED} FROM ch WHERE log_id NOT IN (SELECT log_id FROM r)
+"""
+
+# Rows whose copied values differ before and after an incremental sync with deletes.
+MAIL_REPLICA_CHANGES = f"""
+WITH n AS ({MAIL_LOG_INCREMENTAL_SYNC}),
+d AS (SELECT coalesce(o.log_id, n.log_id) AS log_id,
+             CASE WHEN o.log_id IS NULL THEN 'insert' WHEN n.log_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+             list_filter([{', '.join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COPIED)}],
+                         lambda x: x IS NOT NULL) AS differing, {', '.join(f'n.{c}' for c in _COPIED)}
+      FROM mail_log_replica o FULL JOIN n ON o.log_id = n.log_id)
+SELECT log_id, change, CASE WHEN change = 'update' THEN differing END AS changed_columns, {', '.join(_COPIED)}
+FROM d WHERE change <> 'update' OR len(differing) > 0
+"""
+
+# The replica with the source's workflow_id after an incremental sync without deletes.
+MAIL_REPLICA_WITH_WORKFLOW = f"""
+SELECT r.*, m.workflow_id FROM ({MAIL_LOG_INCREMENTAL_SYNC_KEEP_DELETES}) r LEFT JOIN mail_log m ON r.log_id = m.log_id
+"""

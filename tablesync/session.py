@@ -14,7 +14,10 @@ sure the plans run the way they are designed to at scale:
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +30,7 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    "spark.scheduler.mode": "FAIR",
 }
 
 
@@ -92,6 +96,44 @@ def remove_run_folder(spark: SparkSession, folder: str) -> bool:
     return True
 
 
+@contextmanager
+def own_pool(spark: SparkSession, pool: str, limit: float | None = None) -> Iterator[None]:
+    """Run this thread's Spark jobs in a scheduler pool of their own, for at most ``limit`` seconds.
+
+    With fair scheduling, a large table then leaves room for small ones. Jobs that are still running when the time is
+    over are cancelled, and the block ends with a TimeoutError. Only Spark jobs can be cancelled, not other calls;
+    their tasks are not interrupted, but end when they next look.
+    """
+    context, tag = spark.sparkContext, f"tablesync-{uuid.uuid4().hex}"
+    ended, expired = threading.Event(), threading.Event()
+
+    def cancel_when_over() -> None:
+        if not ended.wait(limit):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+            while not ended.wait(1):  # jobs that began just then
+                context.cancelJobsWithTag(tag)
+
+    before = context.getLocalProperty("spark.scheduler.pool")
+    context.setLocalProperty("spark.scheduler.pool", pool)
+    context.addJobTag(tag)
+    watcher = threading.Thread(target=cancel_when_over, daemon=True) if limit is not None else None
+    if watcher:
+        watcher.start()
+    try:
+        yield
+    except Exception as exc:
+        if expired.is_set():
+            raise TimeoutError(f"given up after {limit:g} seconds") from exc
+        raise
+    finally:
+        ended.set()
+        if watcher:
+            watcher.join()
+        context.removeJobTag(tag)
+        context.setLocalProperty("spark.scheduler.pool", before)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """The session's task parallelism (shuffle partitions, or the cluster's cores if larger)."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))

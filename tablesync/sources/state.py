@@ -161,18 +161,23 @@ class SyncState:
         Buffered log steps are written first, so the log never trails the
         status it explains.
         """
-        row = self.current_row(target) or {c: None for c in _CONTROL_FIELDS}
-        row.update(changes)
-        row["target_table"] = target
-        row["seq"] = next_seq()
-        if row.get("use_incremental") is None:
-            row["use_incremental"] = True
+        return self.record_together({target: changes})[target]
+
+    def record_together(self, changes: dict[str, dict]) -> dict[str, dict]:
+        """Append the control rows of several targets as one file: readers see all of them or none."""
+        rows = {}
+        for target, values in changes.items():
+            row = {**(self.current_row(target) or dict.fromkeys(_CONTROL_FIELDS)), **values,
+                   "target_table": target, "seq": next_seq()}
+            if row["use_incremental"] is None:
+                row["use_incremental"] = True
+            rows[target] = row
         self.flush()
-        local_rows(self.spark, [tuple(row[c] for c in _CONTROL_FIELDS)], SYNC_CONTROL) \
+        local_rows(self.spark, [tuple(row[c] for c in _CONTROL_FIELDS) for row in rows.values()], SYNC_CONTROL) \
             .coalesce(1).write.mode("errorifexists").parquet(f"{self.control_path}/append-{row['seq']}")
         with self._lock:
-            self._latest[target] = dict(row)
-        return row
+            self._latest.update({target: dict(row) for target, row in rows.items()})
+        return rows
 
     # -- log -------------------------------------------------------------
     def log(self, source: str | None, target: str, operation: str,

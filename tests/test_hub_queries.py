@@ -62,6 +62,9 @@ CASES = [
     (mail_upkeep.sync_with_defaults_and_computed, sql.MAIL_LOG_SYNC_WITH_DEFAULTS),
     (mail_upkeep.repair_mail_replica, sql.MAIL_REPLICA_REPAIRED),
     (mail_upkeep.stream_mail_history, sql.MAIL_FEED_HISTORY),
+    (mail_upkeep.sync_filtered_replica, sql.UNDELIVERED_MAIL_SYNC),
+    (mail_upkeep.replica_change_feed, sql.MAIL_REPLICA_CHANGES),
+    (mail_upkeep.adopt_source_column, sql.MAIL_REPLICA_WITH_WORKFLOW),
 ]
 
 
