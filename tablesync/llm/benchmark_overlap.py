@@ -8,8 +8,6 @@ item's words under tiles is its coverage, which does not depend on the passages'
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,38 +24,54 @@ BLOCK_CHARS = 16_000_000
 _OVERLAPS = "struct<item_id:bigint,coverage:double,tiles:int>"
 
 
-def tile(pairs: list[tuple[int, int]], length: int) -> list[tuple[int, int, int]]:
-    """Greedy string tiling from the places (in document, in item) of all shared windows.
+def tile(doc: np.ndarray, item: np.ndarray, length: int) -> list[tuple[int, int, int]]:
+    """Greedy string tiling of two texts, given as the hashes of their words.
 
     Returns tiles of at least ``length`` words as document start, item start and size. Among
-    runs of one size, the first in the item and then in the document is marked.
+    runs of one size, the first in the item and then in the document is marked. The longest shared run is
+    sought by its size, with the hashes of all free windows of that size, so memory grows with the sum of both lengths,
+    however often their words repeat.
     """
-    runs: list[tuple[int, int, int]] = []
-    for doc, item in sorted(pairs, key=lambda p: (p[0] - p[1], p[0])):
-        if runs and runs[-1][0] - runs[-1][1] == doc - item and doc == runs[-1][0] + runs[-1][2] - length + 1:
-            runs[-1] = (*runs[-1][:2], runs[-1][2] + 1)
-        else:
-            runs.append((doc, item, length))
-    heap = [(-size, item, doc) for doc, item, size in runs]
-    heapq.heapify(heap)
-    in_doc, in_item, tiles = set(), set(), []
-    while heap:
-        size, item, doc = heapq.heappop(heap)
-        free = [k for k in range(-size) if doc + k not in in_doc and item + k not in in_item]
-        if len(free) == -size:
-            tiles.append((doc, item, -size))
-            in_doc.update(range(doc, doc - size))
-            in_item.update(range(item, item - size))
-            continue
-        begin = 0
-        for end in range(1, len(free) + 1):  # what is left between marked words
-            if end == len(free) or free[end] != free[end - 1] + 1:
-                if end - begin >= length:
-                    heapq.heappush(heap, (begin - end, item + free[begin], doc + free[begin]))
-                begin = end
+    free_doc, free_item, tiles = np.ones(len(doc), bool), np.ones(len(item), bool), []
+    longest = min(len(doc), len(item))
+    while longest >= length:
+        low = length - 1
+        while low < longest:
+            middle = (low + longest + 1) // 2
+            if np.isin(_free_windows(item, free_item, middle)[1], _free_windows(doc, free_doc, middle)[1]).any():
+                low = middle
+            else:
+                longest = middle - 1
+        if longest < length:
+            break
+        at, hashes = _free_windows(doc, free_doc, longest)
+        order = np.argsort(hashes, kind="stable")
+        at, hashes = at[order], hashes[order]
+        places, wanted = _free_windows(item, free_item, longest)
+        begin, end = (np.searchsorted(hashes, wanted, side) for side in ("left", "right"))
+        following: dict[int, int] = {}  # for equal windows, the first that may still be free
+        for place, first, stop in zip(places.tolist(), begin.tolist(), end.tolist()):
+            if first == stop or not (free_item[place] and free_item[place + longest - 1]):
+                continue
+            k = following.get(first, first)
+            while k < stop and not (free_doc[at[k]] and free_doc[at[k] + longest - 1]):
+                k += 1
+            following[first] = k
+            if k < stop:
+                tiles.append((int(at[k]), place, longest))
+                free_doc[at[k]: at[k] + longest] = free_item[place: place + longest] = False
+        longest -= 1
     return tiles
 
 
+def _free_windows(words: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and hashes of all windows without a marked word."""
+    at, hashes = window_hashes(Words(words, np.array([0, len(words)])), size)
+    taken = np.concatenate([[0], np.cumsum(~free)])
+    open_ = taken[at + size] == taken[at]
+    return at[open_], hashes[open_]
+
+
 class Items:
     """The windows of benchmark items, sorted by hash."""
 
@@ -65,7 +79,7 @@ class Items:
         words = hash_words(pc.utf8_lower(pa.array(texts, pa.large_string())))
         at, hashes = window_hashes(words, length)
         order = np.argsort(hashes, kind="stable")
-        self.ids, self.sizes, self.length = ids, np.diff(words.first), length
+        self.ids, self.words, self.sizes, self.length = ids, words, np.diff(words.first), length
         self.hashes, at = hashes[order], at[order]
         self.item = words.text_of()[at]
         self.place = at - words.first[self.item]
@@ -81,18 +95,22 @@ class Items:
         begin, end = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
         at, begin, end = at[end > begin], begin[end > begin], end[end > begin]
         text = np.searchsorted(words.first, at, side="right") - 1
-        shared: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
-        for t, place, a, b in zip(text.tolist(), (at - words.first[text]).tolist(), begin.tolist(), end.tolist()):
-            for k in range(a, b):
-                shared[t, int(self.item[k])].append((place, int(self.place[k])))
-        for (t, item), pairs in shared.items():
-            size = int(self.sizes[item])
-            reachable = len({p + k for p in {p for _, p in pairs} for k in range(self.length)})
-            if reachable >= coverage * size:
-                tiles = tile(pairs, self.length)
-                covered = sum(n for *_, n in tiles) / size
+        for t in np.unique(text).tolist():
+            begins, one = np.unique(begin[text == t], return_index=True)  # equal windows count once
+            counts = end[text == t][one] - begins
+            rows = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            rows = rows[np.lexsort((self.place[rows], self.item[rows]))]
+            item, place = self.item[rows], self.place[rows]
+            heads = np.flatnonzero(np.diff(item, prepend=-1))
+            reach = np.minimum(np.diff(place, append=0), self.length)
+            reach[np.append(heads[1:], len(rows)) - 1] = self.length  # the last window of each item
+            reachable = np.add.reduceat(reach, heads)
+            for i in item[heads][reachable >= coverage * self.sizes[item[heads]]].tolist():
+                tiles = tile(words.hashes[words.first[t]: words.first[t + 1]],
+                             self.words.hashes[self.words.first[i]: self.words.first[i + 1]], self.length)
+                covered = sum(n for *_, n in tiles) / int(self.sizes[i])
                 if covered >= coverage:
-                    found[t].append({"item_id": self.ids[item], "coverage": covered, "tiles": len(tiles)})
+                    found[t].append({"item_id": self.ids[i], "coverage": covered, "tiles": len(tiles)})
         return found
 
 

@@ -1,7 +1,12 @@
 import random
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from tablesync.llm import benchmark_overlap
-from tablesync.llm.benchmark_overlap import find_benchmark_overlaps, tile
+from tablesync.llm.benchmark_overlap import Items, find_benchmark_overlaps, tile
+from tablesync.llm.word_hashes import hash_words
 
 
 def plain_tiling(doc, item, length):
@@ -30,8 +35,18 @@ def test_tiling_equals_exhaustive_search():
     for _ in range(150):
         doc = [draw.choice("abc") for _ in range(draw.randrange(30))]
         item = [draw.choice("abc") for _ in range(draw.randrange(20))]
-        pairs = [(i, j) for i in range(len(doc) - 2) for j in range(len(item) - 2) if doc[i:i + 3] == item[j:j + 3]]
-        assert sum(n for *_, n in tile(pairs, 3)) == plain_tiling(doc, item, 3)
+        hashes = [np.array([ord(w) for w in words], np.uint64) for words in (doc, item)]
+        assert sum(n for *_, n in tile(*hashes, 3)) == plain_tiling(doc, item, 3)
+
+
+def test_repetitive_texts_take_little_memory():
+    words = {n: " ".join(["again"] * n) for n in (300, 200_000)}
+    known = Items([7], [words[300]], 5)
+    tracemalloc.start()
+    found = known.overlaps(hash_words(pa.array([words[200_000], words[300][:-6]])), 0.6)
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
+    assert found == [[{"item_id": 7, "coverage": 1.0, "tiles": 1}], [{"item_id": 7, "coverage": 299 / 300, "tiles": 1}]]
 
 
 def test_finds_whole_and_reordered_items(spark, monkeypatch):
