@@ -1,13 +1,15 @@
 """Packing of documents into training sequences of several permitted lengths.
 
 Pieces are packed in shards of bounded size: longest first, each into the open sequence it fills
-best. Where none has room, a new one opens with the capacity that costs least for each token it can
-still receive. In the end every sequence shrinks to the smallest permitted length that holds its contents.
+best. Where none has room, a new one opens with the capacity that costs least for each token that the
+remaining pieces would put into it. Attention makes long sequences cost more for each token, so they open only for long
+pieces, or where shorter ones would stay half empty. In the end every sequence shrinks to the smallest permitted length
+that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,10 +21,27 @@ from tablesync.session import shared_work_root
 
 #: Fixed cost of a sequence, in tokens.
 SEQUENCE_COST = 64
+#: The length at which attention costs as much as the rest of a model (about six times its width).
+ATTENTION_LENGTH = 6144
 #: Pieces packed together in one task.
 SHARD_PIECES = 20_000
 
 
+def sequence_cost(capacity: int) -> float:
+    """The cost of training on one sequence, in tokens of a short one."""
+    return SEQUENCE_COST + capacity + capacity * capacity / ATTENTION_LENGTH
+
+
+def _filled(room: int, after: int, falling: list[int], sums: list[int]) -> int:
+    """The tokens that pieces behind ``after`` would put into this room, the largest that fits first."""
+    left = room
+    while left > 0 and (after := bisect_left(falling, -left, after)) < len(falling):
+        stop = bisect_right(sums, sums[after] + left, after) - 1  # these pieces fit one after the other
+        left -= sums[stop] - sums[after]
+        after = stop
+    return room - left
+
+
 def pack(lengths: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sequence, the offset in it, and the sequence's capacity for each length.
 
@@ -31,24 +50,25 @@ def pack(lengths: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray, np
     capacities = sorted(capacities)
     order = np.argsort(-lengths, kind="stable").tolist()
     sizes = lengths.tolist()
-    left = int(lengths.sum())
+    falling = (-lengths[order]).tolist()
+    sums = [0, *np.cumsum(lengths[order]).tolist()]
     free: list[tuple[int, int]] = []  # room and number of each open sequence, ascending
     capacity: list[int] = []
     used: list[int] = []
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    for i in order:
+    for place, i in enumerate(order, 1):
         size = sizes[i]
         at = bisect_left(free, (size, -1))
         if at < len(free):
             room, number = free.pop(at)
         else:
-            room = min((c for c in capacities if c >= size), key=lambda c: ((c + SEQUENCE_COST) / min(c, left), c))
+            room = min((c for c in capacities if c >= size),
+                       key=lambda c: (sequence_cost(c) / (size + _filled(c - size, place, falling, sums)), c))
             number = len(capacity)
             capacity.append(room)
             used.append(0)
         sequence[i], offset[i] = number, used[number]
         used[number] += size
-        left -= size
         if room > size:
             insort(free, (room - size, number))
     fitted = np.array([capacities[bisect_left(capacities, n)] for n in used], np.int64)

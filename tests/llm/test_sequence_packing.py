@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 import corpus_pipeline
 from tablesync.llm import sequence_packing
 from tablesync.llm.queries import packed_sequences, vocabulary_file
-from tablesync.llm.sequence_packing import pack, pack_sequences
+from tablesync.llm.sequence_packing import pack, pack_sequences, sequence_cost
 from tablesync.llm.token_counts import encoder
 
 
@@ -32,6 +32,18 @@ def test_little_room_is_left():
     assert lengths.sum() / capacity[np.unique(sequence, return_index=True)[1]].sum() > 0.99
 
 
+def test_several_sizes_cost_less_than_one():
+    lengths = np.minimum(np.random.default_rng(3).lognormal(6, 1.2, 5000).astype(np.int64) + 1, 4096)
+
+    def cost(capacities):
+        sequence, _, capacity = pack(lengths, capacities)
+        sizes = capacity[np.unique(sequence, return_index=True)[1]]
+        return sum(map(sequence_cost, sizes.tolist())), {*sizes.tolist()}
+
+    (several, used), (single, _) = cost((1024, 2048, 4096)), cost((4096,))
+    assert used == {1024, 2048, 4096} and several < 0.95 * single
+
+
 def test_every_token_is_placed_once(spark, monkeypatch):
     monkeypatch.setattr(sequence_packing, "SHARD_PIECES", 50)
     rows = [(i, i * 37 % 900, 0) for i in range(300)] + [(None, 50, 0), (7, 5000, 0), (7, 5000, 0), (8, None, 0), (9, 0, 0)]
