@@ -34,6 +34,12 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 #: Elements that a new block ends if they are still open.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | {"p"}
+#: Elements without a closing tag end where one of these begins, as HTML has it.
+_CELLS, _PARTS = frozenset(("td", "th")), frozenset(("tbody", "thead", "tfoot"))
+_ENDED_BY = {"li": frozenset(("li",)), **dict.fromkeys(("dt", "dd"), frozenset(("dt", "dd"))), **dict.fromkeys(_CELLS, _CELLS),
+             "tr": _CELLS | {"tr"}, **dict.fromkeys(_PARTS, _CELLS | _PARTS | {"tr"})}
+#: Elements that are nested deeper stand beside each other, as in browsers; so time grows with the page's length.
+_DEEPEST = 512
 _ARTICLES = frozenset(("article", "main"))
 _OTHER_TAGS = frozenset("head header nav footer aside menu button select dialog svg object canvas audio video".split())
 #: Words of a class, id or role that mark an element as no part of the article.
@@ -49,12 +55,13 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "skipped", "article", "listed")
+    __slots__ = ("tag", "parent", "depth", "path", "skipped", "article", "listed")
 
-    def __init__(self, tag: str, parent: _Element | None, names: set[str]):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: _Element | None, names: set[str], paths: dict[tuple, int]):
+        self.tag, self.parent, self.depth = tag, parent, parent.depth + 1 if parent else 0
         self.article = parent and parent.article or (self if tag in _ARTICLES else None)
-        self.path = (parent.path if parent else "") + "/" + ".".join([tag, *sorted(names)])
+        # paths are numbered: the number of the parent's path and the last step give the next one
+        self.path = paths.setdefault((parent.path if parent else -1, tag, *sorted(names)), len(paths))
         self.skipped = bool(parent and parent.skipped) or tag in _OTHER_TAGS and not (tag == "header" and self.article)
         # the nearest element, from this one up, that names itself as something else
         self.listed = self if tag not in ("html", "body", *_ARTICLES) and (
@@ -70,7 +77,8 @@ class _Element:
 
 def text_blocks(html: str) -> list[tuple[_Element, str, int]]:
     """The blocks of text outside skipped tags: element, text, and characters within links."""
-    here = _Element("", None, set())
+    paths: dict[tuple, int] = {}
+    here = _Element("", None, set(), paths)
     blocks: list[tuple[_Element, str, int]] = []
     parts: list[str] = []
     linked = links = at = 0
@@ -103,10 +111,12 @@ def text_blocks(html: str) -> list[tuple[_Element, str, int]]:
                 match = next((e for e in here.above() if e.tag == tag), None)
                 here = match.parent if match and match.parent else here
             elif tag not in _VOID:
-                if here.tag in _PARAGRAPHS or here.tag == tag == "li":
+                if here.tag in _PARAGRAPHS:
+                    here = here.parent
+                while here.tag in _ENDED_BY.get(tag, ()) or here.depth >= _DEEPEST:
                     here = here.parent
                 names = {w.lower() for m in _NAMES.finditer(token[4]) for w in _WORD.findall(m[2])}
-                here = _Element(tag, here, names)
+                here = _Element(tag, here, names, paths)
     add(html[at:])
     close_block()
     return blocks
@@ -177,7 +187,7 @@ def main_text(html: str | None) -> str:
         blocks = [b for b in blocks if b[0].article]
     if not blocks:
         return ""
-    sums: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+    sums: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for element, text, linked in blocks:
         total = sums[element.path]
         total[0] += len(text) - min(linked, len(text))

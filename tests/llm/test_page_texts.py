@@ -1,3 +1,4 @@
+import time
 import pytest
 
 from tablesync.llm.page_texts import extract_main_texts, main_text
@@ -53,3 +54,12 @@ def test_every_page_has_a_row(spark):
     got = sorted(extract_main_texts(pages).collect(), key=str)
     assert [tuple(r) for r in got] == [(1, "u", TEXT), (1, "u", TEXT), (3, "v", "deep"), (None, None, "")]
     assert extract_main_texts(pages.limit(0)).count() == 0
+
+
+def test_unclosed_elements_take_linear_time():
+    rows = 50_000
+    began = time.process_time()
+    table = main_text("<article><h1>Prices</h1><table>" + "<tr><td>A cell, with text.<td>Another one." * rows)
+    nested = main_text("<article>" + "<div>Some text, nested." * rows)
+    assert (table.count("\n"), nested.count("\n")) == (2 * rows, rows - 1)
+    assert time.process_time() - began < 60
