@@ -95,9 +95,10 @@ class Items:
         begin, end = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
         at, begin, end = at[end > begin], begin[end > begin], end[end > begin]
         text = np.searchsorted(words.first, at, side="right") - 1
-        for t in np.unique(text).tolist():
-            begins, one = np.unique(begin[text == t], return_index=True)  # equal windows count once
-            counts = end[text == t][one] - begins
+        texts, edges = np.unique(text, return_index=True)
+        for t, a, b in zip(texts.tolist(), edges.tolist(), [*edges[1:].tolist(), len(text)]):
+            begins, one = np.unique(begin[a:b], return_index=True)  # equal windows count once
+            counts = end[a:b][one] - begins
             rows = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             rows = rows[np.lexsort((self.place[rows], self.item[rows]))]
             item, place = self.item[rows], self.place[rows]
