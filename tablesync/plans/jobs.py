@@ -19,7 +19,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +29,8 @@ from tablesync.operators.columns import align_columns, plan_columns
 from tablesync.operators.compare import repair_actions
 from tablesync.operators.incremental import deleted_keys, propagate_deletes, upsert
 from tablesync.operators.ranking import file_ranges, in_order, range_partitions, version_slices
-from tablesync.plans.merge import (TableSpec, aligned, apply_actions, changes_folder, merge_staged, read_replica,
-                                   stage_changes, staged_rows)
+from tablesync.plans.merge import (ROW_VERSION, TableSpec, aligned, apply_actions, changes_folder, merge_staged,
+                                   read_replica, stage_changes, staged_rows)
 from tablesync.session import new_run_folder, own_pool, remove_run_folder
 from tablesync.sources.state import DEL_INCR, ERROR, INSERT, MERGE, TRUNCATE, SyncState, utc_now
 from tablesync.sources.tables import read_if_present, write_snapshot
@@ -38,6 +38,8 @@ from tablesync.sources.tables import read_if_present, write_snapshot
 # Copy modes, and the status message of a full load under way.
 SIMPLE, BATCH, INCREMENTAL = "SIMPLE", "BATCH", "INCREMENTAL"
 IN_PROGRESS = "In Progress"
+# How often a sliced sync reads its source at most, however many slices there are.
+SLICE_READS = 16
 
 
 @dataclass
@@ -198,6 +200,35 @@ def _slice_bounds(spec: TableSpec, low: int | None, high: int | None, size: int)
     return [high if r["high"] is None else r["high"] for r in slices]
 
 
+def _slice_number(version: Column, bounds: list[int], first: int = 0) -> Column:
+    """Which of the slices with these highest versions a version belongs to, found by halving."""
+    if len(bounds) == 1:
+        return F.lit(first)
+    half = len(bounds) // 2
+    return F.when(version <= bounds[half - 1], _slice_number(version, bounds[:half], first)) \
+        .otherwise(_slice_number(version, bounds[half:], first + half))
+
+
+def _stage_slices(spec: TableSpec, low: int | None, bounds: list[int]) -> tuple[str, list[int]]:
+    """Save the changes of consecutive slices with one read of the source; returns their folder and each slice's rows.
+
+    If the read fails, only the first half of the slices is read again, and so on: every slice before the failure is saved.
+    """
+    version, spark = F.col(spec.version), spec.source.sparkSession
+    try:
+        folder, rows, _ = stage_changes(spec, spec.source.where(above(version, low) & at_most(version, bounds[-1])), from_source=True)
+    except Exception:
+        if len(bounds) == 1:
+            raise
+        return _stage_slices(spec, low, bounds[:len(bounds) // 2])
+    if len(bounds) == 1:
+        return folder, [rows]
+    found = spark.read.schema(T.StructType([T.StructField(ROW_VERSION, T.LongType())])).parquet(folder) \
+        .groupBy(_slice_number(F.col(ROW_VERSION), bounds).alias("slice")).count().collect()
+    counts = {r["slice"]: r["count"] for r in found}
+    return folder, [counts.get(n, 0) for n in range(len(bounds))]
+
+
 def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
                      slice_size: int | None = None, max_slices: int | None = None) -> SyncResult:
     """INCREMENTAL mode: remove deleted keys (optional), then upsert changed rows.
@@ -205,11 +236,11 @@ def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
     The source's high-water mark is read first, so changes committed during
     the copy are picked up next time; changes are read in ``(watermark, high]``.
 
-    With ``slice_size``, changes are read in consecutive version slices of that many rows. Each slice's
-    rows are saved, and logged as a merge step, together with its watermark before the next one begins; each
-    costs a scan of the source with the version range pushed down. The replica is written once, when all are
-    saved. A run that broke off, or that ``max_slices`` ended, is recorded as failed, keeps the watermark of its
-    last saved slice, and is continued by the next run: no slice is read twice. A saved watermark is never lowered.
+    With ``slice_size``, changes are merged in consecutive version slices of that many rows. Once a slice's rows are
+    saved and logged as a merge step, its watermark is saved, one slice after the other. Up to ``SLICE_READS``
+    slices are read one by one; of more, several at a time, so the source is not scanned for each. The replica
+    is written once, when all are saved. A run that broke off, or that ``max_slices`` ended, is recorded as failed, keeps the
+    watermark of its last saved slice, and is continued by the next run from there. A saved watermark is never lowered.
     """
     if max_slices is not None and max_slices < 1:
         raise ValueError("max_slices must be positive")
@@ -225,15 +256,17 @@ def incremental_sync(spec: TableSpec, state: SyncState, deletes: bool = False,
     high = captured if captured is not None and (low is None or captured > low) else low
     base, staged = row.get("base_watermark") or row.get("watermark"), list(row.get("staged") or [])
     bounds = _slice_bounds(spec, low, high, slice_size) if slice_size else [high]
-    for upper in bounds[:max_slices]:
-        folder, rows, _ = stage_changes(spec, spec.source.where(
-            above(F.col(spec.version), low) & at_most(F.col(spec.version), upper)), from_source=True)
+    todo = bounds[:max_slices]
+    at_once = -(-len(todo) // SLICE_READS) if slice_size else 1
+    while todo:
+        folder, counts = _stage_slices(spec, low, todo[:at_once])
         staged.append(folder)
         if slice_size:
-            low = upper
-            state.log(spec.source_name, spec.target, MERGE, rows)
+            state.log_many([(spec.source_name, spec.target, MERGE, rows, None) for rows in counts])
+        for upper in todo[:len(counts)] if slice_size else []:
             row = state.record(spec.target, watermark=format_watermark(upper), base_watermark=base, staged=staged,
                                is_ok=None, message=IN_PROGRESS)
+        low, todo = todo[len(counts) - 1], todo[len(counts):]
     if slice_size and max_slices is not None and len(bounds) > max_slices:
         stopped = f"stopped after {max_slices} of {len(bounds)} slices; the next run goes on from the saved watermark"
         state.log(spec.source_name, spec.target, ERROR, None, stopped)

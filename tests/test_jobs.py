@@ -282,3 +282,26 @@ def test_a_row_that_changes_between_two_runs_ends_with_its_newest_values(spark,
     # Row 3 was saved and has left the source since; row 1 was saved and has changed again.
     done = run([(1, "AA", 6), (2, "b", 2), (4, "d", 5)], deletes=True)
     assert sorted(tuple(r) for r in spark.read.parquet(done.location).collect()) == [(1, "AA"), (2, "b"), (4, "d")]
+
+
+def test_many_slices_take_few_reads_of_the_source_and_save_each_watermark(spark, scratch, monkeypatch):
+    columns, reads, stage = "id bigint, v string, ver bigint", [], jobs.stage_changes
+    jobs.sync_table(spec(spark, scratch, spark.createDataFrame([(0, "a", 1)], columns)), SyncState(spark, f"{scratch}/state"))
+    source = spark.createDataFrame([(0, "a", 1)] + [(i, f"v{i}", 10 + i) for i in range(1, 40)], columns)
+    broken = source.withColumn("v", F.when(F.col("ver") == 30, F.raise_error(F.lit("connection lost"))).otherwise(F.col("v")))
+    monkeypatch.setattr(jobs, "stage_changes", lambda *a, **k: reads.append(1) or stage(*a, **k))
+
+    def run(rows):
+        before = SyncState(spark, f"{scratch}/state").control().count()
+        result = jobs.sync_table(spec(spark, scratch, rows), SyncState(spark, f"{scratch}/state"), slice_size=1)
+        control = SyncState(spark, f"{scratch}/state").control().orderBy("seq").collect()[before:]
+        return result, [int(r["watermark"], 16) for r in control]
+
+    # 39 slices are read three at a time; those before the failure are saved, also within the group that failed.
+    assert not (first := run(broken))[0].is_ok and first[1] == [*range(11, 30), 29]
+    reads.clear()
+    result, marks = run(source)
+    assert result.is_ok and marks == [*range(30, 50), 49] and len(reads) <= jobs.SLICE_READS
+    assert sorted(r["id"] for r in spark.read.parquet(result.location).collect()) == [*range(40)]
+    merges = SyncState(spark, f"{scratch}/state").log_table().where("operation = 'Merge'").collect()
+    assert [m["rows_affected"] for m in merges] == [1] * 39
