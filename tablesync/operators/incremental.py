@@ -52,8 +52,12 @@ def changes_since(source: DataFrame, version: str, low: int | None,
 
 
 def deleted_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Target keys that occur nowhere in the (whole) source; only key columns move."""
-    return target.select(*keys).join(source.select(*keys), on=keys, how="left_anti")
+    """Target keys that occur nowhere in the (whole) source; only key columns move.
+
+    Both sides are shuffled: by the size of well compressed files, Spark may take millions of source keys for few, and
+    a broadcast would put all of them into the memory of every task.
+    """
+    return target.select(*keys).join(source.select(*keys).hint("merge"), on=keys, how="left_anti")
 
 
 def deleted_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ import io
 from contextlib import redirect_stdout
 
 from tablesync.plans import mail_hub
-from tablesync.operators.incremental import changes_since
+from tablesync.operators.incremental import changes_since, deleted_keys
 
 
 def plan_text(df):
@@ -39,3 +39,8 @@ def test_latest_per_key_is_a_partial_aggregate(spark, data_root):
     feed = mail_hub.table(spark, f"{data_root}/sf0.01", "mail_feed").drop("captured_at")
     text = plan_text(latest_per_key(feed, ["log_id"], "row_version"))
     assert "partial_max_by" in text and "Window" not in text
+
+
+def test_source_keys_are_not_broadcast_to_find_deleted_ones(spark):
+    text = plan_text(deleted_keys(spark.range(9), spark.range(5), ["id"]))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
