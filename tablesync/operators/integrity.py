@@ -15,6 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.operators.compare import row_changes
+from tablesync.operators.incremental import BROADCAST_KEY_LIMIT
+
 
 def _no_null(cols: list[str]):
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
@@ -54,32 +57,46 @@ def orphan_rows(child: DataFrame, parent: DataFrame, child_cols: list[str],
     return child.join(orphan_keys, child_cols, "left_semi")
 
 
-def orphan_changes(changes: DataFrame, child: tuple[DataFrame, DataFrame], parent: tuple[DataFrame, DataFrame],
-                   child_cols: list[str], parent_cols: list[str]) -> DataFrame:
+def turned_keys(child: tuple[DataFrame, DataFrame], parent: tuple[DataFrame, DataFrame],
+                child_cols: list[str], parent_cols: list[str]) -> DataFrame:
+    """Foreign-key values whose child rows were or are orphans: ``(child_cols..., appeared, resolved, is_open)``.
+
+    ``child`` and ``parent`` are the tables before and after a change. If a value's parent came or went, or only one of the two
+    child tables has it, the numbers of child rows tell which orphans appeared and were resolved. Values that had no parent
+    at either time, but child rows at both, are open: see :func:`orphan_changes`. Only keys are shuffled, as partial sums.
+    """
+    def side(rows: DataFrame, cols: list[str], **marks: int) -> DataFrame:
+        keys = rows.select(*[F.col(c).alias(n) for c, n in zip(cols, child_cols)]).where(_no_null(child_cols))
+        return keys.select("*", *[F.lit(marks.get(m, 0)).alias(m) for m in ("_parent", "_was", "_is")])
+
+    sides = [side(parent[0], parent_cols, _parent=1), side(parent[1], parent_cols, _parent=2),
+             side(child[0], child_cols, _was=1), side(child[1], child_cols, _is=1)]
+    found = reduce(DataFrame.unionByName, sides).groupBy(*child_cols).agg(
+        F.bit_or("_parent").alias("_parent"), F.sum("_was").alias("_was"), F.sum("_is").alias("_is"))
+    is_open, none = F.expr("_parent = 0 AND _was > 0 AND _is > 0"), F.lit(0).cast("long")
+    return found.where("_parent < 3 AND _was + _is > 0").select(
+        *child_cols, F.when(~is_open & F.expr("_parent & 2 = 0"), F.col("_is")).otherwise(none).alias("appeared"),
+        F.when(~is_open & F.expr("_parent & 1 = 0"), F.col("_was")).otherwise(none).alias("resolved"), is_open.alias("is_open"))
+
+
+def orphan_changes(turned: DataFrame, child: tuple[DataFrame, DataFrame], child_cols: list[str]) -> DataFrame:
     """Which orphans a change of child and parent brought or resolved: one row, ``(appeared, resolved)``.
 
-    ``changes`` counts the child's rows that were added or removed, per foreign-key value
-    (:func:`tablesync.operators.compare.row_changes`); ``child`` and ``parent`` are the tables before and after. Looked
-    at are only changed child rows, and the child rows of parents that came or went; the rest keeps its state.
+    ``turned`` is the saved result of :func:`turned_keys`. Of its open values, the child rows themselves are compared, since
+    an orphan that stayed has neither appeared nor been resolved. Where those values fit a broadcast, no other row is
+    shuffled; else, fingerprints of all rows are.
     """
-    names = [f"_p{i}" for i in range(len(parent_cols))]
-    complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
-
-    def keys(rows: DataFrame, cols: list[str]) -> DataFrame:
-        return rows.select(*[F.col(c).alias(n) for c, n in zip(cols, names)]).where(complete)
-
-    before, after = (keys(p, parent_cols) for p in parent)
-    turned = before.select("*", F.lit(1).alias("_old"), F.lit(0).alias("_new")) \
-        .unionByName(after.select("*", F.lit(0).alias("_old"), F.lit(1).alias("_new"))) \
-        .groupBy(*names).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new")).where("_old <> _new")
-    gone, come = turned.where("_old = 1").select(*names), turned.where("_new = 1").select(*names)
-    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    changed = changes.select(*[F.col(c).alias(n) for c, n in zip(child_cols, names)], "added", "removed").where(complete)
-    parts = [changed.join(after, names, "left_anti").join(gone, names, "left_anti").select(
-                 F.col("added").cast("long").alias("appeared"), F.col("removed").cast("long").alias("resolved")),
-             keys(child[1], child_cols).join(gone, names, "left_semi").select(one.alias("appeared"), none.alias("resolved")),
-             keys(child[0], child_cols).join(come, names, "left_semi").select(none.alias("appeared"), one.alias("resolved"))]
-    return reduce(DataFrame.unionByName, parts).agg(*[F.coalesce(F.sum(c), none).alias(c) for c in ("appeared", "resolved")])
+    opened, parts = turned.where("is_open").select(*child_cols), [turned.select("appeared", "resolved")]
+    size = sum((F.octet_length(F.col(c).cast("string")) + 16 for c in child_cols), F.lit(0))
+    needed = opened.agg(F.sum(size)).first()[0]
+    if needed and child[0] is not child[1]:
+        if needed <= BROADCAST_KEY_LIMIT:
+            changes = row_changes(*[rows.join(F.broadcast(opened), child_cols, "left_semi") for rows in child], child_cols)
+        else:
+            changes = row_changes(*child, child_cols).join(opened, child_cols, "left_semi")
+        parts.append(changes.select(F.col("added").alias("appeared"), F.col("removed").alias("resolved")))
+    return reduce(DataFrame.unionByName, parts).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("appeared", "resolved")])
 
 
 def check_foreign_keys(tables: dict[str, DataFrame], declarations: list[dict]) -> DataFrame:

@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.operators.compare import row_changes
-from tablesync.operators.integrity import check_foreign_keys, orphan_changes
+from tablesync.operators.integrity import check_foreign_keys, orphan_changes, turned_keys
 from tablesync.session import new_run_folder, remove_run_folder
 from tablesync.sources.state import SyncState
 
@@ -19,8 +18,8 @@ def update_orphan_counts(state: SyncState, before: dict[str, DataFrame], after:
 
     ``before`` and ``after`` hold the replicas by table name; a table that the sync left alone has the same DataFrame in
     both. Declarations are those of :func:`check_foreign_keys`. A constraint without saved counts is checked in full,
-    and all its orphans have appeared. Rows that a table lost or gained are found once per table, however many keys it
-    has. The new counts are saved, so that the next sync starts from them.
+    and all its orphans have appeared. For the others, the keys of both states are compared, and rows only
+    where orphans may have stayed. The new counts are saved, so that the next sync starts from them.
     """
     before, after = ({name.lower(): rows for name, rows in tables.items()} for tables in (before, after))
     spark, work = state.spark, new_run_folder(state.spark, "row-changes")
@@ -28,21 +27,14 @@ def update_orphan_counts(state: SyncState, before: dict[str, DataFrame], after:
              .agg(F.max_by("orphan_rows", "seq").alias("n")).collect()}
     keys = [d for d in declarations if d["trusted"] is True and {d["child_table"].lower(), d["parent_table"].lower()} <= after.keys()]
     known = [d for d in keys if d["constraint_name"] in saved]
-    changes = {}
-    for child in {d["child_table"].lower() for d in known}:
-        columns = list(dict.fromkeys(c for d in known if d["child_table"].lower() == child for c in d["child_cols"]))
-        if before[child] is not after[child]:
-            row_changes(before[child], after[child], columns).write.parquet(f"{work}/{child}")
-            changes[child] = spark.read.parquet(f"{work}/{child}")
-        else:
-            changes[child] = after[child].select(*columns, F.lit(0).alias("added"), F.lit(0).alias("removed")).where("false")
     parts = [check_foreign_keys(after, [d]).select("constraint_name", F.col("orphan_rows").alias("appeared"),
                                                    F.lit(0).cast("long").alias("resolved"), "orphan_rows")
              for d in keys if d not in known]
-    for d in known:
+    for number, d in enumerate(known):
         child, parent, name = d["child_table"].lower(), d["parent_table"].lower(), d["constraint_name"]
-        found = orphan_changes(changes[child], (before[child], after[child]), (before[parent], after[parent]),
-                               list(d["child_cols"]), list(d["parent_cols"]))
+        columns, tables = list(d["child_cols"]), (before[child], after[child])
+        turned_keys(tables, (before[parent], after[parent]), columns, list(d["parent_cols"])).write.parquet(f"{work}/{number}")
+        found = orphan_changes(spark.read.parquet(f"{work}/{number}"), tables, columns)
         parts.append(found.select(F.lit(name).alias("constraint_name"), "appeared", "resolved",
                                   (saved[name] + F.col("appeared") - F.col("resolved")).alias("orphan_rows")))
     if not parts:

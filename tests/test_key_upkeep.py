@@ -1,5 +1,6 @@
 import random
 
+from tablesync.operators import integrity
 from tablesync.operators.integrity import check_foreign_keys
 from tablesync.plans.key_upkeep import update_orphan_counts
 from tablesync.sources.state import SyncState
@@ -45,3 +46,21 @@ def test_a_replaced_row_is_told_from_one_that_stays(spark, scratch):
     update_orphan_counts(state, {}, before, KEYS[:1])
     after = {"child": spark.createDataFrame([(2, 7, 0), (3, 7, 0), (3, 7, 0)], "id int, a int, b int"), "parent": parent}
     assert [tuple(r) for r in update_orphan_counts(state, before, after, KEYS[:1]).collect()] == [("one", 2, 1, 3)]
+
+
+def test_only_rows_of_lasting_orphans_are_compared(spark, scratch, monkeypatch):
+    seen, compare = [], integrity.row_changes
+
+    def counted(before, after, columns):
+        seen.append((before.count(), after.count()))
+        return compare(before, after, columns)
+
+    monkeypatch.setattr(integrity, "row_changes", counted)
+    parent = spark.range(50).selectExpr("id AS x", "id AS y")
+    before = {"parent": parent, "child": spark.range(200).selectExpr("id", "id % 52 AS a", "0 AS b")}
+    after = {"parent": parent, "child": spark.range(10, 210).selectExpr("id", "id % 52 AS a", "0 AS b")}
+    update_orphan_counts(SyncState(spark, scratch), {}, before, KEYS[:1])
+    found = update_orphan_counts(SyncState(spark, scratch), before, after, KEYS[:1]).first()
+    # Orphans are the rows with a = 50 or 51: six at first (50, 51, 102, 103, 154, 155), then 206 and 207 as well.
+    assert (found["appeared"], found["resolved"], found["orphan_rows"]) == (2, 0, 8)
+    assert seen == [(6, 8)]
